@@ -11,13 +11,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlytics.operators import audits, checks, currency, profiling, rejections, reports, staging
+from adlytics.operators import audits, checks, currency, marts, profiling, rejections, reports, staging
+from adlytics.plans import loads
 from adlytics.plans.models import Models
 from adlytics.settings import DEFAULT
+from adlytics.sources import writers
+from adlytics.streaming import ingest
 
 # Day the raw-data window checks and the freshness report are evaluated on.
 AS_OF = dt.date(2025, 1, 10)
 
+# Report days staged per backfill step.
+BACKFILL_DAYS_PER_STEP = 1
+
+STREAMING_SUMMARY_COLUMNS = (*marts.CAMPAIGN, *marts.VOLUME, *marts.KPI, "performance_tier", "efficiency_score",
+                             "total_ads")
+
 
 def _m(spark: SparkSession, folder: str) -> Models:
     return Models(spark, folder, DEFAULT)
@@ -284,3 +293,75 @@ def campaign_rolling_7day(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_kpi_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_kpi_percentiles(_m(spark, folder).ad_performance)
+
+
+# ------------------------------------------------------------------ loads and streams
+
+def _staged_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*staging.STAGED_COLUMNS)
+
+
+def incremental_insights_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing history replayed batch by batch (strict bound), written as the staged table."""
+    path = writers.new_scratch(spark, "staged_insights_incremental")
+    replayed = loads.replay_incremental(_m(spark, folder).raw_insights, DEFAULT, lookback_days=0)
+    writers.write_table(replayed, path, "date_day", ("account_id", "campaign_id"))
+    return _staged_table(spark, path)
+
+
+def incremental_insights_load_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """As the incremental load, reprocessing the last three staged days on every batch."""
+    path = writers.new_scratch(spark, "staged_insights_lookback")
+    replayed = loads.replay_incremental(_m(spark, folder).raw_insights, DEFAULT, lookback_days=3)
+    writers.write_table(replayed, path, "date_day", ("account_id", "campaign_id"))
+    return _staged_table(spark, path)
+
+
+def insights_backfill_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    path = writers.new_scratch(spark, "staged_insights_backfill")
+    loads.backfill_by_day(spark, _m(spark, folder).raw_insights, path, DEFAULT, days_per_step=BACKFILL_DAYS_PER_STEP)
+    return _staged_table(spark, path)
+
+
+def refresh_reporting_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.refresh_reporting_tables(spark, folder, writers.new_scratch(spark, "reporting"), DEFAULT)
+
+
+def _landed(spark: SparkSession, folder: str) -> str:
+    landing = writers.new_scratch(spark, "landing")
+    ingest.land_by_sync_day(_m(spark, folder).raw_insights, landing)
+    return landing
+
+
+def streaming_insights_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    landing = _landed(spark, folder)
+    target = writers.new_scratch(spark, "staged_stream")
+    query = ingest.stream_staged_insights(spark, landing, target, writers.new_scratch(spark, "checkpoint"), DEFAULT)
+    query.awaitTermination()
+    return _staged_table(spark, target)
+
+
+def streaming_campaign_summary(spark: SparkSession, folder: str) -> DataFrame:
+    m = _m(spark, folder)
+    landing = _landed(spark, folder)
+    staged_path = writers.new_scratch(spark, "staged_stream")
+    summary_path = writers.new_scratch(spark, "summary_stream")
+    rates_path = writers.new_scratch(spark, "rates")
+    writers.write_table(m.filled_rates, rates_path, None)
+    rates = spark.read.parquet(rates_path)
+
+    def on_batch(days: DataFrame, batch_id: int) -> None:
+        ingest.refresh_summary_days(spark, staged_path, rates, summary_path, days, DEFAULT)
+
+    query = ingest.stream_staged_insights(spark, landing, staged_path, writers.new_scratch(spark, "checkpoint"),
+                                          DEFAULT, on_batch=on_batch)
+    query.awaitTermination()
+    return spark.read.parquet(summary_path).select(*STREAMING_SUMMARY_COLUMNS)
+
+
+def streaming_account_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    landing = _landed(spark, folder)
+    target = writers.new_scratch(spark, "account_freshness")
+    query = ingest.stream_account_freshness(spark, landing, target, writers.new_scratch(spark, "checkpoint"))
+    query.awaitTermination()
+    return spark.read.parquet(target)
