@@ -45,3 +45,13 @@ def nonzero_ratio(num, den, scale: float = 1.0) -> Column:
     if scale != 1.0:
         value = value * F.lit(float(scale))
     return F.when(den.isNotNull() & (den != 0), value)
+
+
+# Money is summed as decimals: the total is then the exact sum rounded once to a
+# double, whatever order rows arrive in, so rounded ratios built on it do not
+# flip with partitioning.
+MONEY_DECIMAL = "decimal(38,9)"
+
+
+def exact_sum(c) -> Column:
+    return F.sum(_col(c).cast(MONEY_DECIMAL)).cast("double")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlytics.functions import vocab
-from adlytics.functions.numeric import round_half_away
+from adlytics.functions.numeric import exact_sum, round_half_away
 
 NAME_GRAIN = ("date_day", "account_id", "campaign_name", "ad_name")
 ID_GRAIN = ("date_day", "account_id", "campaign_id", "ad_id")
@@ -34,9 +34,9 @@ def row_count_reconciliation(base: DataFrame, perf: DataFrame) -> DataFrame:
 
 def spend_reconciliation(base: DataFrame, perf: DataFrame) -> DataFrame:
     keys = ("date_day", "account_id")
-    b = base.groupBy(*keys).agg(F.sum("spend").alias("base_spend_total"),
+    b = base.groupBy(*keys).agg(exact_sum("spend").alias("base_spend_total"),
                                 F.count(F.lit(1)).alias("base_spend_records"))
-    p = perf.groupBy(*keys).agg(F.sum("spend").alias("ad_performance_total"),
+    p = perf.groupBy(*keys).agg(exact_sum("spend").alias("ad_performance_total"),
                                 F.count(F.lit(1)).alias("ad_performance_records"))
     # NULL account ids are a group of their own on each side, so match them null-safely.
     joined = b.alias("b").join(
@@ -102,7 +102,7 @@ def metric_consistency(base: DataFrame, perf: DataFrame, keys=NAME_GRAIN) -> Dat
 def rollup_reconciliation(perf: DataFrame, summary: DataFrame) -> DataFrame:
     detail = perf.groupBy("date_day", "campaign_id").agg(
         F.sum("impressions").alias("detail_impressions"), F.sum("clicks").alias("detail_clicks"),
-        F.sum("spend").alias("detail_spend"), F.sum("conversions").alias("detail_conversions"))
+        exact_sum("spend").alias("detail_spend"), F.sum("conversions").alias("detail_conversions"))
     s = summary.select("date_day", "campaign_id", "campaign_name", "campaign_status",
                        F.col("impressions").alias("summary_impressions"), F.col("clicks").alias("summary_clicks"),
                        F.col("spend").alias("summary_spend"), F.col("conversions").alias("summary_conversions"))

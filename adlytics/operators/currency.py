@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from adlytics.functions import vocab
 from adlytics.functions.text import strip_ws, upper_code
+from adlytics.functions import sqltext as q
+from adlytics.operators.staging import STAGED_INSIGHTS_SQL_CTES
+from adlytics.functions.numeric import exact_sum
 from adlytics.settings import DEFAULT, Settings
 
 RATE_COLUMNS = ("currency_code", "exchange_rate_date", "usd_exchange_rate", "exchange_rate_source",
@@ -154,5 +157,65 @@ def currency_rate_gaps(staged: DataFrame, filled: DataFrame, settings: Settings
         checked.where(F.col("enhanced_data_quality_flag") != "Valid")
         .groupBy("date_day", "account_currency", "enhanced_data_quality_flag")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("account_id").alias("accounts"),
-             F.sum("spend").alias("spend"))
+             exact_sum("spend").alias("spend"))
     )
+
+
+# ---------------------------------------------------------------- the same tables in plain SQL
+
+
+_FILLED_RATES_CTES = f"""
+rate_rows AS (
+  SELECT upper({q.strip("currency_code")}) AS currency_code, date AS exchange_rate_date,
+         usd_exchange_rate, source AS exchange_rate_source
+  FROM exchange_rates
+),
+rate_days AS (
+  SELECT currency_code, exchange_rate_date, usd_exchange_rate, exchange_rate_source FROM rate_rows
+  QUALIFY row_number() OVER (PARTITION BY currency_code, exchange_rate_date
+                             ORDER BY usd_exchange_rate DESC NULLS LAST, exchange_rate_source) = 1
+),
+filled_rates AS (
+  SELECT *, last_value(usd_exchange_rate IGNORE NULLS) OVER (
+    PARTITION BY currency_code ORDER BY exchange_rate_date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled_exchange_rate
+  FROM rate_days
+)"""
+
+# One rate per currency and day, the last known rate carried over gaps.
+FORWARD_FILLED_RATES_SQL = f"WITH {_FILLED_RATES_CTES}\nSELECT * FROM filled_rates"
+
+# Staged rows with the as-of rate (an ASOF join), currency checks and US-dollar amounts.
+CURRENCY_NORMALIZED_SQL_CTES = f"""{STAGED_INSIGHTS_SQL_CTES},
+{_FILLED_RATES_CTES},
+with_rates AS (
+  SELECT s.*, coalesce(r.usd_exchange_rate, r.filled_exchange_rate, 1.0) AS exchange_rate,
+    r.exchange_rate_date, r.exchange_rate_source,
+    CASE WHEN s.account_currency = 'USD' THEN 'No Conversion Needed'
+         WHEN r.usd_exchange_rate IS NOT NULL THEN 'Direct Rate Match'
+         WHEN r.filled_exchange_rate IS NOT NULL THEN 'Forward Filled Rate'
+         ELSE 'No Rate Available' END AS exchange_rate_quality_flag
+  FROM staged s ASOF LEFT JOIN filled_rates r
+    ON s.account_currency = r.currency_code AND s.date_day >= r.exchange_rate_date
+),
+checked AS (
+  SELECT *,
+    CASE WHEN account_currency IS NULL THEN 'Missing Currency'
+         WHEN length({q.strip("account_currency")}) <> 3 THEN 'Invalid Currency Code'
+         WHEN upper(account_currency) NOT IN ({q.currency_list()}) THEN 'Unsupported Currency'
+         ELSE 'Valid Currency' END AS currency_validation_flag,
+    CASE WHEN account_currency IS NULL THEN 'Invalid - Missing Currency'
+         WHEN length({q.strip("account_currency")}) <> 3 THEN 'Invalid - Bad Currency Code'
+         WHEN upper(account_currency) NOT IN ({q.currency_list()}) THEN 'Invalid - Unsupported Currency'
+         WHEN exchange_rate_quality_flag = 'No Rate Available' THEN 'Invalid - No Exchange Rate'
+         ELSE 'Valid' END AS enhanced_data_quality_flag
+  FROM with_rates
+),
+normalized AS (
+  SELECT *,
+    {", ".join(f"{m} AS {m}_original_currency" for m in MONEY)},
+    {", ".join(f"CASE WHEN account_currency = 'USD' THEN {m} WHEN exchange_rate > 0 THEN {m} / exchange_rate END AS {m}_usd" for m in MONEY)}
+  FROM checked WHERE enhanced_data_quality_flag = 'Valid'
+)"""
+
+CURRENCY_NORMALIZED_SQL = f"WITH {CURRENCY_NORMALIZED_SQL_CTES}\nSELECT * FROM normalized"

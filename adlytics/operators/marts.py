@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlytics.functions import sqltext as q
 from adlytics.functions import vocab
 from adlytics.functions.expressions import efficiency_score, performance_metrics, performance_tier
-from adlytics.functions.numeric import ratio, round_half_away
+from adlytics.functions.numeric import exact_sum, ratio, round_half_away
+from adlytics.operators.metrics import DAILY_METRICS_SQL_CTES
 from adlytics.operators.staging import loaded_at
 from adlytics.settings import DEFAULT, Settings
 
@@ -57,10 +59,10 @@ def campaign_totals(daily: DataFrame) -> DataFrame:
     return daily.groupBy(*CAMPAIGN).agg(
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
-        F.sum("spend").alias("spend"),
+        exact_sum("spend").alias("spend"),
         F.sum("reach").alias("reach"),
         F.sum("conversions").alias("conversions"),
-        F.sum("conversion_value").alias("conversion_value"),
+        exact_sum("conversion_value").alias("conversion_value"),
         F.count_distinct("ad_id").alias("active_ads_count"),
         F.count(F.lit(1)).alias("total_ads"),
         *[F.count_if(tier == label).alias(name) for label, name in TIER_COUNT_COLUMNS.items()],
@@ -145,3 +147,83 @@ def audience_metrics(demographics: DataFrame, locations: DataFrame, settings: Se
     rounded = kept.withColumns({k: round_half_away(k, 4)
                                 for k in ("frequency", "click_through_rate", "calculated_frequency")})
     return rounded.select(*AUDIENCE_COLUMNS)
+
+
+# ---------------------------------------------------------------- the same tables in plain SQL
+
+# Narrow spend table: one row per ad-day metrics row.
+BASE_SPEND_SQL = f"""WITH {DAILY_METRICS_SQL_CTES}
+SELECT {", ".join("campaign_objective AS objective" if c == "objective" else c for c in BASE_SPEND_COLUMNS)}
+FROM daily"""
+
+# Ad-day performance: the metrics row's campaign fields, volumes, KPIs, tier and alert.
+AD_PERFORMANCE_DAILY_SQL = f"""WITH {DAILY_METRICS_SQL_CTES}
+SELECT {", ".join(AD_PERFORMANCE_COLUMNS)} FROM daily"""
+
+_TIER_COUNTS_SQL = ", ".join(
+    f"CAST(count_if(performance_tier = '{label}') AS BIGINT) AS {name}" for label, name in TIER_COUNT_COLUMNS.items())
+
+# Campaign-day rollup: sums, ratio-of-sums KPIs, tier, efficiency score and the ad mix.
+CAMPAIGN_SUMMARY_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+totals AS (
+  SELECT {", ".join(CAMPAIGN)},
+    CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks, {q.exact_sum("spend")} AS spend,
+    CAST(sum(reach) AS BIGINT) AS reach, CAST(sum(conversions) AS BIGINT) AS conversions,
+    {q.exact_sum("conversion_value")} AS conversion_value,
+    CAST(count(DISTINCT ad_id) AS BIGINT) AS active_ads_count, CAST(count(*) AS BIGINT) AS total_ads,
+    {_TIER_COUNTS_SQL},
+    CAST(count_if(metric_alert_flag <> 'Normal') AS BIGINT) AS ads_with_alerts
+  FROM daily GROUP BY ALL
+),
+summary_kpis AS (
+  SELECT *, {q.ratio("impressions", "reach", "", "0.0")} AS frequency,
+    {q.ratio("clicks", "impressions", " * 100.0", "0.0")} AS ctr,
+    {q.ratio("spend", "clicks")} AS cpc,
+    {q.ratio("spend", "impressions", " * 1000.0")} AS cpm,
+    {q.ratio("conversions", "clicks", " * 100.0", "0.0")} AS cvr,
+    {q.ratio("conversion_value", "spend")} AS roas,
+    {q.ratio("spend", "conversions")} AS cpa
+  FROM totals
+)
+SELECT {", ".join(CAMPAIGN)}, impressions, clicks, spend, reach, {q.round_away("frequency", 4)} AS frequency,
+  conversions, conversion_value,
+  {q.round_away("ctr", 4)} AS click_through_rate, {q.round_away("cpc", 4)} AS cost_per_click,
+  {q.round_away("cpm", 4)} AS cost_per_mille, {q.round_away("cvr", 4)} AS conversion_rate,
+  {q.round_away("roas", 4)} AS return_on_ad_spend, {q.round_away("cpa", 4)} AS cost_per_conversion,
+  {q.tier("ctr", "cvr", "roas", "spend")} AS performance_tier,
+  {q.round_away("ctr * 0.3 + cvr * 0.3 + roas * 0.4", 2)} AS efficiency_score,
+  active_ads_count, total_ads, high_performer_ads, good_performer_ads, average_performer_ads, poor_performer_ads,
+  no_spend_ads,
+  {", ".join(q.round_away(f"CAST({n} AS DOUBLE) / total_ads * 100.0", 2) + f" AS {n.replace('_ads', '_pct')}"
+             for n in TIER_COUNT_COLUMNS.values() if n != "no_spend_ads")},
+  ads_with_alerts, {q.round_away("CAST(ads_with_alerts AS DOUBLE) / total_ads * 100.0", 2)} AS alert_rate_pct
+FROM summary_kpis"""
+
+_AUDIENCE_ROWS_SQL = """
+  SELECT date AS date_day, '{kind}' AS audience_type, coalesce({a}, '') AS primary_segment,
+    coalesce({b}, '') AS secondary_segment, CAST(coalesce(impressions, 0) AS BIGINT) AS impressions,
+    CAST(coalesce(clicks, 0) AS BIGINT) AS clicks, CAST(coalesce(reach, 0) AS BIGINT) AS reach,
+    coalesce(frequency, 0.0) AS frequency
+  FROM {table} WHERE date >= {start}"""
+
+# Audience table: demographics and locations stacked, CTR, recomputed frequency, quality gate.
+AUDIENCE_METRICS_SQL = f"""WITH stacked AS (
+{_AUDIENCE_ROWS_SQL.format(kind="Demographics", a="age", b="gender", table="audience_demographics", start=q.START_DATE)}
+  UNION ALL
+{_AUDIENCE_ROWS_SQL.format(kind="Location", a="country", b="region", table="audience_locations", start=q.START_DATE)}
+),
+flagged AS (
+  SELECT *, {q.ratio("clicks", "impressions", " * 100.0", "0.0")} AS ctr,
+    CASE WHEN reach > 0 THEN CAST(impressions AS DOUBLE) / reach ELSE frequency END AS calc_freq,
+    CASE WHEN impressions < 0 OR clicks < 0 OR reach < 0 THEN 'Negative Metrics'
+         WHEN clicks > impressions AND impressions > 0 THEN 'Invalid CTR'
+         WHEN frequency < 0 THEN 'Invalid Frequency'
+         WHEN primary_segment = '' AND secondary_segment = '' THEN 'Missing Segments'
+         ELSE 'Valid' END AS data_quality_flag
+  FROM stacked
+)
+SELECT date_day, audience_type, primary_segment, secondary_segment, impressions, clicks, reach,
+  {q.round_away("frequency", 4)} AS frequency, {q.round_away("ctr", 4)} AS click_through_rate,
+  {q.round_away("calc_freq", 4)} AS calculated_frequency, data_quality_flag,
+  TIMESTAMP '2025-01-10 00:00:00' AS _loaded_at
+FROM flagged WHERE data_quality_flag = 'Valid' AND impressions >= 1"""

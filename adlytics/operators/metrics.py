@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from adlytics.functions.expressions import metric_alert, metric_quality, performance_metrics, performance_tier
 from adlytics.functions.numeric import round_half_away
-from adlytics.operators.currency import MONEY
+from adlytics.functions import sqltext as q
+from adlytics.operators.currency import CURRENCY_NORMALIZED_SQL_CTES, MONEY
 from adlytics.settings import DEFAULT, Settings
 
 KPIS = ("click_through_rate", "cost_per_click", "cost_per_mille", "conversion_rate",
@@ -50,3 +51,51 @@ def daily_metrics(normalized: DataFrame, settings: Settings = DEFAULT) -> DataFr
     flagged = flag_daily_metrics(normalized, settings)
     kept = flagged.where(F.col("enhanced_data_quality_flag") == "Valid")
     return round_report_values(kept).select(*DAILY_COLUMNS)
+
+
+# ---------------------------------------------------------------- the same table in plain SQL
+
+_KPI_SQL = {
+    "click_through_rate": q.ratio("clicks", "impressions", " * 100.0", "0.0"),
+    "cost_per_click": q.ratio("spend", "clicks"),
+    "cost_per_mille": q.ratio("spend", "impressions", " * 1000.0"),
+    "conversion_rate": q.ratio("conversions", "clicks", " * 100.0", "0.0"),
+    "return_on_ad_spend": q.ratio("conversion_value", "spend"),
+    "cost_per_conversion": q.ratio("spend", "conversions"),
+}
+
+# Ad-day metrics: recomputed KPIs, the consistency gate, alert, tier, then 4-place rounding.
+DAILY_METRICS_SQL_CTES = f"""{CURRENCY_NORMALIZED_SQL_CTES},
+kpis AS (
+  SELECT * EXCLUDE ({", ".join(STAGING_RATIOS)}, enhanced_data_quality_flag),
+    {", ".join(f"{r} AS staging_{r}" for r in STAGING_RATIOS)},
+    {", ".join(f"{v} AS {k}" for k, v in _KPI_SQL.items())}
+  FROM normalized
+),
+flagged AS (
+  SELECT *,
+    CASE WHEN data_quality_flag <> 'Valid' THEN data_quality_flag
+         WHEN click_through_rate > 100 THEN 'Invalid CTR'
+         WHEN cost_per_click < 0 THEN 'Negative CPC'
+         WHEN cost_per_mille < 0 THEN 'Negative CPM'
+         WHEN conversion_rate > 100 THEN 'Invalid Conversion Rate'
+         WHEN return_on_ad_spend < 0 THEN 'Negative ROAS'
+         WHEN cost_per_conversion < 0 THEN 'Negative Cost Per Conversion'
+         WHEN clicks > impressions AND impressions > 0 THEN 'Clicks Exceed Impressions'
+         WHEN reach > 0 AND impressions > 0 AND frequency <> CAST(impressions AS DOUBLE) / reach
+           THEN 'Frequency Calculation Error'
+         ELSE 'Valid' END AS enhanced_data_quality_flag,
+    CASE WHEN click_through_rate > 50 THEN 'High CTR' WHEN cost_per_click > 10 THEN 'High CPC'
+         WHEN conversion_rate > 20 THEN 'High Conversion Rate' WHEN return_on_ad_spend > 20 THEN 'High ROAS'
+         WHEN frequency > 10 THEN 'High Frequency' ELSE 'Normal' END AS metric_alert_flag,
+    {q.tier("click_through_rate", "conversion_rate", "return_on_ad_spend", "spend")} AS performance_tier
+  FROM kpis
+),
+daily AS (
+  SELECT {", ".join(
+      q.round_away(c, 4) + f" AS {c}" if c in _KPI_SQL or c.endswith("_usd") or c.startswith("staging_") else c
+      for c in DAILY_COLUMNS)}
+  FROM flagged WHERE enhanced_data_quality_flag = 'Valid'
+)"""
+
+DAILY_METRICS_SQL = f"WITH {DAILY_METRICS_SQL_CTES}\nSELECT * FROM daily"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlytics.functions.text import parse_double
+from adlytics.functions.numeric import exact_sum
 from adlytics.settings import DEFAULT, Settings
 
 
@@ -36,7 +37,7 @@ def _coverage_measures(approx: bool = False, rsd: float = 0.01):
         F.count(F.lit(1)).alias("total_rows"),
         distinct("campaign_id").alias("unique_campaigns"), distinct("ad_id").alias("unique_ads"),
         F.sum("impressions").alias("total_impressions"), F.sum("clicks").alias("total_clicks"),
-        F.sum("spend").alias("total_spend"),
+        exact_sum("spend").alias("total_spend"),
     ]
 
 
@@ -82,7 +83,7 @@ def objective_profile(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("campaign_id").alias("unique_campaigns"),
         F.count_distinct("account_id").alias("unique_accounts"),
-        F.sum("spend").alias("total_spend"),
+        exact_sum("spend").alias("total_spend"),
         F.avg(parse_double(F.col("ctr"))).alias("avg_ctr"),
         F.avg("cpc").alias("avg_cpc"),
     )

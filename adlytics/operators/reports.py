@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 
 from adlytics.functions import vocab
 from adlytics.functions.expressions import ctr_tier, performance_tier, standardize_status
-from adlytics.functions.numeric import nonzero_ratio, ratio
+from adlytics.functions.numeric import MONEY_DECIMAL, exact_sum, nonzero_ratio, ratio
+
+MONEY_COLUMNS = {"spend", "conversion_value", "spend_usd", "conversion_value_usd"}
+
+
+def _sum(c: str, window=None) -> F.Column:
+    """Sum of a volume; money is summed exactly (see ``exact_sum``)."""
+    if c in MONEY_COLUMNS:
+        summed = F.sum(F.col(c).cast(MONEY_DECIMAL))
+        return (summed.over(window) if window is not None else summed).cast("double")
+    return F.sum(c).over(window) if window is not None else F.sum(c)
+
 
 SUMMED = ("impressions", "clicks", "spend", "reach", "conversions", "conversion_value")
 
@@ -34,14 +45,14 @@ COST_METRICS = ("cost_per_click", "click_through_rate", "cost_per_mille", "frequ
 
 def account_report(daily: DataFrame) -> DataFrame:
     keys = ("date_day", "account_id", "account_name")
-    sums = daily.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in SUMMED])
+    sums = daily.groupBy(*keys).agg(*[_sum(c).alias(c) for c in SUMMED])
     return _cost_metrics(sums).select(*keys, *SUMMED, *COST_METRICS)
 
 
 def campaign_report(daily: DataFrame) -> DataFrame:
     keys = ("date_day", "account_id", "campaign_id", "campaign_name", "campaign_objective", "campaign_status_clean")
     sums = (daily.withColumn("campaign_status_clean", standardize_status("campaign_status"))
-            .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in SUMMED]))
+            .groupBy(*keys).agg(*[_sum(c).alias(c) for c in SUMMED]))
     return _cost_metrics(sums).select(*keys, *SUMMED, *COST_METRICS)
 
 
@@ -63,7 +74,7 @@ def _month(col: str = "date_day") -> F.Column:
 def account_week_over_week(daily: DataFrame) -> DataFrame:
     week = F.date_trunc("week", F.col("date_day")).cast("date")
     weekly = daily.groupBy("account_id", week.alias("week_start")).agg(
-        F.sum("spend_usd").alias("spend_usd"), F.sum("conversion_value_usd").alias("conversion_value_usd"))
+        exact_sum("spend_usd").alias("spend_usd"), exact_sum("conversion_value_usd").alias("conversion_value_usd"))
     prior = weekly.select("account_id", F.date_add("week_start", 7).alias("week_start"),
                           F.col("spend_usd").alias("prior_week_spend_usd"))
     joined = weekly.join(prior, ["account_id", "week_start"], "left")
@@ -79,7 +90,7 @@ def account_week_over_week(daily: DataFrame) -> DataFrame:
 def top_campaigns_by_roas(daily: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best-returning campaigns of each account and month (a top-k report)."""
     monthly = daily.groupBy("account_id", _month().alias("month"), "campaign_id").agg(
-        F.sum("spend").alias("spend"), F.sum("conversion_value").alias("conversion_value"))
+        exact_sum("spend").alias("spend"), exact_sum("conversion_value").alias("conversion_value"))
     qualified = monthly.where(F.col("spend") > 0).withColumn(
         "return_on_ad_spend", F.col("conversion_value") / F.col("spend"))
     w = Window.partitionBy("account_id", "month").orderBy(
@@ -162,8 +173,8 @@ def campaign_summary_usd(daily: DataFrame) -> DataFrame:
     keys = ("date_day", "account_id", "campaign_id")
     sums = daily.groupBy(*keys).agg(
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
-        F.sum("conversions").alias("conversions"), F.sum("spend_usd").alias("spend_usd"),
-        F.sum("conversion_value_usd").alias("conversion_value_usd"),
+        F.sum("conversions").alias("conversions"), exact_sum("spend_usd").alias("spend_usd"),
+        exact_sum("conversion_value_usd").alias("conversion_value_usd"),
         F.count_if(F.col("spend_usd").isNull() | F.col("conversion_value_usd").isNull()).alias("usd_missing_rows"))
     out = _usd_kpis(sums.withColumns({
         "cost_per_click_usd": ratio("spend_usd", "clicks"),
@@ -180,7 +191,7 @@ def portfolio_daily_spend_usd(daily: DataFrame) -> DataFrame:
         F.count_distinct("account_id").alias("active_accounts"),
         F.count_distinct("campaign_id").alias("active_campaigns"),
         F.count_distinct("account_id", "campaign_id", "ad_id").alias("active_ads"),
-        F.sum("spend_usd").alias("spend_usd"), F.sum("conversion_value_usd").alias("conversion_value_usd"))
+        exact_sum("spend_usd").alias("spend_usd"), exact_sum("conversion_value_usd").alias("conversion_value_usd"))
     return sums.withColumn("return_on_ad_spend", ratio("conversion_value_usd", "spend_usd"))
 
 
@@ -190,7 +201,7 @@ def campaign_lifetime_totals(daily: DataFrame) -> DataFrame:
         F.max(F.struct("date_day", "campaign_name")).getField("campaign_name").alias("latest_campaign_name"),
         F.min("date_day").alias("first_day"), F.max("date_day").alias("last_day"),
         F.count_distinct("date_day").alias("active_days"),
-        *[F.sum(c).alias(c) for c in ("impressions", "clicks", "spend", "conversions", "conversion_value")])
+        *[_sum(c).alias(c) for c in ("impressions", "clicks", "spend", "conversions", "conversion_value")])
     kpis = sums.withColumns({
         "click_through_rate": ratio("clicks", "impressions", 100.0, when_zero=0.0),
         "conversion_rate": ratio("conversions", "clicks", 100.0, when_zero=0.0),
@@ -202,7 +213,7 @@ def campaign_lifetime_totals(daily: DataFrame) -> DataFrame:
 
 def campaign_budget_pacing(campaign_dim: DataFrame, daily: DataFrame) -> DataFrame:
     spend = daily.groupBy("account_id", "campaign_id").agg(
-        F.sum("spend").alias("reported_spend"), F.count_distinct("date_day").alias("spend_days"))
+        exact_sum("spend").alias("reported_spend"), F.count_distinct("date_day").alias("spend_days"))
     joined = campaign_dim.select("account_id", "campaign_id", "budget_type", "campaign_daily_budget",
                                  "campaign_lifetime_budget").join(spend, ["account_id", "campaign_id"], "left")
     c = F.col
@@ -233,14 +244,14 @@ def creative_type_performance(daily: DataFrame, ad_dim: DataFrame) -> DataFrame:
         "creative_content_type", F.coalesce(F.col("creative_content_type"), F.lit("Unknown")))
     sums = typed.groupBy(_month().alias("month"), "creative_content_type").agg(
         F.count_distinct("account_id", "campaign_id", "ad_id").alias("ads"),
-        *[F.sum(c).alias(c) for c in ("impressions", "clicks", "conversions", "spend_usd", "conversion_value_usd")])
+        *[_sum(c).alias(c) for c in ("impressions", "clicks", "conversions", "spend_usd", "conversion_value_usd")])
     return _usd_kpis(sums)
 
 
 def objective_monthly_performance(daily: DataFrame) -> DataFrame:
     sums = daily.groupBy(_month().alias("month"), "campaign_objective").agg(
         F.count_distinct("account_id", "campaign_id").alias("campaigns"),
-        *[F.sum(c).alias(c) for c in ("impressions", "clicks", "conversions", "spend_usd", "conversion_value_usd")])
+        *[_sum(c).alias(c) for c in ("impressions", "clicks", "conversions", "spend_usd", "conversion_value_usd")])
     out = _usd_kpis(sums.withColumns({
         "cost_per_click_usd": ratio("spend_usd", "clicks"),
         "cost_per_mille_usd": ratio("spend_usd", "impressions", 1000.0),
@@ -258,12 +269,12 @@ def campaign_rolling_7day(daily: DataFrame) -> DataFrame:
     an always-on campaign."""
     keys = ("account_id", "campaign_id")
     per_day = daily.groupBy(*keys, "date_day").agg(
-        *[F.sum(c).alias(c) for c in ("impressions", "clicks", "spend", "conversions", "conversion_value")])
+        *[_sum(c).alias(c) for c in ("impressions", "clicks", "spend", "conversions", "conversion_value")])
     w = (Window.partitionBy(*keys).orderBy(F.unix_date(F.col("date_day")))
          .rangeBetween(-6, 0))
     rolled = per_day.select(
         *keys, "date_day", F.count(F.lit(1)).over(w).alias("days_in_window"),
-        *[F.sum(c).over(w).alias(f"{c}_7d") for c in ("impressions", "clicks", "spend", "conversions",
+        *[_sum(c, w).alias(f"{c}_7d") for c in ("impressions", "clicks", "spend", "conversions",
                                                       "conversion_value")])
     return rolled.withColumns({
         "click_through_rate_7d": ratio("clicks_7d", "impressions_7d", 100.0, when_zero=0.0),

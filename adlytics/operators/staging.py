@@ -23,6 +23,8 @@ from adlytics.functions.expressions import (
     surrogate_key,
 )
 from adlytics.functions.text import parse_double, parse_long, upper_code
+from adlytics.functions import sqltext as q
+from adlytics.functions.numeric import exact_sum
 from adlytics.settings import DEFAULT, Settings
 
 GRAIN = ("date", "account_id", "campaign_id", "ad_id")
@@ -49,14 +51,22 @@ def require_keys(df: DataFrame, cols, allow_empty: bool = False) -> DataFrame:
     return df.where(cond)
 
 
+# Columns that settle ties left after spend, impressions, ad name and landing time, so the
+# winner never depends on how rows happen to be partitioned.
+TIEBREAK = ("account_name", "account_currency", "campaign", "campaign_objective", "campaign_status", "clicks",
+            "reach", "frequency", "cpm", "cpc", "ctr", "actions_purchase", "action_values_purchase")
+
+
 def winner_order() -> list[Column]:
     """Order that picks a grain's best row: highest spend, then impressions (NULL as 0),
-    then greatest ad name (NULL last); later landings break remaining ties."""
+    then greatest ad name (NULL last); later landings, then the remaining columns
+    (greatest first, NULL last) break remaining ties."""
     return [
         F.coalesce(F.col("spend"), F.lit(0.0)).desc(),
         F.coalesce(F.col("impressions"), F.lit(0)).desc(),
         F.col("ad_name").desc_nulls_last(),
         F.col("synced_at").desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in TIEBREAK],
     ]
 
 
@@ -66,7 +76,8 @@ def dedupe_insights(raw: DataFrame, grain=GRAIN, extra_partition=()) -> DataFram
     Spark plans the ``row_number() == 1`` filter as a window group limit on both
     sides of the shuffle, so only each map task's local winners are shuffled.
     """
-    order = winner_order() if "synced_at" in raw.columns else winner_order()[:3]
+    order = [o for o, name in zip(winner_order(), ("spend", "impressions", "ad_name", "synced_at", *TIEBREAK))
+             if name in raw.columns]
     w = Window.partitionBy(*extra_partition, *grain).orderBy(*order)
     return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
@@ -169,8 +180,8 @@ def collapse_campaigns(raw: DataFrame) -> DataFrame:
     keyed = require_keys(raw, ("account_id", "campaign_id"))
     return keyed.groupBy("account_id", "campaign_id").agg(
         *[F.max(a).alias(a) for a in CAMPAIGN_ATTRIBUTES],
-        F.sum("spend").alias("spend"),
-        F.sum("totalcost").alias("totalcost"),
+        exact_sum("spend").alias("spend"),
+        exact_sum("totalcost").alias("totalcost"),
     )
 
 
@@ -310,3 +321,96 @@ def ad_dimension(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         c("source_instagram_media_id"),
         c("instagram_actor_id"),
     )
+
+
+# ---------------------------------------------------------------- the same tables in plain SQL
+
+
+_RANKED_INSIGHTS_SQL = f"""
+  SELECT *, row_number() OVER (
+    PARTITION BY date, account_id, campaign_id, ad_id
+    ORDER BY coalesce(spend, 0) DESC, coalesce(impressions, 0) DESC, ad_name DESC NULLS LAST,
+             synced_at DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in TIEBREAK)}) AS rn
+  FROM ad_insights
+  WHERE date IS NOT NULL AND account_id IS NOT NULL AND campaign_id IS NOT NULL AND ad_id IS NOT NULL
+"""
+
+_COERCED_INSIGHTS_SQL = f"""
+  SELECT
+    md5(concat_ws('-', strftime(date, '%Y-%m-%d'), account_id, campaign_id, ad_id)) AS insights_key,
+    date AS date_day, account_id, coalesce(account_name, '') AS account_name,
+    upper({q.strip("coalesce(account_currency, 'USD')")}) AS account_currency,
+    campaign_id, coalesce(campaign, '') AS campaign_name,
+    {q.objective_label("campaign_objective")} AS campaign_objective,
+    coalesce(campaign_status, 'Unknown') AS campaign_status,
+    ad_id, coalesce(ad_name, '') AS ad_name,
+    CAST(coalesce(impressions, 0) AS BIGINT) AS impressions, CAST(coalesce(clicks, 0) AS BIGINT) AS clicks,
+    coalesce(spend, 0.0) AS spend, CAST(coalesce(reach, 0) AS BIGINT) AS reach,
+    coalesce(frequency, 0.0) AS frequency, coalesce(cpm, 0.0) AS cost_per_mille,
+    coalesce(cpc, 0.0) AS cost_per_click, coalesce({q.parse_double("ctr")}, 0.0) AS click_through_rate,
+    coalesce({q.parse_long("actions_purchase")}, 0) AS conversions,
+    coalesce({q.parse_double("action_values_purchase")}, 0.0) AS conversion_value,
+    CASE WHEN coalesce({q.parse_long("actions_purchase")}, 0) > 0
+         THEN spend / {q.parse_long("actions_purchase")} END AS cost_per_conversion,
+    CASE WHEN coalesce(spend, 0) > 0 THEN {q.parse_double("action_values_purchase")} / spend END
+      AS return_on_ad_spend,
+    CASE WHEN date IS NULL OR account_id IS NULL OR campaign_id IS NULL OR ad_id IS NULL THEN 'Missing Key Fields'
+         WHEN spend < 0 OR clicks < 0 OR impressions < 0 THEN 'Negative Metrics'
+         WHEN clicks > impressions AND impressions > 0 THEN 'Invalid CTR'
+         WHEN frequency < 0 THEN 'Invalid Frequency'
+         ELSE 'Valid' END AS data_quality_flag,
+    TIMESTAMP '2025-01-10 00:00:00' AS _loaded_at
+  FROM ranked WHERE rn = 1
+"""
+
+# Staged insights: the best row per grain, typed and defaulted, kept when valid and in scope.
+STAGED_INSIGHTS_SQL_CTES = f"""
+ranked AS ({_RANKED_INSIGHTS_SQL}),
+coerced AS ({_COERCED_INSIGHTS_SQL}),
+staged AS (
+  SELECT * FROM coerced
+  WHERE data_quality_flag = 'Valid' AND date_day >= {q.START_DATE}
+    AND account_id <> '' AND campaign_id <> '' AND ad_id <> '' AND campaign_name <> '' AND ad_name <> ''
+    AND NOT {q.looks_like_test("campaign_name")} AND NOT {q.looks_like_test("ad_name")}
+    AND spend >= 0 AND impressions >= 1
+)"""
+
+STAGED_INSIGHTS_SQL = f"WITH {STAGED_INSIGHTS_SQL_CTES}\nSELECT * FROM staged"
+
+# Campaign dimension: each attribute's own maximum per (account, campaign), cleaned.
+CAMPAIGN_DIMENSION_SQL = f"""
+WITH collapsed AS (
+  SELECT account_id, campaign_id,
+    {", ".join(f"max({a}) AS {a}" for a in CAMPAIGN_ATTRIBUTES)},
+    sum(spend) AS spend, sum(totalcost) AS totalcost
+  FROM campaign_snapshots
+  WHERE account_id IS NOT NULL AND account_id <> '' AND campaign_id IS NOT NULL AND campaign_id <> ''
+  GROUP BY account_id, campaign_id
+)
+SELECT md5(campaign_id) AS campaign_key, md5(account_id) AS account_key, campaign_id, account_id,
+  CASE WHEN campaign IS NULL OR {q.strip("campaign")} = '' THEN 'Unknown Campaign'
+       WHEN regexp_full_match({q.strip("campaign")}, '[0-9]+') THEN 'Campaign ' || {q.strip("campaign")}
+       ELSE {q.collapse("campaign")} END AS campaign_name_clean,
+  campaign AS campaign_name_raw,
+  {q.objective_label("coalesce(campaign_objective, objective)", vocab.LEGACY_OBJECTIVES)} AS campaign_objective_clean,
+  coalesce(campaign_objective, objective) AS campaign_objective_raw,
+  {q.status_class("coalesce(campaign_effective_status, campaign_configured_status)")} AS campaign_status_clean,
+  coalesce(campaign_effective_status, 'Unknown') AS campaign_effective_status,
+  coalesce(campaign_configured_status, 'Unknown') AS campaign_configured_status,
+  campaign_bid_strategy, campaign_buying_type, campaign_special_ad_category,
+  coalesce(campaign_daily_budget, 0.0) AS campaign_daily_budget,
+  coalesce(campaign_lifetime_budget, 0.0) AS campaign_lifetime_budget,
+  coalesce(campaign_budget_remaining, 0.0) AS campaign_budget_remaining,
+  coalesce(campaign_spend_cap, 0.0) AS campaign_spend_cap,
+  coalesce(spend, totalcost, 0.0) AS amount_spent, coalesce(totalcost, spend, 0.0) AS total_cost,
+  campaign_created_time, campaign_start_time, campaign_stop_time,
+  {q.looks_like_test("campaign")} AS is_test_campaign,
+  CASE WHEN campaign IS NULL OR {q.strip("campaign")} = '' THEN 'Missing Name'
+       WHEN regexp_full_match({q.strip("campaign")}, '[0-9]+') THEN 'Numeric Only'
+       WHEN length({q.strip("campaign")}) < 3 THEN 'Too Short' ELSE 'Valid' END AS campaign_name_quality_flag,
+  CASE WHEN coalesce(campaign_daily_budget, 0) > 0 AND coalesce(campaign_lifetime_budget, 0) = 0 THEN 'Daily Budget'
+       WHEN coalesce(campaign_lifetime_budget, 0) > 0 AND coalesce(campaign_daily_budget, 0) = 0 THEN 'Lifetime Budget'
+       WHEN coalesce(campaign_daily_budget, 0) > 0 AND coalesce(campaign_lifetime_budget, 0) > 0 THEN 'Both Budgets'
+       ELSE 'No Budget Set' END AS budget_type
+FROM collapsed
+"""

@@ -47,6 +47,7 @@ def grain_winners(stream: DataFrame) -> DataFrame:
         F.coalesce(c("impressions"), F.lit(0)).alias("o_impressions"),
         c("ad_name").alias("o_ad_name"),
         c("synced_at").alias("o_synced_at"),
+        *[c(t).alias(f"o_{t}") for t in staging.TIEBREAK],
         F.struct(*PAYLOAD).alias("row"),
     )
     return keyed.groupBy(*staging.GRAIN).agg(F.max(order).alias("_best"))
