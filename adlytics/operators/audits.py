@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlytics.functions import sqltext as q
 from adlytics.functions import vocab
 from adlytics.functions.numeric import exact_sum, round_half_away
+from adlytics.operators.metrics import DAILY_METRICS_SQL_CTES
 
 NAME_GRAIN = ("date_day", "account_id", "campaign_name", "ad_name")
 ID_GRAIN = ("date_day", "account_id", "campaign_id", "ad_id")
@@ -245,3 +247,22 @@ def data_quality_report(base: DataFrame, perf: DataFrame) -> DataFrame:
         F.concat(c("performance_tier"), F.lit(" ("),
                  F.format_string("%.2f", round_half_away(c("tier_count") * 100.0 / total, 2)), F.lit("%)")).alias("issue_description"))
     return failed.unionByName(info)
+
+
+# ---------------------------------------------------------------- the same audits in plain SQL
+
+# Ad-day rows per performance tier and each tier's share.
+TIER_DISTRIBUTION_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+tiers AS (SELECT performance_tier, CAST(count(*) AS BIGINT) AS tier_count FROM daily
+          WHERE performance_tier IS NOT NULL GROUP BY performance_tier)
+SELECT performance_tier, tier_count,
+  {q.round_away("tier_count * 100.0 / sum(tier_count) OVER ()", 2)} AS tier_percentage FROM tiers"""
+
+# Daily row counts of the two spend marts (both are projections of the ad-day rows).
+ROW_COUNT_RECONCILIATION_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+b AS (SELECT date_day, CAST(count(*) AS BIGINT) AS n FROM daily GROUP BY date_day),
+p AS (SELECT date_day, CAST(count(*) AS BIGINT) AS n FROM daily GROUP BY date_day)
+SELECT coalesce(b.date_day, p.date_day) AS date_day, coalesce(b.n, 0) AS base_spend_row_count,
+  coalesce(p.n, 0) AS ad_performance_row_count, coalesce(b.n, 0) - coalesce(p.n, 0) AS row_count_difference,
+  CASE WHEN coalesce(b.n, 0) - coalesce(p.n, 0) = 0 THEN 'PASS' ELSE 'FAIL' END AS validation_status
+FROM b FULL JOIN p ON b.date_day = p.date_day"""

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlytics.functions import sqltext as q
 from adlytics.functions import vocab
 from adlytics.functions.text import parse_double
 
@@ -171,3 +172,53 @@ def orphan_insights(facts: DataFrame, ad_dim: DataFrame, campaign_dim: DataFrame
     no_campaign = check_relationships(facts, campaign_dim, ["campaign_id"]).select(
         *keys, F.lit("campaign").alias("missing_parent"))
     return no_ad.unionByName(no_campaign)
+
+
+# ---------------------------------------------------------------- the same checks in plain SQL
+
+_RAW_ID_SQL = ", ".join(RAW_ID)
+
+# Raw rows missing a key field, one row per missing field.
+MISSING_KEY_INSIGHTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {_RAW_ID_SQL}, '{c}' AS column_name FROM ad_insights WHERE {c} IS NULL"
+    for c in ("date", "account_id", "campaign_id", "ad_id"))
+
+# Raw objective values outside the known codes, with row counts.
+UNACCEPTED_OBJECTIVES_SQL = f"""
+SELECT campaign_objective, CAST(count(*) AS BIGINT) AS row_count FROM ad_insights
+WHERE campaign_objective IS NOT NULL AND campaign_objective NOT IN ({", ".join(f"'{k}'" for k in vocab.FACT_OBJECTIVES)})
+GROUP BY campaign_objective"""
+
+# Raw rows dated outside 2024-01-01 .. 2025-01-10.
+INSIGHT_DATE_OUT_OF_RANGE_SQL = f"""
+SELECT {_RAW_ID_SQL} FROM ad_insights WHERE date < DATE '2024-01-01' OR date > DATE '2025-01-10'"""
+
+REACH_EXCEEDS_IMPRESSIONS_SQL = f"""
+SELECT {_RAW_ID_SQL}, impressions, reach FROM ad_insights WHERE impressions > 0 AND reach > impressions"""
+
+CLICKS_EXCEED_IMPRESSIONS_SQL = f"""
+SELECT {_RAW_ID_SQL}, impressions, clicks FROM ad_insights WHERE impressions > 0 AND clicks > impressions"""
+
+SPEND_WITHOUT_ACTIVITY_SQL = f"""
+SELECT {_RAW_ID_SQL}, spend, impressions, clicks FROM ad_insights
+WHERE spend > 0 AND impressions = 0 AND clicks = 0"""
+
+# Raw rows whose CTR text is a number outside 0..100.
+CTR_OUT_OF_RANGE_SQL = f"""
+SELECT * FROM (SELECT {_RAW_ID_SQL}, ctr, {q.parse_double("ctr")} AS ctr_value FROM ad_insights)
+WHERE ctr_value < 0 OR ctr_value > 100"""
+
+# Grains delivered more than once: rows and distinct versions ignoring the landing time.
+DUPLICATE_INSIGHT_GRAINS_SQL = f"""
+WITH counts AS (
+  SELECT date, account_id, campaign_id, ad_id, CAST(count(*) AS BIGINT) AS row_count
+  FROM ad_insights GROUP BY ALL HAVING count(*) > 1
+),
+versions AS (
+  SELECT date, account_id, campaign_id, ad_id, CAST(count(*) AS BIGINT) AS distinct_versions
+  FROM (SELECT DISTINCT * EXCLUDE (synced_at) FROM ad_insights) GROUP BY ALL
+)
+SELECT c.date, c.account_id, c.campaign_id, c.ad_id, c.row_count, v.distinct_versions
+FROM counts c JOIN versions v
+  ON c.date IS NOT DISTINCT FROM v.date AND c.account_id IS NOT DISTINCT FROM v.account_id
+ AND c.campaign_id IS NOT DISTINCT FROM v.campaign_id AND c.ad_id IS NOT DISTINCT FROM v.ad_id"""

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlytics.functions import sqltext as q
 from adlytics.functions.text import parse_double
 from adlytics.functions.numeric import exact_sum
 from adlytics.settings import DEFAULT, Settings
@@ -115,3 +116,52 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
         F.max("_lag").alias("max_lag_days")))
 
 
+
+
+# ---------------------------------------------------------------- the same profiles in plain SQL
+
+_SCOPE_SQL = f"FROM ad_insights WHERE date >= {q.START_DATE}"
+_COVERAGE_SQL = f"""min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS BIGINT) AS total_rows,
+  CAST(count(DISTINCT campaign_id) AS BIGINT) AS unique_campaigns, CAST(count(DISTINCT ad_id) AS BIGINT) AS unique_ads,
+  CAST(sum(impressions) AS BIGINT) AS total_impressions, CAST(sum(clicks) AS BIGINT) AS total_clicks,
+  {q.exact_sum("spend")} AS total_spend"""
+
+# Date range, size, entity counts and totals of raw insights from the start date on.
+COVERAGE_PROFILE_SQL = f"""SELECT 'Data Coverage Analysis' AS analysis_type, {_COVERAGE_SQL},
+  CAST(count(DISTINCT account_id) AS BIGINT) AS unique_accounts {_SCOPE_SQL}"""
+
+# The same per account id and name.
+ACCOUNT_PROFILE_SQL = f"""SELECT account_id, account_name, 'Account: ' || account_name AS analysis_type, {_COVERAGE_SQL}
+{_SCOPE_SQL} GROUP BY account_id, account_name"""
+
+# Counts of missing keys, logical errors, negatives and test-looking names.
+RAW_QUALITY_PROFILE_SQL = f"""SELECT 'Quality Issues Summary' AS check_type,
+  CAST(count_if(account_id IS NULL) AS BIGINT) AS missing_account_ids,
+  CAST(count_if(campaign_id IS NULL) AS BIGINT) AS missing_campaign_ids,
+  CAST(count_if(date IS NULL) AS BIGINT) AS missing_dates,
+  CAST(count_if(clicks > impressions) AS BIGINT) AS logical_errors,
+  CAST(count_if(spend < 0) AS BIGINT) AS negative_spends,
+  CAST(count_if(impressions < 0) AS BIGINT) AS negative_impressions,
+  CAST(count_if(contains(lower(campaign), 'test')) AS BIGINT) AS test_campaigns,
+  CAST(count_if(contains(lower(ad_name), 'test')) AS BIGINT) AS test_ads,
+  CAST(count(*) AS BIGINT) AS total_rows_checked {_SCOPE_SQL}"""
+
+# Rows, entities, spend and mean reported CTR and CPC per raw objective.
+OBJECTIVE_PROFILE_SQL = f"""SELECT campaign_objective, CAST(count(*) AS BIGINT) AS row_count,
+  CAST(count(DISTINCT campaign_id) AS BIGINT) AS unique_campaigns,
+  CAST(count(DISTINCT account_id) AS BIGINT) AS unique_accounts, {q.exact_sum("spend")} AS total_spend,
+  avg({q.parse_double("ctr")}) AS avg_ctr, avg(cpc) AS avg_cpc
+{_SCOPE_SQL} AND campaign_objective IS NOT NULL GROUP BY campaign_objective"""
+
+# Age of the newest raw report day on 2025-01-10.
+SOURCE_FRESHNESS_SQL = """SELECT newest_date, CAST(DATE '2025-01-10' - newest_date AS INTEGER) AS age_days,
+  CASE WHEN newest_date IS NULL OR DATE '2025-01-10' - newest_date > 14 THEN 'error'
+       WHEN DATE '2025-01-10' - newest_date > 7 THEN 'warn' ELSE 'pass' END AS status
+FROM (SELECT max(date) AS newest_date FROM ad_insights)"""
+
+# Landing delay per report day.
+LATE_ARRIVAL_REPORT_SQL = """SELECT date, CAST(count(*) AS BIGINT) AS total_rows,
+  CAST(count_if(lag > 1) AS BIGINT) AS rows_lag_over_1, CAST(count_if(lag > 7) AS BIGINT) AS rows_lag_over_7,
+  CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM (SELECT date, CAST(synced_at AT TIME ZONE 'UTC' AS DATE) - date AS lag FROM ad_insights WHERE date IS NOT NULL)
+GROUP BY date"""

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlytics.functions import sqltext as q
 from adlytics.functions import vocab
 from adlytics.functions.expressions import ctr_tier, performance_tier, standardize_status
+from adlytics.operators.metrics import DAILY_METRICS_SQL_CTES
+from adlytics.operators.staging import STAGED_INSIGHTS_SQL_CTES
 from adlytics.functions.numeric import MONEY_DECIMAL, exact_sum, nonzero_ratio, ratio
 
 MONEY_COLUMNS = {"spend", "conversion_value", "spend_usd", "conversion_value_usd"}
@@ -292,3 +295,79 @@ def approx_kpi_percentiles(perf: DataFrame, accuracy: int = 10_000) -> DataFrame
         F.percentile_approx("click_through_rate", 0.5, accuracy).alias("ctr_p50"),
         F.percentile_approx("click_through_rate", 0.9, accuracy).alias("ctr_p90"),
     )
+
+
+# ---------------------------------------------------------------- the same reports in plain SQL
+
+def _nz(num: str, den: str, scale: str = "") -> str:
+    return f"(CASE WHEN {den} <> 0 THEN CAST({num} AS DOUBLE) / {den}{scale} END)"
+
+
+_COST_SQL = f"""{_nz("spend", "clicks")} AS cost_per_click, {_nz("clicks", "impressions", " * 100.0")} AS click_through_rate,
+  {_nz("spend", "impressions", " * 1000.0")} AS cost_per_mille, {_nz("impressions", "reach")} AS frequency,
+  {_nz("spend", "conversions")} AS cost_per_conversion, {_nz("conversion_value", "spend")} AS return_on_ad_spend"""
+
+
+def _sums_sql(cols) -> str:
+    return ", ".join(q.exact_sum(c) + f" AS {c}" if c in MONEY_COLUMNS else f"CAST(sum({c}) AS BIGINT) AS {c}"
+                     for c in cols)
+
+
+# Daily account totals with cost metrics (NULL on a zero denominator).
+ACCOUNT_REPORT_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+acct AS (SELECT date_day, account_id, account_name, {_sums_sql(SUMMED)} FROM daily GROUP BY ALL)
+SELECT *, {_COST_SQL} FROM acct"""
+
+# Ad-day rows with cost metrics.
+AD_REPORT_SQL = f"""WITH {DAILY_METRICS_SQL_CTES}
+SELECT date_day, account_id, campaign_id, ad_id, ad_name, {", ".join(SUMMED)}, {_COST_SQL} FROM daily"""
+
+# Daily portfolio totals in US dollars.
+PORTFOLIO_DAILY_SPEND_USD_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+days AS (
+  SELECT date_day, CAST(count(DISTINCT account_id) AS BIGINT) AS active_accounts,
+    CAST(count(DISTINCT campaign_id) AS BIGINT) AS active_campaigns,
+    CAST(count(DISTINCT (account_id, campaign_id, ad_id)) AS BIGINT) AS active_ads,
+    {q.exact_sum("spend_usd")} AS spend_usd, {q.exact_sum("conversion_value_usd")} AS conversion_value_usd
+  FROM daily GROUP BY date_day)
+SELECT *, {q.ratio("conversion_value_usd", "spend_usd")} AS return_on_ad_spend FROM days"""
+
+# Ten best-returning campaigns per account and month.
+TOP_CAMPAIGNS_BY_ROAS_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+monthly AS (
+  SELECT account_id, date_trunc('month', date_day)::DATE AS month, campaign_id,
+    {q.exact_sum("spend")} AS spend, {q.exact_sum("conversion_value")} AS conversion_value
+  FROM daily GROUP BY ALL),
+top_ranked AS (
+  SELECT *, conversion_value / spend AS return_on_ad_spend,
+    CAST(row_number() OVER (PARTITION BY account_id, month
+      ORDER BY conversion_value / spend DESC, spend DESC, campaign_id) AS INTEGER) AS rank
+  FROM monthly WHERE spend > 0)
+SELECT account_id, month, rank, campaign_id, spend, conversion_value, return_on_ad_spend FROM top_ranked WHERE rank <= 10"""
+
+# Trailing seven-day campaign trend.
+CAMPAIGN_ROLLING_7DAY_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+per_day AS (
+  SELECT account_id, campaign_id, date_day, {_sums_sql(("impressions", "clicks", "spend", "conversions", "conversion_value"))}
+  FROM daily GROUP BY ALL),
+rolled AS (
+  SELECT a.account_id, a.campaign_id, a.date_day, CAST(count(*) AS BIGINT) AS days_in_window,
+    CAST(sum(b.impressions) AS BIGINT) AS impressions_7d, CAST(sum(b.clicks) AS BIGINT) AS clicks_7d,
+    {q.exact_sum("b.spend")} AS spend_7d, CAST(sum(b.conversions) AS BIGINT) AS conversions_7d,
+    {q.exact_sum("b.conversion_value")} AS conversion_value_7d
+  FROM per_day a JOIN per_day b ON a.account_id = b.account_id AND a.campaign_id = b.campaign_id
+    AND b.date_day BETWEEN a.date_day - INTERVAL 6 DAY AND a.date_day
+  GROUP BY a.account_id, a.campaign_id, a.date_day)
+SELECT *, {q.ratio("clicks_7d", "impressions_7d", " * 100.0", "0.0")} AS click_through_rate_7d,
+  {q.ratio("conversions_7d", "clicks_7d", " * 100.0", "0.0")} AS conversion_rate_7d,
+  {q.ratio("conversion_value_7d", "spend_7d")} AS return_on_ad_spend_7d
+FROM rolled"""
+
+# CTR-only tier of each staged row.
+CTR_ONLY_TIER_SQL = f"""WITH {STAGED_INSIGHTS_SQL_CTES}
+SELECT insights_key, {q.ratio("clicks", "impressions", " * 100.0", "0.0")} AS click_through_rate,
+  CASE WHEN {q.ratio("clicks", "impressions", " * 100.0", "0.0")} >= 2 THEN 'High Performer'
+       WHEN {q.ratio("clicks", "impressions", " * 100.0", "0.0")} >= 1 THEN 'Good Performer'
+       WHEN {q.ratio("clicks", "impressions", " * 100.0", "0.0")} >= 0.5 THEN 'Average Performer'
+       WHEN spend > 0 THEN 'Poor Performer' ELSE 'No Spend' END AS ctr_tier
+FROM staged"""
