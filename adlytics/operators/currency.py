@@ -1,11 +1,8 @@
 """Currency: rate cleansing, as-of rate lookup, currency validation, US-dollar amounts.
 
 The rate table is small and does not grow with the facts, so the as-of lookup
-is planned as a broadcast range join: each cleaned rate row becomes a
-``[from, to)`` validity range per currency and every fact matches at most one.
-Above ``Settings.broadcast_rate_rows`` the ranges are expanded to one row per
-currency and day instead, and joined on equality with the fact day (clamped to
-the last rate day), which spreads evenly over a sort-merge join.
+is an equi-join against a per-currency, per-day rate grid (see ``attach_rates``),
+broadcast when the grid's checked row count allows.
 """
 
 from __future__ import annotations
@@ -72,29 +69,35 @@ def attach_rates(facts: DataFrame, filled: DataFrame, settings: Settings = DEFAU
 
     Adds ``exchange_rate`` (own rate, else filled, else 1.0), the rate row's day
     and source, and ``exchange_rate_quality_flag``.
+
+    Each rate row's validity range is expanded to one row per currency and day,
+    up to the last rate day of the file, and facts join on (currency, day) with
+    their day clamped to that last day, so every fact finds at most one row by
+    hash lookup.  The grid has one row per currency and calendar day, which does
+    not grow with the facts; it is broadcast when its row count, computed first
+    from the ranges, is within ``settings.broadcast_rate_rows``, and otherwise
+    joined by a shuffle on (currency, day), which spreads evenly over days.
     """
-    ranges = rate_ranges(filled).select(
-        F.col("currency_code").alias("_code"), "exchange_rate_date", "usd_exchange_rate",
-        "exchange_rate_source", "filled_exchange_rate", "_valid_to",
-    )
+    ranges = rate_ranges(filled)
+    last_rate_day = F.max("exchange_rate_date").over(Window.partitionBy())
+    span_end = F.coalesce(F.date_sub(F.col("_valid_to"), 1), F.col("_last"))
+    bounded = ranges.withColumn("_last", last_rate_day)
+    last_day, grid_rows = bounded.agg(
+        F.max("_last"), F.sum(F.datediff(span_end, F.col("exchange_rate_date")) + 1)).first()
     f = facts.alias("f")
     code = F.upper(strip_ws(F.col("f.account_currency")))
-    if ranges.count() <= settings.broadcast_rate_rows:
-        r = F.broadcast(ranges).alias("r")
-        cond = (code == F.col("r._code")) & (F.col("f.date_day") >= F.col("r.exchange_rate_date")) & (
-            F.col("r._valid_to").isNull() | (F.col("f.date_day") < F.col("r._valid_to")))
-        joined = f.join(r, cond, "left")
-    else:
-        last_day = ranges.agg(F.max("exchange_rate_date")).first()[0]
-        grid = ranges.select(
-            "*",
-            F.explode(F.sequence(
-                F.col("exchange_rate_date"),
-                F.coalesce(F.date_sub(F.col("_valid_to"), 1), F.lit(last_day)),
-            )).alias("_day"),
-        ).alias("r")
-        key_day = F.least(F.col("f.date_day"), F.lit(last_day))
-        joined = f.join(grid, (code == F.col("r._code")) & (key_day == F.col("r._day")), "left")
+    if last_day is None:
+        return f.select("f.*", F.lit(1.0).alias("exchange_rate"),
+                        F.lit(None).cast("date").alias("exchange_rate_date"),
+                        F.lit(None).cast("string").alias("exchange_rate_source"),
+                        F.when(F.col("f.account_currency") == "USD", F.lit("No Conversion Needed"))
+                        .otherwise(F.lit("No Rate Available")).alias("exchange_rate_quality_flag"))
+    grid = bounded.select(
+        F.col("currency_code").alias("_code"), "exchange_rate_date", "usd_exchange_rate", "exchange_rate_source",
+        "filled_exchange_rate", F.explode(F.sequence(F.col("exchange_rate_date"), span_end)).alias("_day"))
+    r = (F.broadcast(grid) if grid_rows <= settings.broadcast_rate_rows else grid).alias("r")
+    key_day = F.least(F.col("f.date_day"), F.lit(last_day))
+    joined = f.join(r, (code == F.col("r._code")) & (key_day == F.col("r._day")), "left")
     rate = F.col("r.usd_exchange_rate")
     filled_rate = F.col("r.filled_exchange_rate")
     return joined.select(

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlytics.operators import audits, checks, currency, marts, profiling, rejections, reports, staging
+from adlytics.operators import audits, checks, contracts, currency, marts, profiling, rejections, reports, staging
 from adlytics.plans import loads
 from adlytics.plans.models import Models
 from adlytics.settings import DEFAULT
@@ -365,3 +365,11 @@ def streaming_account_freshness(spark: SparkSession, folder: str) -> DataFrame:
     query = ingest.stream_account_freshness(spark, landing, target, writers.new_scratch(spark, "checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(target)
+
+
+def contract_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and write the nine tables, then evaluate every declared check on what was written."""
+    target = writers.new_scratch(spark, "reporting")
+    loads.refresh_reporting_tables(spark, folder, target, DEFAULT)
+    tables = {name: spark.read.parquet(f"{target}/{name}") for name in contracts.TABLES}
+    return contracts.contract_report(spark, tables, AS_OF)

@@ -18,7 +18,7 @@ class Settings:
     frequency_tolerance  allowed gap between reported and recomputed frequency
                     (0 keeps the exact comparison)
     test_words      words that mark a test campaign or ad (substring match)
-    broadcast_rate_rows  the rate table is broadcast only below this row count
+    broadcast_rate_rows  the per-currency, per-day rate grid is broadcast only up to this row count
     """
 
     start_date: dt.date = dt.date(2024, 1, 1)
