@@ -102,9 +102,10 @@ AUDIENCE_COLUMNS = ("date_day", "audience_type", "primary_segment", "secondary_s
 
 
 def _audience_rows(df: DataFrame, audience_type: str, primary: str, secondary: str,
-                   settings: Settings) -> DataFrame:
+                   settings: Settings, keep_account: bool = False) -> DataFrame:
     c = F.col
     return df.where(c("date") >= F.lit(settings.start_date)).select(
+        *([c("account_id")] if keep_account else []),
         c("date").alias("date_day"),
         F.lit(audience_type).alias("audience_type"),
         F.coalesce(c(primary), F.lit("")).alias("primary_segment"),
@@ -116,10 +117,11 @@ def _audience_rows(df: DataFrame, audience_type: str, primary: str, secondary: s
     )
 
 
-def stack_audiences(demographics: DataFrame, locations: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def stack_audiences(demographics: DataFrame, locations: DataFrame, settings: Settings = DEFAULT,
+                    keep_account: bool = False) -> DataFrame:
     """Age/gender rows as ``Demographics`` and country/region rows as ``Location``, stacked."""
-    return _audience_rows(demographics, "Demographics", "age", "gender", settings).unionByName(
-        _audience_rows(locations, "Location", "country", "region", settings))
+    return _audience_rows(demographics, "Demographics", "age", "gender", settings, keep_account).unionByName(
+        _audience_rows(locations, "Location", "country", "region", settings, keep_account))
 
 
 def segment_quality() -> F.Column:

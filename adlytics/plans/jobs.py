@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlytics.operators import audits, checks, contracts, currency, marts, profiling, rejections, reports, staging
+from adlytics.operators import analytics, audits, checks, contracts, currency, marts, profiling, rejections, reports, staging
 from adlytics.plans import loads
 from adlytics.plans.models import Models
 from adlytics.settings import DEFAULT
@@ -373,3 +373,24 @@ def contract_report(spark: SparkSession, folder: str) -> DataFrame:
     loads.refresh_reporting_tables(spark, folder, target, DEFAULT)
     tables = {name: spark.read.parquet(f"{target}/{name}") for name in contracts.TABLES}
     return contracts.contract_report(spark, tables, AS_OF)
+
+
+# ------------------------------------------------------------------ analyses
+
+def daily_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_spend_forecast(_m(spark, folder).daily)
+
+
+def spend_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.spend_anomaly_detection(_m(spark, folder).daily)
+
+
+def creative_ab_test(spark: SparkSession, folder: str) -> DataFrame:
+    m = _m(spark, folder)
+    return analytics.creative_ab_test(m.daily, m.ad_dimension)
+
+
+def audience_targeting_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _m(spark, folder).tables
+    return analytics.audience_targeting_recommendations(t.raw("audience_demographics"), t.raw("audience_locations"),
+                                                        DEFAULT)
