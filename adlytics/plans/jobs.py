@@ -21,8 +21,8 @@ from adlytics.streaming import ingest
 # Day the raw-data window checks and the freshness report are evaluated on.
 AS_OF = dt.date(2025, 1, 10)
 
-# Report days staged per backfill step.
-BACKFILL_DAYS_PER_STEP = 1
+# Report days the backfill stages concurrently (each day is its own step and partition).
+BACKFILL_PARALLEL_DAYS = 8
 
 STREAMING_SUMMARY_COLUMNS = (*marts.CAMPAIGN, *marts.VOLUME, *marts.KPI, "performance_tier", "efficiency_score",
                              "total_ads")
@@ -319,7 +319,7 @@ def incremental_insights_load_lookback(spark: SparkSession, folder: str) -> Data
 
 def insights_backfill_by_day(spark: SparkSession, folder: str) -> DataFrame:
     path = writers.new_scratch(spark, "staged_insights_backfill")
-    loads.backfill_by_day(spark, _m(spark, folder).raw_insights, path, DEFAULT, days_per_step=BACKFILL_DAYS_PER_STEP)
+    loads.backfill_by_day(spark, _m(spark, folder).raw_insights, path, DEFAULT, parallel_days=BACKFILL_PARALLEL_DAYS)
     return _staged_table(spark, path)
 
 

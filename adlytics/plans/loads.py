@@ -11,6 +11,7 @@ only after a batch commits, so a batch that failed half-way is simply rerun.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -113,24 +114,36 @@ def replay_incremental(raw: DataFrame, settings: Settings = DEFAULT, lookback_da
 # ------------------------------------------------------------------ backfill by report day
 
 def backfill_by_day(spark: SparkSession, raw: DataFrame, path: str, settings: Settings = DEFAULT,
-                    days_per_step: int = 1) -> None:
-    """Write the staged table one report day (or ``days_per_step`` days) per step, resumably.
+                    parallel_days: int = 4) -> None:
+    """Write the staged table one report day per step, resumably.
 
-    Each step stages all raw rows of its days and replaces exactly those day
-    partitions; the newest finished day is logged, and a restart resumes after it.
+    Each step stages all raw rows of one day and replaces exactly that day's
+    partition folder, then leaves a marker.  Up to ``parallel_days`` days run as
+    concurrent Spark jobs.  A restart resumes after the newest day up to which
+    every day is marked; a day rewritten on restart is replaced, never duplicated.
     """
-    progress = writers.read_progress(spark, path)
-    done = progress.agg(F.max("bound")).first()[0] if progress is not None else None
+    log = f"{path.rstrip('/')}_days_done"
     days = [r[0] for r in raw.where(F.col("date").isNotNull()).select("date").distinct().orderBy("date").collect()]
-    todo = [d for d in days if done is None or d > done]
-    for i in range(0, len(todo), days_per_step):
-        step = todo[i:i + days_per_step]
-        rows = raw.where(F.col("date").isin(step))
-        staged = staging.staged_insights(rows, settings)
-        if step[-1] >= settings.start_date:
-            writers.check_schema(spark, staged, path, "date_day")
-            writers.write_table(staged, path, "date_day", ("account_id", "campaign_id"))
-        writers.record_progress(spark, path, bound=step[-1])
+    marked = writers.done_markers(spark, log)
+    resume_after = None
+    for d in days:
+        if d.isoformat() not in marked:
+            break
+        resume_after = d
+    todo = [d for d in days if resume_after is None or d > resume_after]
+    probe = staging.staged_insights(raw.limit(0), settings)
+    writers.check_schema(spark, probe, path, "date_day")
+
+    def step(day: dt.date) -> dt.date:
+        if day >= settings.start_date:
+            staged = staging.staged_insights(raw.where(F.col("date") == F.lit(day)), settings)
+            writers.write_partition(staged, path, "date_day", day.isoformat(), ("account_id", "campaign_id"))
+        writers.mark_done(spark, log, day.isoformat())
+        return day
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_days)) as pool:
+        for _ in pool.map(step, todo):
+            pass
 
 
 # ------------------------------------------------------------------ daily refresh

@@ -155,3 +155,30 @@ def _ddl(v) -> str:
     if isinstance(v, dt.date):
         return "date"
     return "string"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def mark_done(spark: SparkSession, log_dir: str, name: str) -> None:
+    """Record a finished step as an empty marker file (one small metadata write)."""
+    fs, p = _fs(spark, f"{log_dir.rstrip('/')}/{name}")
+    fs.create(p, True).close()
+
+
+def done_markers(spark: SparkSession, log_dir: str) -> set[str]:
+    fs, p = _fs(spark, log_dir)
+    if not fs.exists(p):
+        return set()
+    return {s.getPath().getName() for s in fs.listStatus(p)}
+
+
+def write_partition(df: DataFrame, path: str, partition_by: str, value, cluster_by=()) -> None:
+    """Replace one partition folder (``<path>/<column>=<value>``) with ``df``'s rows."""
+    out = df.drop(partition_by)
+    if cluster_by:
+        out = out.sortWithinPartitions(*cluster_by)
+    out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={value}")
