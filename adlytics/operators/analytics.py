@@ -14,6 +14,7 @@ from adlytics.functions.numeric import ratio
 from adlytics.operators.marts import stack_audiences
 from adlytics.operators.reports import _sum
 from adlytics.settings import DEFAULT, Settings
+from adlytics.sources.writers import work_dir
 
 
 def _normal_cdf(z: Column) -> Column:
@@ -38,6 +39,10 @@ def daily_spend_forecast(daily: DataFrame, history_days: int = 56, horizon_days:
     c = F.col
     per_day = daily.groupBy("account_id", "date_day").agg(_sum("spend").alias("spend"),
                                                           _sum("conversions").alias("conversions"))
+    # One row per account and day, read three times below: materialize it once (reliable
+    # checkpoint in the shared checkpoint folder) instead of recomputing the staging chain.
+    work_dir(daily.sparkSession)
+    per_day = per_day.checkpoint()
     last = per_day.groupBy("account_id").agg(F.max("date_day").alias("last_day"))
     # Dense calendar per account over the fitting window, so gaps count as zero-spend days.
     calendar = last.select("account_id", "last_day", F.explode(F.sequence(

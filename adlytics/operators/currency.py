@@ -79,11 +79,12 @@ def attach_rates(facts: DataFrame, filled: DataFrame, settings: Settings = DEFAU
     joined by a shuffle on (currency, day), which spreads evenly over days.
     """
     ranges = rate_ranges(filled)
-    last_rate_day = F.max("exchange_rate_date").over(Window.partitionBy())
-    span_end = F.coalesce(F.date_sub(F.col("_valid_to"), 1), F.col("_last"))
-    bounded = ranges.withColumn("_last", last_rate_day)
-    last_day, grid_rows = bounded.agg(
-        F.max("_last"), F.sum(F.datediff(span_end, F.col("exchange_rate_date")) + 1)).first()
+    # One small action on the rate table: the last rate day and the grid's row count
+    # (each currency spans from its first rate day to the last rate day of the file).
+    per_code = ranges.groupBy("currency_code").agg(F.min("exchange_rate_date").alias("_first"),
+                                                   F.max("exchange_rate_date").alias("_last"))
+    last_day, codes, first_days = per_code.agg(
+        F.max("_last"), F.count(F.lit(1)), F.sum(F.unix_date(F.col("_first")))).first()
     f = facts.alias("f")
     code = F.upper(strip_ws(F.col("f.account_currency")))
     if last_day is None:
@@ -92,7 +93,9 @@ def attach_rates(facts: DataFrame, filled: DataFrame, settings: Settings = DEFAU
                         F.lit(None).cast("string").alias("exchange_rate_source"),
                         F.when(F.col("f.account_currency") == "USD", F.lit("No Conversion Needed"))
                         .otherwise(F.lit("No Rate Available")).alias("exchange_rate_quality_flag"))
-    grid = bounded.select(
+    grid_rows = codes * (last_day.toordinal() - 719_162 + 1) - first_days
+    span_end = F.coalesce(F.date_sub(F.col("_valid_to"), 1), F.lit(last_day))
+    grid = ranges.select(
         F.col("currency_code").alias("_code"), "exchange_rate_date", "usd_exchange_rate", "exchange_rate_source",
         "filled_exchange_rate", F.explode(F.sequence(F.col("exchange_rate_date"), span_end)).alias("_day"))
     r = (F.broadcast(grid) if grid_rows <= settings.broadcast_rate_rows else grid).alias("r")

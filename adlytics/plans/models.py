@@ -1,9 +1,9 @@
 """The reporting tables as one lazily built graph over a landing folder.
 
 Each property is a ``DataFrame`` built from the raw exports; nothing runs until
-an action.  Marts share the ad-day metrics plan; when several marts are written
-in one run, ``Models.persist_daily`` writes it once and reads it back so the
-staging work is not repeated per mart.
+an action.  Marts share the ad-day metrics plan; a caller that writes several
+marts in one run can write the metrics table once and hand it back with
+``Models.use_daily`` so staging and conversion are not repeated per mart.
 """
 
 from __future__ import annotations

@@ -28,7 +28,7 @@ def work_dir(spark: SparkSession) -> str:
 
     When the setting is unset (a local session), a fresh folder under the system
     temp directory is made and registered as the checkpoint directory."""
-    configured = spark.conf.get(CHECKPOINT_DIR, None)
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not configured:
         import tempfile
 
