@@ -225,3 +225,9 @@ normalized AS (
 )"""
 
 CURRENCY_NORMALIZED_SQL = f"WITH {CURRENCY_NORMALIZED_SQL_CTES}\nSELECT * FROM normalized"
+
+# Staged rows lost per day, currency and reason to an invalid code or a missing rate.
+CURRENCY_RATE_GAPS_SQL = f"""WITH {CURRENCY_NORMALIZED_SQL_CTES}
+SELECT date_day, account_currency, enhanced_data_quality_flag, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT account_id) AS BIGINT) AS accounts, {q.exact_sum("spend")} AS spend
+FROM checked WHERE enhanced_data_quality_flag <> 'Valid' GROUP BY ALL"""

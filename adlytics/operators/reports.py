@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adlytics.functions import sqltext as q
 from adlytics.functions import vocab
 from adlytics.functions.expressions import ctr_tier, performance_tier, standardize_status
+from adlytics.operators.marts import AUDIENCE_METRICS_SQL
 from adlytics.operators.metrics import DAILY_METRICS_SQL_CTES
 from adlytics.operators.staging import STAGED_INSIGHTS_SQL_CTES
 from adlytics.functions.numeric import MONEY_DECIMAL, exact_sum, nonzero_ratio, ratio
@@ -371,3 +372,77 @@ SELECT insights_key, {q.ratio("clicks", "impressions", " * 100.0", "0.0")} AS cl
        WHEN {q.ratio("clicks", "impressions", " * 100.0", "0.0")} >= 0.5 THEN 'Average Performer'
        WHEN spend > 0 THEN 'Poor Performer' ELSE 'No Spend' END AS ctr_tier
 FROM staged"""
+
+# Daily campaign totals by standardized status, with cost metrics.
+CAMPAIGN_REPORT_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+camp AS (SELECT date_day, account_id, campaign_id, campaign_name, campaign_objective,
+           {q.status_class("campaign_status")} AS campaign_status_clean, {_sums_sql(SUMMED)}
+         FROM daily GROUP BY ALL)
+SELECT *, {_COST_SQL} FROM camp"""
+
+# Whole-period delivery per audience segment.
+AUDIENCE_SEGMENT_TOTALS_SQL = f"""WITH aud AS ({AUDIENCE_METRICS_SQL}),
+seg AS (SELECT audience_type, primary_segment, secondary_segment, CAST(count(DISTINCT date_day) AS BIGINT) AS days,
+          CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+          CAST(sum(reach) AS BIGINT) AS reach FROM aud GROUP BY ALL)
+SELECT *, {q.ratio("clicks", "impressions", " * 100.0", "0.0")} AS click_through_rate FROM seg"""
+
+# Each age/gender cell's share of the day's demographic impressions and clicks.
+DEMOGRAPHIC_IMPRESSION_SHARE_SQL = f"""WITH aud AS ({AUDIENCE_METRICS_SQL}),
+cells AS (SELECT date_day, primary_segment, secondary_segment, CAST(sum(impressions) AS BIGINT) AS impressions,
+            CAST(sum(clicks) AS BIGINT) AS clicks FROM aud WHERE audience_type = 'Demographics' GROUP BY ALL)
+SELECT *, {_nz("impressions * 100.0", "sum(impressions) OVER (PARTITION BY date_day)")} AS impression_share_pct,
+  {_nz("clicks * 100.0", "sum(clicks) OVER (PARTITION BY date_day)")} AS click_share_pct FROM cells"""
+
+# Ad-days per alert label, account and day.
+ALERT_COUNTS_BY_ACCOUNT_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+counts AS (SELECT date_day, account_id, metric_alert_flag, CAST(count(*) AS BIGINT) AS alert_rows,
+             CAST(count(DISTINCT campaign_id) AS BIGINT) AS campaigns FROM daily GROUP BY ALL),
+shares AS (SELECT *, alert_rows * 100.0 / sum(alert_rows) OVER (PARTITION BY date_day, account_id) AS alert_share_pct
+           FROM counts)
+SELECT * FROM shares WHERE metric_alert_flag <> 'Normal'"""
+
+_USD_KPI_SQL = f"""{q.ratio("clicks", "impressions", " * 100.0", "0.0")} AS click_through_rate,
+  {q.ratio("conversions", "clicks", " * 100.0", "0.0")} AS conversion_rate,
+  {q.ratio("conversion_value_usd", "spend_usd")} AS return_on_ad_spend"""
+
+# Campaign-day totals in US dollars.
+CAMPAIGN_SUMMARY_USD_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+sums AS (SELECT date_day, account_id, campaign_id, CAST(sum(impressions) AS BIGINT) AS impressions,
+           CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(conversions) AS BIGINT) AS conversions,
+           {q.exact_sum("spend_usd")} AS spend_usd, {q.exact_sum("conversion_value_usd")} AS conversion_value_usd,
+           CAST(count_if(spend_usd IS NULL OR conversion_value_usd IS NULL) AS BIGINT) AS usd_missing_rows
+         FROM daily GROUP BY ALL)
+SELECT date_day, account_id, campaign_id, impressions, clicks, conversions, spend_usd, conversion_value_usd,
+  {q.ratio("spend_usd", "clicks")} AS cost_per_click_usd, {q.ratio("spend_usd", "impressions", " * 1000.0")} AS cost_per_mille_usd,
+  {q.ratio("spend_usd", "conversions")} AS cost_per_conversion_usd, {_USD_KPI_SQL}, usd_missing_rows FROM sums"""
+
+# Monthly benchmark per objective in US dollars.
+OBJECTIVE_MONTHLY_PERFORMANCE_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+sums AS (SELECT date_trunc('month', date_day)::DATE AS month, campaign_objective,
+           CAST(count(DISTINCT (account_id, campaign_id)) AS BIGINT) AS campaigns,
+           CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+           CAST(sum(conversions) AS BIGINT) AS conversions, {q.exact_sum("spend_usd")} AS spend_usd,
+           {q.exact_sum("conversion_value_usd")} AS conversion_value_usd FROM daily GROUP BY ALL)
+SELECT month, campaign_objective, campaigns, impressions, clicks, conversions, spend_usd, conversion_value_usd,
+  {q.ratio("spend_usd", "clicks")} AS cost_per_click_usd, {q.ratio("spend_usd", "impressions", " * 1000.0")} AS cost_per_mille_usd,
+  {_USD_KPI_SQL} FROM sums"""
+
+# Weekly US-dollar spend per account against the previous week.
+ACCOUNT_WEEK_OVER_WEEK_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+weekly AS (SELECT account_id, date_trunc('week', date_day)::DATE AS week_start, {q.exact_sum("spend_usd")} AS spend_usd,
+             {q.exact_sum("conversion_value_usd")} AS conversion_value_usd FROM daily GROUP BY ALL)
+SELECT w.account_id, w.week_start, w.spend_usd, w.conversion_value_usd,
+  {q.ratio("w.conversion_value_usd", "w.spend_usd")} AS return_on_ad_spend, p.spend_usd AS prior_week_spend_usd,
+  CASE WHEN p.spend_usd > 0 THEN (w.spend_usd - p.spend_usd) / p.spend_usd * 100.0 END AS spend_change_pct
+FROM weekly w LEFT JOIN weekly p ON w.account_id = p.account_id AND p.week_start = w.week_start - INTERVAL 7 DAY"""
+
+# Whole-flight campaign totals and tier.
+CAMPAIGN_LIFETIME_TOTALS_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+life AS (SELECT account_id, campaign_id, arg_max(campaign_name, (date_day, campaign_name)) AS latest_campaign_name,
+           min(date_day) AS first_day, max(date_day) AS last_day, CAST(count(DISTINCT date_day) AS BIGINT) AS active_days,
+           {_sums_sql(("impressions", "clicks", "spend", "conversions", "conversion_value"))} FROM daily GROUP BY ALL),
+kpi AS (SELECT *, {q.ratio("clicks", "impressions", " * 100.0", "0.0")} AS click_through_rate,
+          {q.ratio("conversions", "clicks", " * 100.0", "0.0")} AS conversion_rate,
+          {q.ratio("conversion_value", "spend")} AS return_on_ad_spend FROM life)
+SELECT *, {q.tier("click_through_rate", "conversion_rate", "return_on_ad_spend", "spend")} AS performance_tier FROM kpi"""

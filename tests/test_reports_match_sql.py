@@ -2,7 +2,7 @@
 
 import pytest
 
-from adlytics.operators import audits, checks, profiling, reports
+from adlytics.operators import audits, checks, currency, profiling, reports
 from adlytics.plans import jobs
 from helpers import assert_same_rows, duck
 
@@ -38,3 +38,23 @@ def test_report_matches_sql(spark, data_dir, folder_name, name, sql):
     folder = f"{data_dir}/{folder_name}"
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, duck(folder), sql)
+
+MORE = [
+    ("campaign_report", reports.CAMPAIGN_REPORT_SQL),
+    ("audience_segment_totals", reports.AUDIENCE_SEGMENT_TOTALS_SQL),
+    ("demographic_impression_share", reports.DEMOGRAPHIC_IMPRESSION_SHARE_SQL),
+    ("alert_counts_by_account", reports.ALERT_COUNTS_BY_ACCOUNT_SQL),
+    ("campaign_summary_usd", reports.CAMPAIGN_SUMMARY_USD_SQL),
+    ("objective_monthly_performance", reports.OBJECTIVE_MONTHLY_PERFORMANCE_SQL),
+    ("account_week_over_week", reports.ACCOUNT_WEEK_OVER_WEEK_SQL),
+    ("campaign_lifetime_totals", reports.CAMPAIGN_LIFETIME_TOTALS_SQL),
+    ("currency_rate_gaps", currency.CURRENCY_RATE_GAPS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_reports_match_sql(spark, data_dir, folder_name, name, sql):
+    folder = f"{data_dir}/{folder_name}"
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_rows(df, duck(folder), sql)
