@@ -23,10 +23,13 @@ def insight_rejections(raw: DataFrame, filled_rates: DataFrame, settings: Settin
     missing = F.lit(False)
     for k in GRAIN:
         missing = missing | F.col(k).isNull()
+    # Rows with a NULL key are rejected before ranking; spreading them by a hash of the whole
+    # row keeps a flood of such rows (which would share one NULL grain) out of a single task.
+    spread = F.when(missing, F.xxhash64(*raw.columns)).otherwise(F.lit(0))
     ranked = raw.withColumns({
         "_raw": F.struct(*REPORT_COLUMNS),
         "_missing": missing,
-        "_rn": F.row_number().over(Window.partitionBy(*GRAIN).orderBy(*winner_order())),
+        "_rn": F.row_number().over(Window.partitionBy(*GRAIN, spread).orderBy(*winner_order())),
     })
     coerced = coerce_insights(ranked, settings, carry=[F.col("_raw"), F.col("_missing"), F.col("_rn")])
     reasoned = coerced.withColumn("_staging", staging_reason(settings))

@@ -182,8 +182,11 @@ def refresh_reporting_tables(spark: SparkSession, folder: str, target: str,
     load_batch(spark, raw, out("staged_insights"), dt.date.today(), settings)
     written.append("staged_insights")
     staged = spark.read.parquet(out("staged_insights")).select(*staging.STAGED_COLUMNS)
-    publish("campaign_dimension", staging.campaign_dimension(tables.raw("campaign_snapshots"), settings))
-    publish("ad_dimension", staging.ad_dimension(tables.raw("ad_snapshots"), settings))
+    # Written dimensions carry the load stamp like every other published table.
+    stamp = staging.loaded_at(settings)
+    publish("campaign_dimension", staging.campaign_dimension(tables.raw("campaign_snapshots"), settings)
+            .select(*staging.CAMPAIGN_DIMENSION_COLUMNS).withColumn("_loaded_at", stamp))
+    publish("ad_dimension", staging.ad_dimension(tables.raw("ad_snapshots"), settings).withColumn("_loaded_at", stamp))
     normalized = publish("currency_normalized", currency.currency_normalized(staged, rates, settings), "date_day",
                          ("account_id", "campaign_id"))
     daily = publish("daily_metrics", metrics.daily_metrics(normalized, settings), "date_day",
