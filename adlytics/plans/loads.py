@@ -46,15 +46,24 @@ def newest_staged_day(spark: SparkSession, path: str) -> dt.date | None:
     return None
 
 
+def incremental_slice(spark: SparkSession, raw: DataFrame, path: str,
+                      lookback_days: int = 0) -> tuple[DataFrame, dt.date | None]:
+    """Rows of ``raw`` newer than the stored table's bound less ``lookback_days`` (all rows
+    when nothing is stored yet), with that bound.  The bound is a literal, so the
+    filter reaches the scan and prunes date partitions of a partitioned source."""
+    bound = newest_staged_day(spark, path)
+    if bound is None:
+        return raw, None
+    return raw.where(F.col("date") > F.lit(bound - dt.timedelta(days=lookback_days))), bound
+
+
 def load_batch(spark: SparkSession, batch: DataFrame, path: str, batch_day: dt.date,
                settings: Settings = DEFAULT, lookback_days: int = 0) -> dt.date | None:
     """Stage one landed batch onto the table at ``path``; returns the new bound.
 
     Rows dated after ``bound - lookback_days`` are deduplicated and validated on
     their own; surviving winners replace stored rows with the same key."""
-    bound = newest_staged_day(spark, path)
-    rows = batch if bound is None else batch.where(
-        F.col("date") > F.lit(bound - dt.timedelta(days=lookback_days)))
+    rows, bound = incremental_slice(spark, batch, path, lookback_days)
     stamp = midnight_after(F.lit(batch_day))
     staged = staging.staged_insights(rows, settings, stamp).cache()
     try:
