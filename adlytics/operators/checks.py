@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from adlytics.functions import sqltext as q
 from adlytics.functions import vocab
 from adlytics.functions.text import parse_double
+from adlytics.operators.metrics import DAILY_METRICS_SQL_CTES
+from adlytics.operators.staging import AD_DIMENSION_SQL, CAMPAIGN_DIMENSION_SQL
 
 RAW_ID = ("date", "account_id", "campaign_id", "ad_id", "synced_at")
 
@@ -222,3 +224,17 @@ SELECT c.date, c.account_id, c.campaign_id, c.ad_id, c.row_count, v.distinct_ver
 FROM counts c JOIN versions v
   ON c.date IS NOT DISTINCT FROM v.date AND c.account_id IS NOT DISTINCT FROM v.account_id
  AND c.campaign_id IS NOT DISTINCT FROM v.campaign_id AND c.ad_id IS NOT DISTINCT FROM v.ad_id"""
+
+# Ad ids on more than one ad-dimension row.
+DUPLICATE_AD_IDS_SQL = f"""WITH dim AS ({AD_DIMENSION_SQL})
+SELECT ad_id, CAST(count(*) AS BIGINT) AS row_count FROM dim WHERE ad_id IS NOT NULL GROUP BY ad_id HAVING count(*) > 1"""
+
+# Ad-day facts whose ad or campaign has no dimension row.
+ORPHAN_INSIGHTS_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+ads AS ({AD_DIMENSION_SQL}),
+camps AS ({CAMPAIGN_DIMENSION_SQL})
+SELECT date_day, account_id, campaign_id, ad_id, 'ad' AS missing_parent FROM daily d
+WHERE NOT EXISTS (SELECT 1 FROM ads a WHERE a.ad_id = d.ad_id)
+UNION ALL
+SELECT date_day, account_id, campaign_id, ad_id, 'campaign' AS missing_parent FROM daily d
+WHERE NOT EXISTS (SELECT 1 FROM camps c WHERE c.campaign_id = d.campaign_id)"""

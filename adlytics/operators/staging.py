@@ -414,3 +414,36 @@ SELECT md5(campaign_id) AS campaign_key, md5(account_id) AS account_key, campaig
        ELSE 'No Budget Set' END AS budget_type
 FROM collapsed
 """
+
+# Ad dimension: each attribute's own maximum per (actor, ad set, ad), cleaned.
+AD_DIMENSION_SQL = f"""
+WITH collapsed AS (
+  SELECT actor_id, adset_id, ad_id, {", ".join(f"max({a}) AS {a}" for a in AD_ATTRIBUTES)}
+  FROM ad_snapshots
+  WHERE actor_id IS NOT NULL AND actor_id <> '' AND ad_id IS NOT NULL AND ad_id <> ''
+  GROUP BY actor_id, adset_id, ad_id
+)
+SELECT md5(ad_id) AS ad_key, md5(coalesce(adset_id, '{vocab.NULL_KEY_SENTINEL}')) AS adset_key,
+  md5(actor_id) AS account_key, ad_id, adset_id, actor_id AS account_id,
+  CASE WHEN ad_name IS NULL OR {q.strip("ad_name")} = '' THEN 'Unknown Ad'
+       WHEN regexp_full_match({q.strip("ad_name")}, '[0-9]+') THEN 'Ad ' || {q.strip("ad_name")}
+       ELSE {q.collapse("ad_name")} END AS ad_name_clean,
+  ad_name AS ad_name_raw, {q.status_class("status")} AS ad_status_clean, coalesce(status, 'Unknown') AS ad_status_raw,
+  ad_object_type, ad_created_time,
+  CASE WHEN title IS NULL OR {q.strip("title")} = '' THEN NULL ELSE {q.collapse("title")} END AS ad_title_clean,
+  title AS ad_title_raw,
+  CASE WHEN body IS NULL OR {q.strip("body")} = '' THEN NULL ELSE {q.collapse("body")} END AS ad_body_clean,
+  body AS ad_body_raw, link_url AS ad_link_url, website_destination_url, url_tags,
+  {q.looks_like_test("ad_name")} AS is_test_ad,
+  CASE WHEN ad_name IS NULL OR {q.strip("ad_name")} = '' THEN 'Missing Name'
+       WHEN regexp_full_match({q.strip("ad_name")}, '[0-9]+') THEN 'Numeric Only'
+       WHEN length({q.strip("ad_name")}) < 3 THEN 'Too Short' ELSE 'Valid' END AS ad_name_quality_flag,
+  CASE WHEN title IS NOT NULL AND body IS NOT NULL THEN 'Title and Body' WHEN title IS NOT NULL THEN 'Title Only'
+       WHEN body IS NOT NULL THEN 'Body Only' ELSE 'No Title or Body' END AS creative_content_type,
+  (link_url IS NOT NULL OR website_destination_url IS NOT NULL) AS has_destination_url,
+  (facebook_permalink_url IS NOT NULL OR instagram_permalink_url IS NOT NULL) AS has_social_permalink,
+  thumbnail_url IS NOT NULL AS has_thumbnail, link AS ad_link, thumbnail_url AS ad_thumbnail_url,
+  facebook_permalink_url, instagram_permalink_url, desktop_feed_standard_preview_url,
+  facebook_story_mobile_preview_url, instagram_standard_preview_url, instagram_story_preview_url,
+  source_instagram_media_id, instagram_actor_id
+FROM collapsed"""

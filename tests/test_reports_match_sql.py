@@ -2,7 +2,7 @@
 
 import pytest
 
-from adlytics.operators import audits, checks, currency, profiling, reports
+from adlytics.operators import audits, checks, currency, profiling, reports, staging
 from adlytics.plans import jobs
 from helpers import assert_same_rows, duck
 
@@ -49,6 +49,9 @@ MORE = [
     ("account_week_over_week", reports.ACCOUNT_WEEK_OVER_WEEK_SQL),
     ("campaign_lifetime_totals", reports.CAMPAIGN_LIFETIME_TOTALS_SQL),
     ("currency_rate_gaps", currency.CURRENCY_RATE_GAPS_SQL),
+    ("ad_dimension", staging.AD_DIMENSION_SQL),
+    ("duplicate_ad_ids", checks.DUPLICATE_AD_IDS_SQL),
+    ("orphan_insights", checks.ORPHAN_INSIGHTS_SQL),
 ]
 
 
