@@ -266,3 +266,42 @@ SELECT coalesce(b.date_day, p.date_day) AS date_day, coalesce(b.n, 0) AS base_sp
   coalesce(p.n, 0) AS ad_performance_row_count, coalesce(b.n, 0) - coalesce(p.n, 0) AS row_count_difference,
   CASE WHEN coalesce(b.n, 0) - coalesce(p.n, 0) = 0 THEN 'PASS' ELSE 'FAIL' END AS validation_status
 FROM b FULL JOIN p ON b.date_day = p.date_day"""
+
+# Name-grain pairs of the two spend marts whose KPIs disagree (both marts project the ad-day rows).
+METRIC_CONSISTENCY_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+j AS (
+  SELECT b.date_day, b.account_id, b.campaign_name, b.ad_name,
+    {", ".join(f"b.{m} AS bs_{m}, p.{m} AS ap_{m}" for m, _, _ in METRIC_PAIRS)}
+  FROM daily b JOIN daily p ON b.date_day = p.date_day AND b.account_id = p.account_id
+    AND b.campaign_name = p.campaign_name AND b.ad_name = p.ad_name
+),
+d AS (
+  SELECT *, {", ".join(q.round_away(f"coalesce(bs_{m}, 0.0) - coalesce(ap_{m}, 0.0)", 4) + f" AS {s}_difference"
+                       for m, s, _ in METRIC_PAIRS)}
+  FROM j
+)
+SELECT date_day, account_id, campaign_name, ad_name,
+  {", ".join(f"bs_{m}, ap_{m}, {s}_difference" for m, s, _ in METRIC_PAIRS)}, 'FAIL' AS validation_status,
+  concat_ws(' ', {", ".join(f"CASE WHEN abs({s}_difference) > 0.01 THEN '{label}' END" for _, s, label in METRIC_PAIRS)})
+    AS issue_description
+FROM d WHERE {" OR ".join(f"abs({s}_difference) > 0.01" for _, s, _ in METRIC_PAIRS)}"""
+
+def marts_summary_select() -> str:
+    """Campaign-day sums over the ``daily`` statement (the summary's totals)."""
+    return (f"SELECT date_day, account_id, account_name, campaign_id, campaign_name, campaign_objective, "
+            f"campaign_status, CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks, "
+            f"{q.exact_sum('spend')} AS spend, CAST(sum(conversions) AS BIGINT) AS conversions FROM daily GROUP BY ALL")
+
+
+# Campaign summary rows whose totals differ from the sum of their ad-day rows.
+ROLLUP_RECONCILIATION_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+summary AS ({marts_summary_select()}),
+detail AS (SELECT date_day, campaign_id, CAST(sum(impressions) AS BIGINT) AS detail_impressions,
+             CAST(sum(clicks) AS BIGINT) AS detail_clicks, {q.exact_sum("spend")} AS detail_spend,
+             CAST(sum(conversions) AS BIGINT) AS detail_conversions FROM daily GROUP BY ALL)
+SELECT s.date_day, s.campaign_id, s.campaign_name, s.campaign_status, s.impressions AS summary_impressions,
+  d.detail_impressions, s.clicks AS summary_clicks, d.detail_clicks, s.spend AS summary_spend, d.detail_spend,
+  s.conversions AS summary_conversions, d.detail_conversions
+FROM summary s JOIN detail d ON s.date_day = d.date_day AND s.campaign_id = d.campaign_id
+WHERE abs(s.impressions - d.detail_impressions) > 1 OR abs(s.clicks - d.detail_clicks) > 1
+   OR abs(s.spend - d.detail_spend) > 0.01"""

@@ -52,6 +52,8 @@ MORE = [
     ("ad_dimension", staging.AD_DIMENSION_SQL),
     ("duplicate_ad_ids", checks.DUPLICATE_AD_IDS_SQL),
     ("orphan_insights", checks.ORPHAN_INSIGHTS_SQL),
+    ("metric_consistency", audits.METRIC_CONSISTENCY_SQL),
+    ("rollup_reconciliation", audits.ROLLUP_RECONCILIATION_SQL),
 ]
 
 
