@@ -305,3 +305,40 @@ SELECT s.date_day, s.campaign_id, s.campaign_name, s.campaign_status, s.impressi
 FROM summary s JOIN detail d ON s.date_day = d.date_day AND s.campaign_id = d.campaign_id
 WHERE abs(s.impressions - d.detail_impressions) > 1 OR abs(s.clicks - d.detail_clicks) > 1
    OR abs(s.spend - d.detail_spend) > 0.01"""
+
+_RULES_SQL = {
+    "base_spend": {
+        "clicks_exceed_impressions": "clicks > impressions AND impressions > 0",
+        "negative_spend": "spend < 0",
+        "conversions_exceed_clicks": "conversions > clicks AND clicks > 0",
+        "invalid_ctr_calculation": "impressions > 0 AND abs(click_through_rate - clicks * 100.0 / impressions) > 1.0",
+        "invalid_cpc_calculation": "clicks > 0 AND abs(cost_per_click - spend / clicks) > 0.01",
+        "extremely_high_roas": "return_on_ad_spend > 50",
+        "invalid_cpconv_calculation": "conversions > 0 AND abs(cost_per_conversion - spend / conversions) > 0.01",
+    },
+    "ad_performance_daily": {
+        "clicks_exceed_impressions": "clicks > impressions AND impressions > 0",
+        "negative_spend": "spend < 0",
+        "conversions_exceed_clicks": "conversions > clicks AND clicks > 0",
+        "invalid_ctr_range": "click_through_rate < 0 OR click_through_rate > 100",
+        "invalid_frequency": "reach > 0 AND frequency < 1",
+        "reach_exceeds_impressions": "reach > impressions AND impressions > 0",
+        "invalid_cpm_calculation": "impressions > 0 AND abs(cost_per_mille - spend * 1000.0 / impressions) > 0.01",
+        "invalid_conversion_rate": "conversion_rate < 0 OR conversion_rate > 100",
+        "invalid_performance_tier": "performance_tier IS NOT NULL AND performance_tier NOT IN ("
+                                    + ", ".join(f"'{t}'" for t in vocab.TIERS) + ")",
+    },
+}
+
+# Violated business rules of the two spend marts with counts and shares.
+BUSINESS_RULE_AUDIT_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+counts AS (
+{chr(10).join(
+    ("  UNION ALL " if i else "  ") + f"SELECT '{model}' AS model_name, '{rule}' AS rule_name, "
+    f"CAST(count_if(coalesce({cond}, false)) AS BIGINT) AS violation_count, CAST(count(*) AS BIGINT) AS total_records "
+    f"FROM daily"
+    for i, (model, rule, cond) in enumerate((m, r, c) for m, rules in _RULES_SQL.items() for r, c in rules.items()))}
+)
+SELECT model_name, rule_name, violation_count, total_records,
+  {q.round_away("violation_count * 100.0 / total_records", 2)} AS violation_percentage, 'FAIL' AS validation_status
+FROM counts WHERE violation_count > 0"""

@@ -54,6 +54,7 @@ MORE = [
     ("orphan_insights", checks.ORPHAN_INSIGHTS_SQL),
     ("metric_consistency", audits.METRIC_CONSISTENCY_SQL),
     ("rollup_reconciliation", audits.ROLLUP_RECONCILIATION_SQL),
+    ("business_rule_audit", audits.BUSINESS_RULE_AUDIT_SQL),
 ]
 
 
