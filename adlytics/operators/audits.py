@@ -342,3 +342,30 @@ counts AS (
 SELECT model_name, rule_name, violation_count, total_records,
   {q.round_away("violation_count * 100.0 / total_records", 2)} AS violation_percentage, 'FAIL' AS validation_status
 FROM counts WHERE violation_count > 0"""
+
+# Failed duplicate, NULL, negative and range checks of the spend marts, plus the tier distribution.
+DATA_QUALITY_REPORT_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+checks AS (
+  SELECT 'base_spend_duplicates' AS validation_type, CAST(count(*) AS BIGINT) AS issue_count
+  FROM (SELECT 1 FROM daily GROUP BY date_day, account_id, campaign_name, ad_name HAVING count(*) > 1)
+  UNION ALL SELECT 'ad_performance_duplicates', CAST(count(*) AS BIGINT)
+  FROM (SELECT 1 FROM daily GROUP BY date_day, account_id, campaign_id, ad_id HAVING count(*) > 1)
+  UNION ALL SELECT 'base_spend_null_spend_values', CAST(count_if(spend IS NULL) AS BIGINT) FROM daily
+  UNION ALL SELECT 'base_spend_negative_spend_values', CAST(count_if(spend < 0) AS BIGINT) FROM daily
+  UNION ALL SELECT 'base_spend_invalid_click_impression_ratio',
+    CAST(count_if(clicks > impressions AND impressions > 0) AS BIGINT) FROM daily
+  UNION ALL SELECT 'ad_performance_daily_null_required_ids',
+    CAST(count_if(account_id IS NULL OR campaign_id IS NULL OR ad_id IS NULL) AS BIGINT) FROM daily
+  UNION ALL SELECT 'ad_performance_daily_invalid_click_impression_ratio',
+    CAST(count_if(clicks > impressions AND impressions > 0) AS BIGINT) FROM daily
+  UNION ALL SELECT 'ad_performance_daily_invalid_ctr_values',
+    CAST(count_if(click_through_rate < 0 OR click_through_rate > 100) AS BIGINT) FROM daily
+),
+tiers AS (SELECT performance_tier, CAST(count(*) AS BIGINT) AS n FROM daily WHERE performance_tier IS NOT NULL
+          GROUP BY performance_tier)
+SELECT validation_type, issue_count, 'FAIL' AS validation_status,
+  CASE {" ".join(f"WHEN contains(validation_type, '{w}') THEN '{t}'" for w, t in DESCRIPTIONS)} END AS issue_description
+FROM checks WHERE issue_count > 0
+UNION ALL
+SELECT 'performance_tier_distribution', n, 'INFO',
+  performance_tier || ' (' || printf('%.2f', {q.round_away("n * 100.0 / sum(n) OVER ()", 2)}) || '%)' FROM tiers"""

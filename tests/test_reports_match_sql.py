@@ -55,6 +55,7 @@ MORE = [
     ("metric_consistency", audits.METRIC_CONSISTENCY_SQL),
     ("rollup_reconciliation", audits.ROLLUP_RECONCILIATION_SQL),
     ("business_rule_audit", audits.BUSINESS_RULE_AUDIT_SQL),
+    ("data_quality_report", audits.DATA_QUALITY_REPORT_SQL),
 ]
 
 
