@@ -114,12 +114,17 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str = "insight
     merged.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     write_table(staged, path, partition_by, cluster_by)
+    emptied_days = None
     if delete_keys is not None and path.rstrip("/") in _CREATED_HERE:
         # Days whose rows were all deleted have no partition in the merged data, so dynamic
         # overwrite leaves them alone; remove them, but only in a table this process created.
-        emptied = touched.join(staged.select(partition_by).distinct(), partition_by, "left_anti")
-        for row in emptied.collect():
-            _drop_partition(spark, path, partition_by, row[0])
+        emptied_days = [r[0] for r in
+                        touched.join(staged.select(partition_by).distinct(), partition_by, "left_anti").collect()]
+    # The merged copy was made by this call; remove it once the table holds its rows.
+    fs, staging_dir = _fs(spark, staging_path)
+    fs.delete(staging_dir, True)
+    for day in emptied_days or ():
+        _drop_partition(spark, path, partition_by, day)
 
 
 def _drop_partition(spark: SparkSession, path: str, partition_by: str, value) -> None:
