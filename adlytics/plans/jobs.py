@@ -21,6 +21,9 @@ from adlytics.streaming import ingest
 # Day the raw-data window checks and the freshness report are evaluated on.
 AS_OF = dt.date(2025, 1, 10)
 
+# Landed files per streaming micro-batch (results do not depend on it).
+FILES_PER_TRIGGER = 128
+
 # Report days the backfill stages concurrently (each day is its own step and partition).
 BACKFILL_PARALLEL_DAYS = 8
 
@@ -336,7 +339,8 @@ def _landed(spark: SparkSession, folder: str) -> str:
 def streaming_insights_ingest(spark: SparkSession, folder: str) -> DataFrame:
     landing = _landed(spark, folder)
     target = writers.new_scratch(spark, "staged_stream")
-    query = ingest.stream_staged_insights(spark, landing, target, writers.new_scratch(spark, "checkpoint"), DEFAULT)
+    query = ingest.stream_staged_insights(spark, landing, target, writers.new_scratch(spark, "checkpoint"), DEFAULT,
+                                          files_per_trigger=FILES_PER_TRIGGER)
     query.awaitTermination()
     return _staged_table(spark, target)
 
@@ -354,7 +358,7 @@ def streaming_campaign_summary(spark: SparkSession, folder: str) -> DataFrame:
         ingest.refresh_summary_days(spark, staged_path, rates, summary_path, days, DEFAULT)
 
     query = ingest.stream_staged_insights(spark, landing, staged_path, writers.new_scratch(spark, "checkpoint"),
-                                          DEFAULT, on_batch=on_batch)
+                                          DEFAULT, on_batch=on_batch, files_per_trigger=FILES_PER_TRIGGER)
     query.awaitTermination()
     return spark.read.parquet(summary_path).select(*STREAMING_SUMMARY_COLUMNS)
 
@@ -362,7 +366,8 @@ def streaming_campaign_summary(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_account_freshness(spark: SparkSession, folder: str) -> DataFrame:
     landing = _landed(spark, folder)
     target = writers.new_scratch(spark, "account_freshness")
-    query = ingest.stream_account_freshness(spark, landing, target, writers.new_scratch(spark, "checkpoint"))
+    query = ingest.stream_account_freshness(spark, landing, target, writers.new_scratch(spark, "checkpoint"),
+                                            files_per_trigger=FILES_PER_TRIGGER)
     query.awaitTermination()
     return spark.read.parquet(target)
 
