@@ -14,7 +14,7 @@ from adlytics.functions import vocab
 from adlytics.functions.expressions import ctr_tier, performance_tier, standardize_status
 from adlytics.operators.marts import AUDIENCE_METRICS_SQL
 from adlytics.operators.metrics import DAILY_METRICS_SQL_CTES
-from adlytics.operators.staging import STAGED_INSIGHTS_SQL_CTES
+from adlytics.operators.staging import AD_DIMENSION_SQL, CAMPAIGN_DIMENSION_SQL, STAGED_INSIGHTS_SQL_CTES
 from adlytics.functions.numeric import MONEY_DECIMAL, exact_sum, nonzero_ratio, ratio
 
 MONEY_COLUMNS = {"spend", "conversion_value", "spend_usd", "conversion_value_usd"}
@@ -446,3 +446,52 @@ kpi AS (SELECT *, {q.ratio("clicks", "impressions", " * 100.0", "0.0")} AS click
           {q.ratio("conversions", "clicks", " * 100.0", "0.0")} AS conversion_rate,
           {q.ratio("conversion_value", "spend")} AS return_on_ad_spend FROM life)
 SELECT *, {q.tier("click_through_rate", "conversion_rate", "return_on_ad_spend", "spend")} AS performance_tier FROM kpi"""
+
+# Ads per account, status, test flag and creative type.
+AD_STATUS_SUMMARY_SQL = f"""WITH dim AS ({AD_DIMENSION_SQL})
+SELECT account_id, ad_status_clean, is_test_ad, creative_content_type, CAST(count(DISTINCT ad_id) AS BIGINT) AS ads,
+  CAST(count(*) AS BIGINT) AS rows FROM dim GROUP BY ALL"""
+
+# Monthly delivery and returns per creative content type.
+CREATIVE_TYPE_PERFORMANCE_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+dim AS ({AD_DIMENSION_SQL}),
+types AS (SELECT ad_id, arg_min(creative_content_type, CASE creative_content_type
+            {" ".join(f"WHEN '{t}' THEN {i}" for i, t in enumerate(CONTENT_TYPE_ORDER))} ELSE {len(CONTENT_TYPE_ORDER)} END)
+            AS creative_content_type FROM dim GROUP BY ad_id),
+typed AS (SELECT d.*, coalesce(t.creative_content_type, 'Unknown') AS content_type FROM daily d
+          LEFT JOIN types t ON d.ad_id = t.ad_id),
+sums AS (SELECT date_trunc('month', date_day)::DATE AS month, content_type AS creative_content_type,
+           CAST(count(DISTINCT (account_id, campaign_id, ad_id)) AS BIGINT) AS ads,
+           CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+           CAST(sum(conversions) AS BIGINT) AS conversions, {q.exact_sum("spend_usd")} AS spend_usd,
+           {q.exact_sum("conversion_value_usd")} AS conversion_value_usd FROM typed GROUP BY ALL)
+SELECT *, {_USD_KPI_SQL} FROM sums"""
+
+# Configured budgets against reported spend per campaign.
+CAMPAIGN_BUDGET_PACING_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+dim AS ({CAMPAIGN_DIMENSION_SQL}),
+spend AS (SELECT account_id, campaign_id, {q.exact_sum("spend")} AS reported_spend,
+            CAST(count(DISTINCT date_day) AS BIGINT) AS spend_days FROM daily GROUP BY ALL),
+j AS (SELECT d.account_id, d.campaign_id, d.budget_type, d.campaign_daily_budget, d.campaign_lifetime_budget,
+        coalesce(s.reported_spend, 0.0) AS reported_spend, coalesce(s.spend_days, 0) AS spend_days
+      FROM dim d LEFT JOIN spend s ON d.account_id = s.account_id AND d.campaign_id = s.campaign_id)
+SELECT *, {q.ratio("reported_spend", "spend_days")} AS avg_daily_spend,
+  CASE WHEN campaign_daily_budget > 0 THEN {q.ratio("reported_spend", "spend_days")} / campaign_daily_budget * 100.0 END
+    AS daily_pacing_pct,
+  CASE WHEN campaign_lifetime_budget > 0 THEN reported_spend / campaign_lifetime_budget * 100.0 END AS lifetime_used_pct
+FROM j"""
+
+# Ad-day performance widened with campaign and ad attributes.
+AD_PERFORMANCE_ENRICHED_SQL = f"""WITH {DAILY_METRICS_SQL_CTES},
+camps AS ({CAMPAIGN_DIMENSION_SQL}),
+ads AS ({AD_DIMENSION_SQL}),
+j AS (
+  SELECT d.date_day, d.account_id, d.campaign_id, d.ad_id, d.spend, d.click_through_rate, d.performance_tier,
+    c.budget_type, c.campaign_status_clean, c.is_test_campaign, a.ad_status_clean, a.creative_content_type,
+    a.has_destination_url,
+    row_number() OVER (PARTITION BY d.date_day, d.account_id, d.campaign_id, d.ad_id
+                       ORDER BY (a.account_id = d.account_id) DESC NULLS LAST, a.adset_id DESC NULLS LAST) AS rn
+  FROM daily d
+  LEFT JOIN camps c ON d.account_id = c.account_id AND d.campaign_id = c.campaign_id
+  LEFT JOIN ads a ON d.ad_id = a.ad_id)
+SELECT * EXCLUDE (rn) FROM j WHERE rn = 1"""

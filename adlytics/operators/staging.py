@@ -335,7 +335,7 @@ _RANKED_INSIGHTS_SQL = f"""
   WHERE date IS NOT NULL AND account_id IS NOT NULL AND campaign_id IS NOT NULL AND ad_id IS NOT NULL
 """
 
-_COERCED_INSIGHTS_SQL = f"""
+_COERCED_SELECT_SQL = f"""
   SELECT
     md5(concat_ws('-', strftime(date, '%Y-%m-%d'), account_id, campaign_id, ad_id)) AS insights_key,
     date AS date_day, account_id, coalesce(account_name, '') AS account_name,
@@ -359,9 +359,15 @@ _COERCED_INSIGHTS_SQL = f"""
          WHEN clicks > impressions AND impressions > 0 THEN 'Invalid CTR'
          WHEN frequency < 0 THEN 'Invalid Frequency'
          ELSE 'Valid' END AS data_quality_flag,
-    TIMESTAMP '2025-01-10 00:00:00' AS _loaded_at
-  FROM ranked WHERE rn = 1
-"""
+    TIMESTAMP '2025-01-10 00:00:00' AS _loaded_at"""
+
+_COERCED_INSIGHTS_SQL = _COERCED_SELECT_SQL + "\n  FROM ranked WHERE rn = 1\n"
+
+_STAGING_REASON_SQL = f"""CASE WHEN data_quality_flag <> 'Valid' THEN data_quality_flag
+    WHEN date_day < {q.START_DATE} THEN 'Before Start Date'
+    WHEN account_id = '' OR campaign_id = '' OR ad_id = '' OR campaign_name = '' OR ad_name = '' THEN 'Empty Id Or Name'
+    WHEN {q.looks_like_test("campaign_name")} OR {q.looks_like_test("ad_name")} THEN 'Test Entity'
+    WHEN spend < 0 OR impressions < 1 THEN 'Below Threshold' END"""
 
 # Staged insights: the best row per grain, typed and defaulted, kept when valid and in scope.
 STAGED_INSIGHTS_SQL_CTES = f"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from adlytics.operators import audits, checks, currency, profiling, reports, staging
+from adlytics.operators import audits, checks, currency, profiling, rejections, reports, staging
 from adlytics.plans import jobs
 from helpers import assert_same_rows, duck
 
@@ -56,6 +56,11 @@ MORE = [
     ("rollup_reconciliation", audits.ROLLUP_RECONCILIATION_SQL),
     ("business_rule_audit", audits.BUSINESS_RULE_AUDIT_SQL),
     ("data_quality_report", audits.DATA_QUALITY_REPORT_SQL),
+    ("ad_status_summary", reports.AD_STATUS_SUMMARY_SQL),
+    ("creative_type_performance", reports.CREATIVE_TYPE_PERFORMANCE_SQL),
+    ("campaign_budget_pacing", reports.CAMPAIGN_BUDGET_PACING_SQL),
+    ("ad_performance_enriched", reports.AD_PERFORMANCE_ENRICHED_SQL),
+    ("insight_rejections", rejections.INSIGHT_REJECTIONS_SQL),
 ]
 
 
