@@ -7,6 +7,7 @@ insight export with the report columns users look at.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,9 +27,12 @@ def _col(c) -> Column:
 
 
 def _lit_or_expr(v) -> Column:
+    """A bound: a Column, a Python value, an ISO date text, or other text as a SQL expression."""
     if isinstance(v, Column):
         return v
     if isinstance(v, str):
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", v):
+            return F.lit(v).cast("date")
         return F.expr(v)
     return F.lit(v)
 
