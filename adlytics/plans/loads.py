@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adlytics.functions import sqltext as q
 from adlytics.operators import currency, marts, metrics, staging
 from adlytics.operators.profiling import utc_day
 from adlytics.settings import DEFAULT, Settings
@@ -212,3 +213,42 @@ def refresh_reporting_tables(spark: SparkSession, folder: str, target: str,
             F.lit(name).alias("table_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+# ------------------------------------------------------------------ the replay in plain SQL
+
+def _replay_sql(lookback_days: int) -> str:
+    """The staged table left by loading ad_insights batch by batch (UTC landing day), with a
+    ``lookback_days`` reprocessing window, as one SQL statement."""
+    return f"""WITH batched AS (
+  SELECT *, CAST(synced_at AT TIME ZONE 'UTC' AS DATE) AS batch FROM ad_insights
+  WHERE date IS NOT NULL AND account_id IS NOT NULL AND campaign_id IS NOT NULL AND ad_id IS NOT NULL
+    AND date >= {q.START_DATE}
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY batch, date, account_id, campaign_id, ad_id
+    ORDER BY coalesce(spend, 0) DESC, coalesce(impressions, 0) DESC, ad_name DESC NULLS LAST,
+             synced_at DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in staging.TIEBREAK)}) AS rn
+  FROM batched
+),
+coerced AS ({staging._COERCED_SELECT_SQL}, batch FROM ranked WHERE rn = 1),
+valid AS (SELECT * FROM coerced WHERE ({staging._STAGING_REASON_SQL}) IS NULL),
+bounds AS (
+  SELECT batch, max(newest) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS bound
+  FROM (SELECT batch, max(date_day) AS newest FROM valid GROUP BY batch)
+),
+loaded AS (
+  SELECT v.* FROM valid v JOIN bounds b ON v.batch = b.batch
+  WHERE b.bound IS NULL OR v.date_day > b.bound - INTERVAL {lookback_days} DAY
+)
+SELECT * EXCLUDE (batch, _loaded_at),
+  CAST(batch + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC' AS _loaded_at
+FROM loaded QUALIFY row_number() OVER (PARTITION BY insights_key ORDER BY batch DESC) = 1"""
+
+
+# Staged table after loading every landing day in order, strict bound.
+INCREMENTAL_INSIGHTS_LOAD_SQL = _replay_sql(0)
+
+# The same with a three-day lookback.
+INCREMENTAL_INSIGHTS_LOAD_LOOKBACK_SQL = _replay_sql(3)

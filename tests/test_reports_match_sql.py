@@ -3,7 +3,7 @@
 import pytest
 
 from adlytics.operators import audits, checks, currency, profiling, rejections, reports, staging
-from adlytics.plans import jobs
+from adlytics.plans import jobs, loads
 from helpers import assert_same_rows, duck
 
 CASES = [
@@ -61,6 +61,8 @@ MORE = [
     ("campaign_budget_pacing", reports.CAMPAIGN_BUDGET_PACING_SQL),
     ("ad_performance_enriched", reports.AD_PERFORMANCE_ENRICHED_SQL),
     ("insight_rejections", rejections.INSIGHT_REJECTIONS_SQL),
+    ("incremental_insights_load", loads.INCREMENTAL_INSIGHTS_LOAD_SQL),
+    ("incremental_insights_load_lookback", loads.INCREMENTAL_INSIGHTS_LOAD_LOOKBACK_SQL),
 ]
 
 
@@ -70,3 +72,11 @@ def test_more_reports_match_sql(spark, data_dir, folder_name, name, sql):
     folder = f"{data_dir}/{folder_name}"
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, duck(folder), sql)
+
+
+@pytest.mark.parametrize("lookback,sql", [(0, loads.INCREMENTAL_INSIGHTS_LOAD_SQL),
+                                          (3, loads.INCREMENTAL_INSIGHTS_LOAD_LOOKBACK_SQL)])
+def test_replay_load_stamps_match_sql(spark, data_dir, lookback, sql):
+    folder = f"{data_dir}/sf0.01"
+    df = loads.replay_incremental(jobs._m(spark, folder).raw_insights, lookback_days=lookback)
+    assert_same_rows(df, duck(folder), sql, ignore=())
