@@ -252,3 +252,21 @@ INCREMENTAL_INSIGHTS_LOAD_SQL = _replay_sql(0)
 
 # The same with a three-day lookback.
 INCREMENTAL_INSIGHTS_LOAD_LOOKBACK_SQL = _replay_sql(3)
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+
+
+# Row counts of the nine tables a refresh writes onto an empty store.
+REFRESH_REPORTING_TABLES_SQL = "\nUNION ALL\n".join(_count_sql(n, s) for n, s in (
+    ("staged_insights", staging.STAGED_INSIGHTS_SQL),
+    ("campaign_dimension", staging.CAMPAIGN_DIMENSION_SQL),
+    ("ad_dimension", staging.AD_DIMENSION_SQL),
+    ("currency_normalized", currency.CURRENCY_NORMALIZED_SQL),
+    ("daily_metrics", metrics.DAILY_METRICS_SQL),
+    ("base_spend", marts.BASE_SPEND_SQL),
+    ("ad_performance_daily", marts.AD_PERFORMANCE_DAILY_SQL),
+    ("campaign_summary", marts.CAMPAIGN_SUMMARY_SQL),
+    ("audience_metrics", marts.AUDIENCE_METRICS_SQL),
+))

@@ -102,3 +102,8 @@ def stream_account_freshness(spark: SparkSession, landing: str, target: str, che
 
     return (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
             .foreachBatch(publish).trigger(availableNow=True).start())
+
+
+# Per account: newest report day, latest landing time and rows landed, in plain SQL.
+STREAMING_ACCOUNT_FRESHNESS_SQL = """SELECT account_id, max(date) AS newest_date, max(synced_at) AS last_synced_at,
+  CAST(count(*) AS BIGINT) AS total_rows FROM ad_insights WHERE account_id IS NOT NULL GROUP BY account_id"""

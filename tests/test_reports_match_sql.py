@@ -80,3 +80,12 @@ def test_replay_load_stamps_match_sql(spark, data_dir, lookback, sql):
     folder = f"{data_dir}/sf0.01"
     df = loads.replay_incremental(jobs._m(spark, folder).raw_insights, lookback_days=lookback)
     assert_same_rows(df, duck(folder), sql, ignore=())
+
+
+def test_refresh_counts_and_freshness_match_sql(spark, data_dir):
+    from adlytics.streaming import ingest
+
+    folder = f"{data_dir}/sf0.001"
+    assert_same_rows(jobs.refresh_reporting_tables(spark, folder), duck(folder), loads.REFRESH_REPORTING_TABLES_SQL)
+    assert_same_rows(jobs.streaming_account_freshness(spark, folder), duck(folder),
+                     ingest.STREAMING_ACCOUNT_FRESHNESS_SQL)
