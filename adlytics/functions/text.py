@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # ASCII whitespace, no-break space and the other Unicode space separators.
 WS = r"[ \t\n\r\f\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
 
+# The same characters as a plain string, for Spark's character-set trim (much cheaper than a regex).
+WS_CHARS = (" \t\n\r\f\x0b\x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000\ufeff")
+
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_TEXT = rf"^{WS}*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?{WS}*\z"
 INTEGER_TEXT = rf"^{WS}*[+-]?[0-9]+{WS}*\z"
@@ -26,7 +30,7 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing whitespace of any kind."""
-    return F.regexp_replace(_col(c), rf"^{WS}+|{WS}+\z", "")
+    return F.trim(_col(c), F.lit(WS_CHARS))
 
 
 def collapse_ws(c) -> Column:
