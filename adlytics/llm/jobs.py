@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm import language, packing, privacy, simhash
+from adlytics.llm import language, packing, pieces, privacy, simhash, urls, warc
 from adlytics.llm.storage import corpus_table
 
 
@@ -45,5 +45,40 @@ def document_privacy(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's token pieces in training sequences of 2048 tokens."""
-    pieces = packing.token_pieces(corpus_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    cut = packing.token_pieces(corpus_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+#: The rules that page urls are judged by.
+BLOCKED_URLS = ("net/", "example.com/de/")
+ALLOWED_URLS = ("example.net/en/", "org/fr/")
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which rule."""
+    blocked, allowed = (spark.createDataFrame([(r,) for r in rules], "key string") for rules in (BLOCKED_URLS, ALLOWED_URLS))
+    pages = corpus_table(spark, folder, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, blocked, allowed).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to, with the number of
+    bytes that the pieces' spans cover."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode(corpus_table(spark, folder, "documents").select("doc_id", "text"), model)
+    covered = F.coalesce(F.try_element_at("piece_ends", F.lit(-1)) - F.try_element_at("piece_starts", F.lit(1)), F.lit(0))
+    return pieces.decode(encoded.select("doc_id", "piece_ids", covered.alias("covered_bytes")), model).select(
+        "doc_id", F.size("piece_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"), "covered_bytes")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page after a round trip through WARC archives, with the record that holds its payload."""
+    pages = corpus_table(spark, folder, "pages").select("page_id", "url", "html")
+    index = warc.write_bundles(warc.page_records(pages), warc.archive_folder(spark))
+    read = warc.read_bundles(index)
+    digest = F.when(F.col("payload").isNotNull(), F.sha1("payload")).otherwise(F.col("payload_digest"))
+    size = F.coalesce(F.octet_length("payload").cast("bigint"), "payload_bytes")
+    return read.select(F.expr("try_cast(record_id as bigint)").alias("page_id"), size.alias("payload_bytes"),
+                       digest.alias("payload_digest"), "record_type", F.col("refers_to").cast("bigint").alias("refers_to"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -30,8 +30,9 @@ GROUP_BINS = 16
 _BLANK = r"\s\x00-\x1f\x7f-\xa0\xad ᠎ -‏ -  -⁤　﻿"
 
 
+@lru_cache(1)
 def byte_tokenizer(definition: str):
-    """A function from a text to its token ids as little-endian 32-bit bytes.
+    """A function from a text to its token ids as little-endian 32-bit bytes; one per Python worker.
 
     ``definition`` is the JSON of a byte-level BPE tokenizer; its special tokens' strings are ordinary
     text.  Words split from the text before a space that a visible character follows."""
