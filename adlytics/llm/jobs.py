@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm import language, packing, pieces, privacy, simhash, urls, warc
+from adlytics.llm import collisions, language, neighbours, packing, pieces, privacy, simhash, urls, warc
 from adlytics.llm.storage import corpus_table
 
 
@@ -82,3 +82,15 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     size = F.coalesce(F.octet_length("payload").cast("bigint"), "payload_bytes")
     return read.select(F.expr("try_cast(record_id as bigint)").alias("page_id"), size.alias("payload_bytes"),
                        digest.alias("payload_digest"), "record_type", F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    table = corpus_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=20).select(
+        F.col("query_id").cast("bigint"), "rank", "vec_id", "score")
+
+
+def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings at a cosine of 0.9 or more."""
+    return collisions.near_duplicate_vectors(corpus_table(spark, folder, "embeddings"), similarity=0.9)
