@@ -58,7 +58,7 @@ def _count(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+            for lang, text in zip(batch.column("lang").to_pylist(), (t.as_py() for t in batch.column("text"))):
                 own = sums.setdefault(lang, np.zeros(buckets, np.int64))
                 for found in ngram_buckets(text, buckets):
                     own += np.bincount(found, minlength=buckets)
@@ -120,10 +120,12 @@ def with_language(docs: DataFrame, model: LanguageModel, language: str = "lang_p
     Null texts and texts without a letter get ``und`` and 0.  Columns of these names are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.priors))
 
-    @F.pandas_udf("language string, score double")
-    def of(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("language string, score double")
+    def of(texts: pa.Array) -> pa.Array:
         fitted = LanguageModel(*shared.value)
-        return pd.DataFrame([fitted.predict(t) for t in texts], columns=["language", "score"])
+        found = [fitted.predict(t.as_py()) for t in texts]
+        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
+                                           pa.array([f[1] for f in found], pa.float64())], ["language", "score"])
 
     found = [c for c in docs.columns if c not in (language, score)]
     guess = "_language_guess"

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -55,9 +54,10 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def fingerprint_column(text: Column, shingle_words: int = 3) -> Column:
     """``fingerprint`` of a text column as a signed 64-bit integer, never null."""
-    @F.pandas_udf("bigint")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+    @F.arrow_udf("bigint")
+    def of(texts: pa.Array) -> pa.Array:
+        # One text at a time becomes a Python string.
+        return pa.array(np.array([fingerprint(t.as_py(), shingle_words) for t in texts], np.uint64).view(np.int64))
 
     return of(text)
 

@@ -8,8 +8,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-#: Words kept per Python worker (roughly 80 MB); beyond it the cache starts anew.
-MAX_WORDS = 400_000
+#: Words kept per Python worker (roughly 40 MB); beyond it the cache starts anew.
+MAX_WORDS = 200_000
 #: Longer words are rarely seen twice.
 MAX_LENGTH = 64
 
