@@ -128,6 +128,6 @@ def with_language(docs: DataFrame, model: LanguageModel, language: str = "lang_p
                                            pa.array([f[1] for f in found], pa.float64())], ["language", "score"])
 
     found = [c for c in docs.columns if c not in (language, score)]
-    guess = "_language_guess"
-    return docs.select(*(F.col(f"`{c}`") for c in found), of("text").alias(guess)).select(
+    guess = "_language_guess"  # marked nondeterministic below, so that a later filter does not run it twice
+    return docs.select(*(F.col(f"`{c}`") for c in found), of.asNondeterministic()("text").alias(guess)).select(
         *(F.col(f"`{c}`") for c in found), F.col(f"{guess}.language").alias(language), F.col(f"{guess}.score").alias(score))

@@ -35,8 +35,11 @@ class WordCache:
                 words = self.cut.split(text)
                 found = [*map(self.known.get, words)]
                 missing = {w for w, f in zip(words, found) if f is None}
-            new = [*missing]
-            own = dict(zip(new, self.encode(new)))
+            # Words that hold further spaces would run into their neighbours when encoded together.
+            alone = {w for w in missing if self.space in w or self.odd(w)}
+            plain = [*(missing - alone)]
+            own = dict(zip(plain, self.encode(plain))) if plain else {}
+            own |= {w: self.encode([w])[0] for w in alone}
             found = [own[w] if f is None else f for w, f in zip(words, found)]
             if len(self.known) > MAX_WORDS:
                 self.known.clear()
