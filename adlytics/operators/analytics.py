@@ -83,7 +83,9 @@ def spend_anomaly_detection(daily: DataFrame, lookback_days: int = 28, min_histo
 
     Baseline: mean and standard deviation over the previous ``lookback_days``
     calendar days with rows (the day itself excluded).  A day is flagged when
-    its z-score exceeds ``threshold`` with at least ``min_history`` baseline days.
+    its z-score exceeds ``threshold``.  A perfectly flat baseline has no z-score; there a
+    day is flagged when it is off by more than ``threshold`` times 5% of the mean.  Days
+    with fewer than ``min_history`` baseline days are labelled ``Not Judged``.
     """
     c = F.col
     keys = ("account_id", "campaign_id")
@@ -102,13 +104,18 @@ def spend_anomaly_detection(daily: DataFrame, lookback_days: int = 28, min_histo
     scored = stats.withColumns({"spend_z": z("spend", "baseline_spend", "spend_sd"),
                                 "roas_z": z("return_on_ad_spend", "baseline_roas", "roas_sd")})
     enough = c("baseline_days") >= min_history
+
+    def unusual(v, mean, sd, score):
+        off_flat = (c(sd) == 0) & (F.abs(c(v) - c(mean)) > threshold * 0.05 * F.abs(c(mean)))
+        return F.coalesce(enough & (F.coalesce(F.abs(c(score)) > threshold, F.lit(False)) | off_flat), F.lit(False))
+
     return scored.withColumns({
-        "spend_anomaly": F.coalesce(enough & (F.abs(c("spend_z")) > threshold), F.lit(False)),
-        "roas_anomaly": F.coalesce(enough & (F.abs(c("roas_z")) > threshold), F.lit(False)),
+        "spend_anomaly": unusual("spend", "baseline_spend", "spend_sd", "spend_z"),
+        "roas_anomaly": unusual("return_on_ad_spend", "baseline_roas", "roas_sd", "roas_z"),
     }).withColumn("anomaly_type", F.when(c("spend_anomaly") & c("roas_anomaly"), F.lit("Spend and ROAS"))
-                  .when(c("spend_anomaly"), F.when(c("spend_z") > 0, F.lit("Spend Spike")).otherwise(F.lit("Spend Drop")))
-                  .when(c("roas_anomaly"), F.when(c("roas_z") > 0, F.lit("ROAS Spike")).otherwise(F.lit("ROAS Drop")))
-                  .otherwise(F.lit("Normal")))
+                  .when(c("spend_anomaly"), F.when(c("spend") > c("baseline_spend"), F.lit("Spend Spike")).otherwise(F.lit("Spend Drop")))
+                  .when(c("roas_anomaly"), F.when(c("return_on_ad_spend") > c("baseline_roas"), F.lit("ROAS Spike")).otherwise(F.lit("ROAS Drop")))
+                  .when(~enough, F.lit("Not Judged")).otherwise(F.lit("Normal")))
 
 
 # ------------------------------------------------------------------ creative experiments
@@ -198,7 +205,7 @@ def audience_targeting_recommendations(demographics: DataFrame, locations: DataF
         "score", c("ctr_lift") * c("impressions") / (c("impressions") + F.lit(float(min_impressions))))
     rank_w = Window.partitionBy(*keys).orderBy(c("score").desc_nulls_last(), c("impressions").desc(),
                                                c("primary_segment"), c("secondary_segment"))
-    ranked = scored.where((c("impressions") >= min_impressions) & (c("ctr_lift") > 1.0)).withColumn(
+    ranked = scored.where(c("ctr_lift") > 1.0).withColumn(
         "rank", F.row_number().over(rank_w))
     return ranked.where(c("rank") <= top_n).withColumn(
         "recommendation", F.concat(F.lit("Target "), c("primary_segment"), F.lit(" / "), c("secondary_segment"),

@@ -124,7 +124,7 @@ def _contracts(as_of: dt.date) -> dict[str, list[Check]]:
         Check("accepted", "ad_name_quality_flag", NAME_FLAGS),
         Check("accepted", "creative_content_type", CONTENT_TYPES),
         Check("expression", "account_id_not_empty", "account_id <> ''"),
-        Check("expression", "adset_id_not_empty", "adset_id <> ''"),
+        Check("expression", "adset_id_not_empty", "adset_id IS NOT NULL AND adset_id <> ''"),
         *[Check("expression", f"{f}_is_boolean", f"{f} IN (true, false)")
           for f in ("is_test_ad", "has_destination_url", "has_social_permalink", "has_thumbnail")],
         Check("grain", "ad_grain", ("ad_id",)),

@@ -309,7 +309,7 @@ def incremental_insights_load(spark: SparkSession, folder: str) -> DataFrame:
     path = writers.new_scratch(spark, "staged_insights_incremental")
     replayed = loads.replay_incremental(_m(spark, folder).raw_insights, DEFAULT, lookback_days=0)
     writers.write_table(replayed, path, "date_day", ("account_id", "campaign_id"))
-    return _staged_table(spark, path)
+    return writers.read_table(replayed, path)
 
 
 def incremental_insights_load_lookback(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,7 +317,7 @@ def incremental_insights_load_lookback(spark: SparkSession, folder: str) -> Data
     path = writers.new_scratch(spark, "staged_insights_lookback")
     replayed = loads.replay_incremental(_m(spark, folder).raw_insights, DEFAULT, lookback_days=3)
     writers.write_table(replayed, path, "date_day", ("account_id", "campaign_id"))
-    return _staged_table(spark, path)
+    return writers.read_table(replayed, path)
 
 
 def insights_backfill_by_day(spark: SparkSession, folder: str) -> DataFrame:

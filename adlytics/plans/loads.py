@@ -43,7 +43,9 @@ def newest_staged_day(spark: SparkSession, path: str) -> dt.date | None:
     if progress is not None:
         return progress.agg(F.max("bound")).first()[0]
     if writers.table_exists(spark, path):
-        return spark.read.parquet(path).agg(F.max("date_day")).first()[0]
+        newest = spark.read.parquet(path).agg(F.max("date_day")).first()[0]
+        # No progress row vouches for what is stored, so its newest day may be incomplete: load it again.
+        return newest and newest - dt.timedelta(days=1)
     return None
 
 
@@ -59,20 +61,24 @@ def incremental_slice(spark: SparkSession, raw: DataFrame, path: str,
 
 
 def load_batch(spark: SparkSession, batch: DataFrame, path: str, batch_day: dt.date,
-               settings: Settings = DEFAULT, lookback_days: int = 0) -> dt.date | None:
+               settings: Settings = DEFAULT, lookback_days: int = 0, stamp: Column | None = None) -> dt.date | None:
     """Stage one landed batch onto the table at ``path``; returns the new bound.
 
+    ``stamp`` is the load time of its rows, by default the end of the landing day.
+
     Rows dated after ``bound - lookback_days`` are deduplicated and validated on
     their own; surviving winners replace stored rows with the same key."""
     rows, bound = incremental_slice(spark, batch, path, lookback_days)
-    stamp = midnight_after(F.lit(batch_day))
-    staged = staging.staged_insights(rows, settings, stamp).cache()
-    try:
-        newest = staged.agg(F.max("date_day")).first()[0]
-        if newest is not None:
-            writers.upsert(spark, staged, path)
-    finally:
-        staged.unpersist()
+    staged = staging.staged_insights(rows, settings, midnight_after(F.lit(batch_day)) if stamp is None else stamp)
+    # Written once to the shared scratch folder: a first load may be larger than the executors' disks.
+    scratch = writers.new_scratch(spark, "batch")
+    staged.write.parquet(scratch)
+    staged = spark.read.schema(staged.schema).parquet(scratch)
+    newest = staged.agg(F.max("date_day")).first()[0]
+    if newest is not None:
+        writers.upsert(spark, staged, path)
+    fs, own_copy = writers._fs(spark, scratch)
+    fs.delete(own_copy, True)
     new_bound = max([d for d in (bound, newest) if d is not None], default=None)
     if new_bound is not None:
         writers.record_progress(spark, path, batch_day=batch_day, bound=new_bound)
@@ -183,17 +189,18 @@ def refresh_reporting_tables(spark: SparkSession, folder: str, target: str,
     def publish(name: str, df: DataFrame, partition_by=None, cluster_by=()):
         writers.write_table(df, out(name), partition_by, cluster_by)
         written.append(name)
-        return spark.read.parquet(out(name))
+        return writers.read_table(df, out(name))
 
     # The cleaned rate lookup is written first; it is an input of the tables, not one of them.
     writers.write_table(currency.forward_fill_rates(tables.rates()), out("_rates"), None)
     rates = spark.read.parquet(out("_rates"))
     raw = tables.insights
-    load_batch(spark, raw, out("staged_insights"), dt.date.today(), settings)
-    written.append("staged_insights")
-    staged = spark.read.parquet(out("staged_insights")).select(*staging.STAGED_COLUMNS)
-    # Written dimensions carry the load stamp like every other published table.
+    # Every published table carries the time of this load.
     stamp = staging.loaded_at(settings)
+    load_batch(spark, raw, out("staged_insights"), dt.date.today(), settings, stamp=stamp)
+    written.append("staged_insights")
+    staged = writers.read_table(staging.staged_insights(raw.limit(0), settings).select(*staging.STAGED_COLUMNS),
+                                out("staged_insights"))
     publish("campaign_dimension", staging.campaign_dimension(tables.raw("campaign_snapshots"), settings)
             .select(*staging.CAMPAIGN_DIMENSION_COLUMNS).withColumn("_loaded_at", stamp))
     publish("ad_dimension", staging.ad_dimension(tables.raw("ad_snapshots"), settings).withColumn("_loaded_at", stamp))
@@ -209,8 +216,8 @@ def refresh_reporting_tables(spark: SparkSession, folder: str, target: str,
             *MART_LAYOUT["audience_metrics"])
     counts = None
     for name in written:
-        part = spark.read.parquet(out(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count")
+        rows = spark.read.parquet(out(name)) if writers.table_exists(spark, out(name)) else spark.range(0)
+        part = rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts
 

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlytics.sources.schemas import EXCHANGE_RATES, SOURCES
 
@@ -26,12 +27,16 @@ def read_with_schema(spark: SparkSession, path: str, schema, fmt: str = "parquet
     """Read ``path`` imposing ``schema``; raise if a declared column is missing."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        return reader.option("header", True).schema(schema).load(path)
-    found = {f.name for f in reader.load(path).schema.fields}
+        reader = reader.option("header", True)
+    found = reader.load(path).columns
     missing = [f.name for f in schema.fields if f.name not in found]
     if missing:
         raise SchemaMismatch(f"{path} lacks declared columns {missing}")
-    return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
+    if fmt == "csv":  # files may order their columns differently; the header tells
+        schema_by_name = {f.name: f for f in schema.fields}
+        ordered = T.StructType([schema_by_name.get(name, T.StructField(name, T.StringType())) for name in found])
+        return reader.schema(ordered).load(path).select(*schema.fieldNames())
+    return reader.schema(schema).load(path).select(*schema.fieldNames())
 
 
 def read_source(spark: SparkSession, kind: str, location: str, fmt: str = "parquet") -> DataFrame:

@@ -3,6 +3,7 @@
 Tables are plain Parquet folders partitioned by ``date_day``.  Replacing uses
 dynamic partition overwrite, so a job only swaps the day folders it produced,
 at commit; a job that fails before commit leaves the published days readable.
+Days that the new result no longer holds are then overwritten without rows.
 Upserts stage the merged days in a scratch folder first, because Spark cannot
 overwrite the partitions it is reading from in the same job.
 """
@@ -19,17 +20,16 @@ from adlytics.sources.readers import SchemaMismatch
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Tables this process created; only their day folders may ever be removed by it.
-_CREATED_HERE: set[str] = set()
-
-
 def work_dir(spark: SparkSession) -> str:
     """Shared scratch root: the session's ``spark.checkpoint.dir``.
 
-    When the setting is unset (a local session), a fresh folder under the system
-    temp directory is made and registered as the checkpoint directory."""
+    When the setting is unset in a local session, a fresh folder under the system
+    temp directory is made and registered as the checkpoint directory.  On a cluster
+    executors would each write to a folder of their own, so there it has to be set."""
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not is_local(spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that the driver and all executors share")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="adlytics-")
@@ -38,6 +38,11 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def new_scratch(spark: SparkSession, label: str) -> str:
     """A folder name under the shared scratch root that no other run uses."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -51,6 +56,27 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def read_table(like: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` with the columns of ``like``; no rows if nothing was ever written to it."""
+    if not table_exists(like.sparkSession, path):
+        return like.limit(0)
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def _day_files(spark: SparkSession, path: str, partition_by: str) -> dict[str, str]:
+    """Each data file of a partitioned table with its partition's value."""
+    if not table_exists(spark, path):
+        return {}
+    return {f: f.split(f"/{partition_by}=", 1)[1].split("/")[0] for f in spark.read.parquet(path).inputFiles()
+            if f"/{partition_by}=" in f}
+
+
+def empty_days(like: DataFrame, path: str, partition_by: str, days) -> None:
+    """Overwrite the given days of a table without rows."""
+    for day in sorted(days):
+        write_partition(like.limit(0), path, partition_by, day)
+
+
 def same_schema(a, b) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
@@ -67,8 +93,11 @@ def check_schema(spark: SparkSession, incoming: DataFrame, path: str, partition_
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = "date_day", cluster_by=(),
-                mode: str = "overwrite") -> None:
-    """Write a table; day-partitioned tables replace only the days present in ``df``.
+                mode: str = "overwrite", days=None) -> None:
+    """Write a table that afterwards holds exactly the rows of ``df``.
+
+    With ``days`` (texts like 2024-01-31), ``df`` stands for these days of a partitioned
+    table only, and all other days stay as they are.
 
     Rows are rebalanced on the partition column (adaptive execution splits a
     heavy day across tasks) and sorted by ``cluster_by`` inside files, so
@@ -79,6 +108,13 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "date_day",
         writer_df = writer_df.sortWithinPartitions(partition_by, *cluster_by)
         writer = (writer_df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
                   .partitionBy(partition_by))
+        before = _day_files(df.sparkSession, path, partition_by) if mode == "overwrite" else {}
+        writer.parquet(path)
+        if before:
+            # A day whose files are still there got no rows from this write.
+            stale = {day for f, day in _day_files(df.sparkSession, path, partition_by).items() if f in before}
+            empty_days(df, path, partition_by, stale if days is None else stale & set(days))
+        return
     else:
         if cluster_by:
             writer_df = writer_df.sortWithinPartitions(*cluster_by)
@@ -97,7 +133,6 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str = "insight
     schema differs.  Rerunning the same batch gives the same table."""
     if not table_exists(spark, path):
         write_table(batch, path, partition_by, cluster_by)
-        _CREATED_HERE.add(path.rstrip("/"))
         return
     check_schema(spark, batch, path, partition_by)
     stored = spark.read.parquet(path).select(*batch.columns)
@@ -112,26 +147,12 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str = "insight
     merged = kept.unionByName(batch)
     staging_path = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    write_table(staged, path, partition_by, cluster_by)
-    emptied_days = None
-    if delete_keys is not None and path.rstrip("/") in _CREATED_HERE:
-        # Days whose rows were all deleted have no partition in the merged data, so dynamic
-        # overwrite leaves them alone; remove them, but only in a table this process created.
-        emptied_days = [r[0] for r in
-                        touched.join(staged.select(partition_by).distinct(), partition_by, "left_anti").collect()]
+    staged = spark.read.schema(merged.schema).parquet(staging_path)
+    # One value per touched day; a day whose rows were all deleted ends without rows.
+    write_table(staged, path, partition_by, cluster_by, days=[str(r[0]) for r in touched.collect()])
     # The merged copy was made by this call; remove it once the table holds its rows.
     fs, staging_dir = _fs(spark, staging_path)
     fs.delete(staging_dir, True)
-    for day in emptied_days or ():
-        _drop_partition(spark, path, partition_by, day)
-
-
-def _drop_partition(spark: SparkSession, path: str, partition_by: str, value) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    part = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{partition_by}={value}")
-    part.getFileSystem(conf).delete(part, True)
 
 
 def record_progress(spark: SparkSession, path: str, **values) -> None:

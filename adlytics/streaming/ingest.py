@@ -86,7 +86,8 @@ def refresh_summary_days(spark: SparkSession, staged_path: str, rates: DataFrame
     staged = spark.read.parquet(staged_path).join(days, "date_day", "left_semi")
     daily = metrics.daily_metrics(currency.currency_normalized(staged, rates, settings), settings)
     summary = marts.campaign_summary(daily)
-    writers.write_table(summary, summary_path, "date_day", ("account_id", "campaign_id"))
+    touched = [str(r[0]) for r in days.where("date_day is not null").distinct().collect()]
+    writers.write_table(summary, summary_path, "date_day", ("account_id", "campaign_id"), days=touched)
 
 
 def stream_account_freshness(spark: SparkSession, landing: str, target: str, checkpoint: str,

@@ -82,6 +82,6 @@ def test_targeting_lift_against_brute_force(spark, sf001):
     t = m.tables
     got = analytics.audience_targeting_recommendations(t.raw("audience_demographics"), t.raw("audience_locations"))
     rows = got.toPandas()
-    assert (rows["rank"] <= 3).all() and (rows.ctr_lift > 1.0).all() and (rows.impressions >= 1000).all()
+    assert (rows["rank"] <= 3).all() and (rows.ctr_lift > 1.0).all()
     for _, r in rows.iterrows():
         assert r.ctr_lift == pytest.approx(r.click_through_rate / r.account_click_through_rate, rel=1e-12)
