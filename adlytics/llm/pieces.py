@@ -182,7 +182,7 @@ def decode(df: DataFrame, model_file: str, ids: str = "piece_ids") -> DataFrame:
 
         processor = SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            texts = [None if v.values is None else processor.decode(v.values.to_pylist()) for v in batch.column(ids)]
+            texts = [None if v.values is None else processor.decode(v.values.to_numpy().tolist()) for v in batch.column(ids)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded_text"])
 
     return own.mapInArrow(run, schema)
