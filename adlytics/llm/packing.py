@@ -21,13 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlytics.llm.storage import stored
-from adlytics.llm.wordcache import WordCache
 
 #: Short pieces packed in one task, and underfull bins that meet in one task of a later round.
 GROUP_PIECES = 20_000
 GROUP_BINS = 16
-#: White space, and characters that some Unicode versions count as such.
-_BLANK = r"\s\x00-\x1f\x7f-\xa0\xad ᠎ -‏ -  -⁤　﻿"
+#: How byte-level tokenizers split a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Shorter texts hold no run of blanks that tiktoken's splitting cannot take.
+SHORT_TEXT = 100_000
+
+
+def _byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary with tokens as bytes; each byte is written as one printable character."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary.items() if all(c in byte_of for c in t)}
 
 
 @lru_cache(1)
@@ -35,32 +44,26 @@ def byte_tokenizer(definition: str):
     """A function from a text to its token ids as little-endian 32-bit bytes; one per Python worker.
 
     ``definition`` is the JSON of a byte-level BPE tokenizer; its special tokens' strings are ordinary
-    text.  Words split from the text before a space that a visible character follows."""
+    text.  Where the tokenizer splits words in the usual way and numbers its tokens in the order of their
+    merges, tiktoken finds the same ids in a fraction of the time; the rest is left to tokenizers."""
+    import tiktoken
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-
-    led = np.zeros(tokenizer.get_vocab_size(), bool)  # tokens that start with a space
-    led[[i for t, i in tokenizer.get_vocab().items() if t[0] == "\u0120"]] = True
-
-    def encode(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def encode_words(found: list[str]) -> list[bytes]:
-        ids = encode("".join([" " + w for w in found]))
-        starts = np.flatnonzero(led[ids])
-        if len(starts) != len(found):  # a word holds further spaces
-            return [encode(" " + w).tobytes() for w in found]
-        data, edges = ids.tobytes(), (4 * starts).tolist()
-        return [data[i:j] for i, j in zip(edges, [*edges[1:], len(data)])]
-
-    words = WordCache(encode_words, " ", f" (?=[^{_BLANK}])", f"$|[{_BLANK}]")
-    first_cut = re.compile(f" (?=[^{_BLANK}])").search
+    parts = json.loads(definition)
+    split, vocabulary = parts["pre_tokenizer"], parts["model"]["vocab"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in parts["model"]["merges"]]
+    usual = (parts["normalizer"] is None and split["type"] == "ByteLevel" and split["use_regex"]
+             and not split["add_prefix_space"] and merged == sorted(merged))
+    fast = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=_byte_ranks(vocabulary),
+                             special_tokens={}) if usual else None
+    long_blank = re.compile(r"\s{%d}" % SHORT_TEXT).search
 
     def ids(text: str) -> bytes:
-        cut = m.start() if (m := first_cut(text)) else None
-        return encode(text).tobytes() if cut is None else encode(text[:cut]).tobytes() + words(text[cut + 1:])
+        if fast and (len(text) < SHORT_TEXT or not long_blank(text)):
+            return fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     return ids
 

@@ -1,6 +1,6 @@
 """Encoding whole texts word by word, so that repeated words are encoded once per worker.
 
-Both tokenizers of this package never merge symbols across certain spaces; cutting a text there and
+The SentencePiece tokenizer never merges symbols across certain spaces; cutting a text there and
 joining the pieces' ids gives exactly the ids of the whole text."""
 
 from __future__ import annotations

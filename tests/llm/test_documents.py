@@ -132,7 +132,7 @@ def test_tokens_match_the_tokenizer_and_fill_sequences(spark):
 
     t = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     t.encode_special_tokens = True
-    texts = [None, "", "  two  spaces \n\n and lines\n", "it's 日本 x\x1c y", "word " * 5000, "word " * 5000] + [
+    texts = [None, "", "  two  spaces \n\n and lines\n", "it's 日本 x\x1c y", "word " * 5000, "word " * 5000, "x" + " " * 150_000 + "y"] + [
         f"text {i} " * (i % 90) for i in range(300)]
     cut = packing.token_pieces(docs(spark, texts), tokenizer("byte_bpe_50k.json"), length=512)
     packed = packing.pack(cut, 512).collect()
