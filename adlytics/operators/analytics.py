@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlytics.functions.numeric import ratio
+from adlytics.functions.numeric import exact_sum, ratio
 from adlytics.operators.marts import stack_audiences
 from adlytics.operators.reports import _sum
 from adlytics.settings import DEFAULT, Settings
@@ -28,51 +28,102 @@ def _normal_cdf(z: Column) -> Column:
 
 # ------------------------------------------------------------------ forecast
 
-def daily_spend_forecast(daily: DataFrame, history_days: int = 56, horizon_days: int = 14) -> DataFrame:
-    """Each account's daily spend and conversions for the next ``horizon_days`` days.
+#: A day counts half as much towards an account's level after so many days, and towards its weekdays' shape.
+LEVEL_HALF_LIFE = 14
+SHAPE_HALF_LIFE = 56
 
-    Model per account, fitted on its last ``history_days`` calendar days (days
-    without rows count as zero): a least-squares linear trend times a
-    day-of-week index (mean of that weekday over the mean day).  Forecasts are
-    floored at zero.  Everything is closed-form sums per account.
-    """
+
+def _weight_of_days(days: Column, half_life: float, every: int = 1) -> Column:
+    """Summed weight of ``days`` days, the newest of weight 1, each ``every`` days before the next."""
+    fade = 0.5 ** (every / half_life)
+    return (1.0 - F.pow(F.lit(fade), days)) / (1.0 - fade)
+
+
+def _weekday_place(weekday: int, end: Column, days: Column) -> tuple[Column, Column]:
+    """How long before ``end`` a weekday last came, and how often it came in the ``days`` days up to it."""
+    back = F.pmod(F.dayofweek(end) - F.lit(weekday), F.lit(7))
+    return back, F.greatest(F.floor((days - 1 - back) / 7) + 1, F.lit(0))
+
+
+def _weekday_forecasts(measure: str, first: Column, end: Column) -> Column:
+    """Aggregate over an account's days: the expected ``measure`` on each weekday (Sunday first) after ``end``.
+
+    The recent level times the weekday's share of it, from all days between ``first`` and ``end``; days
+    without rows count as zero without being made."""
+    age, days = F.datediff(end, F.col("date_day")), F.datediff(end, first) + 1
+    value = F.when(age >= 0, F.col(measure).cast("double"))
+    faded = lambda half_life: value * F.pow(F.lit(0.5), age / half_life)
+    total = lambda x: F.coalesce(F.sum(x), F.lit(0.0))
+    last_day, last_span = F.max(end), F.max(days)
+    level = total(faded(LEVEL_HALF_LIFE)) / _weight_of_days(last_span, LEVEL_HALF_LIFE)
+    mean = total(faded(SHAPE_HALF_LIFE)) / _weight_of_days(last_span, SHAPE_HALF_LIFE)
+    expected = []
+    for weekday in range(1, 8):
+        back, times = _weekday_place(weekday, last_day, last_span)
+        weight = F.pow(F.lit(0.5), back / SHAPE_HALF_LIFE) * _weight_of_days(times, SHAPE_HALF_LIFE, 7)
+        own = total(F.when(F.dayofweek("date_day") == weekday, faded(SHAPE_HALF_LIFE)))
+        share = F.when(mean > 0, (own + mean) / (weight + 1.0) / mean).otherwise(1.0)  # one average day steadies it
+        expected.append(F.greatest(level * share, F.lit(0.0)))
+    return F.when(last_span > 0, F.array(*expected))
+
+
+def daily_spend_forecast(daily: DataFrame, horizon_days: int = 14) -> DataFrame:
+    """Each account's daily spend and conversions for the ``horizon_days`` days after the newest day of all.
+
+    An account's recent level (older days fade, none is left out) times the weekday's usual share of it.
+    An account's history starts with its first row; days without rows after that count as zero, so an
+    account that stopped long ago is expected to stay at nothing."""
     c = F.col
     per_day = daily.groupBy("account_id", "date_day").agg(_sum("spend").alias("spend"),
                                                           _sum("conversions").alias("conversions"))
-    # One row per account and day, read three times below: materialize it once (reliable
+    # One row per account and day, read twice below: materialize it once (reliable
     # checkpoint in the shared checkpoint folder) instead of recomputing the staging chain.
     work_dir(daily.sparkSession)
     per_day = per_day.checkpoint()
-    last = per_day.groupBy("account_id").agg(F.max("date_day").alias("last_day"))
-    # Dense calendar per account over the fitting window, so gaps count as zero-spend days.
-    calendar = last.select("account_id", "last_day", F.explode(F.sequence(
-        F.date_sub(c("last_day"), history_days - 1), c("last_day"))).alias("date_day"))
-    window = calendar.join(per_day, ["account_id", "date_day"], "left").fillna(0, ["spend", "conversions"])
-    window = window.withColumns({"x": F.datediff(c("date_day"), c("last_day")).cast("double"),
-                                 "dow": F.dayofweek("date_day")})
-    fit = window.groupBy("account_id", "last_day").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum(c("x") * c("x")).alias("sxx"),
-        *[F.sum(m).alias(f"s_{m}") for m in ("spend", "conversions")],
-        *[F.sum(c("x") * c(m)).alias(f"sx_{m}") for m in ("spend", "conversions")])
-    den = c("n") * c("sxx") - c("sx") * c("sx")
-    coefs = fit.select("account_id", "last_day", *[
-        col for m in ("spend", "conversions") for col in (
-            F.when(den != 0, (c("n") * c(f"sx_{m}") - c("sx") * c(f"s_{m}")) / den).otherwise(0.0).alias(f"b_{m}"),
-            (c(f"s_{m}") / c("n")).alias(f"mean_{m}"),
-        )], (c("sx") / c("n")).alias("mean_x"))
-    season = window.groupBy("account_id", "dow").agg(*[F.avg(m).alias(f"dow_{m}") for m in ("spend", "conversions")])
-    ahead = coefs.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("horizon_day"))
-    ahead = ahead.withColumns({"forecast_date": F.date_add(c("last_day"), c("horizon_day")),
-                               "x": c("horizon_day").cast("double")})
-    ahead = ahead.withColumn("dow", F.dayofweek("forecast_date")).join(season, ["account_id", "dow"], "left")
-    out = ahead
-    for m in ("spend", "conversions"):
-        trend = c(f"mean_{m}") + c(f"b_{m}") * (c("x") - c("mean_x"))
-        index = F.when(c(f"mean_{m}") > 0, F.coalesce(c(f"dow_{m}"), c(f"mean_{m}")) / c(f"mean_{m}")).otherwise(1.0)
-        out = out.withColumn(f"{m}_forecast", F.greatest(trend * index, F.lit(0.0)))
-    return out.select("account_id", "forecast_date", "horizon_day", "spend_forecast", "conversions_forecast",
-                      c("b_spend").alias("spend_trend_per_day"), c("mean_spend").alias("recent_mean_spend"),
-                      F.lit(history_days).alias("history_days"))
+    newest = per_day.agg(F.max("date_day")).first()[0]
+    accounts = per_day.withColumns({"first_day": F.min("date_day").over(Window.partitionBy("account_id")),
+                                    "last_day": F.lit(newest).cast("date")})
+    fitted = accounts.groupBy("account_id").agg(
+        F.max("last_day").alias("last_day"), F.min("date_day").alias("first_day"),
+        *[_weekday_forecasts(m, c("first_day"), c("last_day")).alias(m) for m in ("spend", "conversions")])
+    ahead = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("horizon_day"))
+    ahead = ahead.withColumn("forecast_date", F.date_add("last_day", c("horizon_day")))
+    return ahead.select("account_id", "forecast_date", "horizon_day", *[
+        F.element_at(m, F.dayofweek("forecast_date")).alias(f"{m}_forecast") for m in ("spend", "conversions")],
+        (F.datediff("last_day", "first_day") + 1).alias("history_days"))
+
+
+def spend_forecast_backtest(daily: DataFrame, holdout_days: int = 14) -> DataFrame:
+    """How far the forecast's method misses each account's last ``holdout_days`` days, given only the days before.
+
+    The baseline expects each day to be like the mean of earlier days on its weekday."""
+    c = F.col
+    account = Window.partitionBy("account_id")
+    per_day = daily.groupBy("account_id", "date_day").agg(exact_sum("spend_usd").alias("spend")).fillna(0.0, ["spend"])
+    dated = per_day.withColumns({"first_day": F.min("date_day").over(account),
+                                 "history_end": F.date_sub(F.max("date_day").over(account), holdout_days)})
+    ahead = F.datediff("date_day", "history_end")
+    past = lambda test: F.coalesce(F.sum(F.when((ahead <= 0) & test, c("spend"))), F.lit(0.0))
+    fitted = dated.groupBy("account_id", "first_day", "history_end").agg(
+        _weekday_forecasts("spend", c("first_day"), c("history_end")).alias("expected"),
+        F.array(*[F.coalesce(F.sum(F.when(ahead == k, c("spend"))), F.lit(0.0))
+                  for k in range(1, holdout_days + 1)]).alias("actual"),
+        past(F.lit(True)).alias("past_spend"),
+        F.array(*[past(F.dayofweek("date_day") == d) for d in range(1, 8)]).alias("weekday_spend"))
+    days = F.greatest(F.datediff("history_end", "first_day") + 1, F.lit(0))
+    fitted = fitted.withColumn("history_days", days.cast("bigint"))
+    times = F.array(*[_weekday_place(d, c("history_end"), c("history_days"))[1] for d in range(1, 8)])
+    usual = F.when(c("history_days") > 0, F.transform(F.arrays_zip(c("weekday_spend").alias("spend"), times.alias("times")),
+                   lambda d: F.when(d["times"] > 0, d["spend"] / d["times"]).otherwise(c("past_spend") / c("history_days"))))
+    fitted = fitted.withColumn("usual", usual)
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    on_day = lambda by_weekday, k: F.element_at(by_weekday, F.dayofweek(F.date_add("history_end", k + 1)))
+    miss = lambda by_weekday: total(F.transform("actual", lambda y, k: F.abs(y - on_day(by_weekday, k)))) / holdout_days
+    return fitted.select(
+        "account_id", F.date_add("history_end", 1).alias("holdout_start"), "history_days",
+        total(c("actual")).alias("actual_spend_usd"),
+        total(F.transform("actual", lambda y, k: on_day(c("expected"), k))).alias("forecast_spend_usd"),
+        miss(c("expected")).alias("mean_absolute_error"), miss(c("usual")).alias("baseline_mean_absolute_error"))
 
 
 # ------------------------------------------------------------------ anomalies
@@ -120,15 +171,15 @@ def spend_anomaly_detection(daily: DataFrame, lookback_days: int = 28, min_histo
 
 # ------------------------------------------------------------------ creative experiments
 
-def creative_ab_test(daily: DataFrame, ad_dim: DataFrame, min_impressions: int = 1000,
-                     confidence: float = 0.95) -> DataFrame:
+def creative_ab_test(daily: DataFrame, ad_dim: DataFrame, confidence: float = 0.95) -> DataFrame:
     """Each ad of a campaign tested against the rest of that campaign (one versus rest).
 
     Two-proportion z-tests on CTR (clicks per impression) and conversion rate
     (conversions per click), from whole-period sums.  An ad ``wins`` when its
     CTR is significantly above the rest of its campaign and it has the best CTR
-    among the campaign's eligible ads.  Comparing against the rest keeps the
-    work linear in ads: no pairs of ads are formed.
+    among the campaign's ads that pass.  The allowed error is shared among the campaign's
+    ads, so that many ads do not make a false winner likely.  Comparing against the rest
+    keeps the work linear in ads: no pairs of ads are formed.
     """
     c = F.col
     campaign = ("account_id", "campaign_id")
@@ -159,20 +210,17 @@ def creative_ab_test(daily: DataFrame, ad_dim: DataFrame, min_impressions: int =
         "ctr_p_value": 2.0 * (1.0 - _normal_cdf(F.abs(c("ctr_z")))),
         "cvr_p_value": 2.0 * (1.0 - _normal_cdf(F.abs(c("cvr_z")))),
     })
-    eligible = (c("impressions") >= min_impressions) & (rest["impressions"] >= min_impressions)
-    best = F.max(F.when(eligible, c("click_through_rate"))).over(w)
-    alpha = 1.0 - confidence
-    out = tested.withColumns({
-        "eligible": eligible,
-        "ctr_significant": F.coalesce(eligible & (c("ctr_p_value") < alpha), F.lit(False)),
-    }).withColumn("winner", F.coalesce(c("ctr_significant") & (c("ctr_z") > 0) & (c("click_through_rate") == best),
-                                       F.lit(False)))
+    significant = F.coalesce(c("ctr_p_value") < (1.0 - confidence) / c("ads_in_campaign"), F.lit(False))
+    tested = tested.withColumn("ctr_significant", significant)
+    best = F.max(F.when(c("ctr_significant"), c("click_through_rate"))).over(w)
+    out = tested.withColumn("winner", F.coalesce(
+        c("ctr_significant") & (c("ctr_z") > 0) & (c("click_through_rate") == best), F.lit(False)))
     creative = ad_dim.groupBy("ad_id").agg(F.max("creative_content_type").alias("creative_content_type"),
                                            F.max("ad_name_clean").alias("ad_name"))
     return out.join(creative, "ad_id", "left").select(
         *campaign, "ad_id", "ad_name", "creative_content_type", "ads_in_campaign", "impressions", "clicks",
         "conversions", "spend", "click_through_rate", "rest_click_through_rate", "ctr_z", "ctr_p_value",
-        "conversion_rate", "rest_conversion_rate", "cvr_z", "cvr_p_value", "eligible", "ctr_significant", "winner")
+        "conversion_rate", "rest_conversion_rate", "cvr_z", "cvr_p_value", "ctr_significant", "winner")
 
 
 # ------------------------------------------------------------------ audience targeting

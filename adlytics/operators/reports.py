@@ -191,14 +191,32 @@ def campaign_summary_usd(daily: DataFrame) -> DataFrame:
 
 
 def portfolio_daily_spend_usd(daily: DataFrame) -> DataFrame:
-    sums = daily.groupBy("date_day").agg(
+    """Daily totals over all accounts.  The first step leaves one row per day, account and campaign; an
+    ad has one row a day in each, so its rows count the ads."""
+    c = F.col
+    campaigns = daily.groupBy("date_day", "account_id", "campaign_id").agg(
+        F.count(F.lit(1)).alias("ads"),
+        *[F.sum(c(m).cast(MONEY_DECIMAL)).alias(m) for m in ("spend_usd", "conversion_value_usd")])
+    sums = campaigns.groupBy("date_day").agg(
         F.count_distinct("account_id").alias("active_accounts"),
-        F.count_distinct("campaign_id").alias("active_campaigns"),
-        F.count_distinct("account_id", "campaign_id", "ad_id").alias("active_ads"),
-        exact_sum("spend_usd").alias("spend_usd"), exact_sum("conversion_value_usd").alias("conversion_value_usd"))
+        F.count_distinct("campaign_id").alias("active_campaigns"), F.sum("ads").alias("active_ads"),
+        *[F.sum(m).cast("double").alias(m) for m in ("spend_usd", "conversion_value_usd")])
     return sums.withColumn("return_on_ad_spend", ratio("conversion_value_usd", "spend_usd"))
 
 
+def currency_exposure_monthly(daily: DataFrame) -> DataFrame:
+    """Monthly spend per account currency, its US-dollar value and the share valued at a carried-forward rate."""
+    c = F.col
+    carried = F.when(c("exchange_rate_quality_flag") == "Forward Filled Rate", c("spend"))
+    sums = daily.withColumns({"carried": carried, "unconverted": F.when(c("spend_usd").isNull(), c("spend"))}).groupBy(
+        F.trunc("date_day", "month").alias("month"), "account_currency").agg(
+        F.count_distinct("account_id").alias("accounts"),
+        *[F.coalesce(exact_sum(m), F.lit(0.0)).alias(m) for m in ("spend", "spend_usd", "unconverted", "carried")])
+    return sums.select("month", "account_currency", "accounts", "spend", "spend_usd",
+                       c("unconverted").alias("unconverted_spend"),
+                       F.when(c("spend") != 0, c("carried") / c("spend") * 100.0).alias("forward_filled_pct"))
+
+
 def campaign_lifetime_totals(daily: DataFrame) -> DataFrame:
     keys = ("account_id", "campaign_id")
     sums = daily.groupBy(*keys).agg(

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlytics.operators import analytics, audits, checks, contracts, currency, marts, profiling, rejections, reports, staging
+from adlytics.operators import analytics, audits, checks, contracts, currency, journeys, marts, profiling, rejections, reports, staging
 from adlytics.plans import loads
 from adlytics.plans.models import Models
 from adlytics.settings import DEFAULT
@@ -399,3 +399,35 @@ def audience_targeting_recommendations(spark: SparkSession, folder: str) -> Data
     t = _m(spark, folder).tables
     return analytics.audience_targeting_recommendations(t.raw("audience_demographics"), t.raw("audience_locations"),
                                                         DEFAULT)
+
+
+def spend_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.spend_forecast_backtest(_m(spark, folder).daily)
+
+
+def currency_exposure_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.currency_exposure_monthly(_m(spark, folder).daily)
+
+
+# ------------------------------------------------------------------ people across channels
+
+def campaign_reach_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.campaign_reach_frequency(_m(spark, folder).tables.raw("touchpoints"))
+
+
+def cross_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    t = _m(spark, folder).tables
+    return journeys.cross_channel_attribution(t.raw("touchpoints"), t.raw("purchases"))
+
+
+def conversion_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.conversion_reconciliation(daily_metrics(spark, folder), cross_channel_attribution(spark, folder))
+
+
+def lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    m = _m(spark, folder)
+    return journeys.lifetime_value(m.tables.raw("touchpoints"), m.tables.raw("purchases"), m.daily)
+
+
+def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.audience_overlap(_m(spark, folder).tables.raw("touchpoints"))

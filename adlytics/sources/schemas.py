@@ -55,6 +55,13 @@ AUDIENCE_LOCATIONS = _schema(
 
 EXCHANGE_RATES = _schema(("date", DT), ("currency_code", S), ("usd_exchange_rate", D), ("source", S))
 
+TOUCHPOINTS = _schema(
+    ("touch_id", L), ("person_id", L), ("touched_at", TS), ("channel", S), ("kind", S), ("account_id", S),
+    ("campaign_id", S), ("ad_id", S), ("age", S), ("country", S),
+)
+
+PURCHASES = _schema(("purchase_id", L), ("person_id", L), ("account_id", S), ("purchased_at", TS), ("value_usd", D))
+
 SOURCES = {
     "ad_insights": AD_INSIGHTS,
     "campaign_snapshots": CAMPAIGN_SNAPSHOTS,
@@ -62,4 +69,6 @@ SOURCES = {
     "audience_demographics": AUDIENCE_DEMOGRAPHICS,
     "audience_locations": AUDIENCE_LOCATIONS,
     "exchange_rates": EXCHANGE_RATES,
+    "touchpoints": TOUCHPOINTS,
+    "purchases": PURCHASES,
 }

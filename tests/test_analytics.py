@@ -85,3 +85,38 @@ def test_targeting_lift_against_brute_force(spark, sf001):
     assert (rows["rank"] <= 3).all() and (rows.ctr_lift > 1.0).all()
     for _, r in rows.iterrows():
         assert r.ctr_lift == pytest.approx(r.click_through_rate / r.account_click_through_rate, rel=1e-12)
+
+
+def spending(spark, rows):
+    """Ad-days of (account, first day of 2024, last day, spend a day), made up for the tests."""
+    days = spark.createDataFrame(rows, "account_id string, a int, b int, spend double")
+    return days.select("account_id", F.expr("explode(sequence(a, b))").alias("d"), "spend").selectExpr(
+        "account_id", "date_add(date'2023-12-31', d) as date_day", "spend", "spend as spend_usd", "1L as conversions")
+
+
+def test_forecast_invents_no_days_and_starts_from_one_date(spark):
+    rows = analytics.daily_spend_forecast(spending(spark, [("new", 97, 100, 100.0), ("old", 1, 100, 70.0), ("gone", 1, 30, 50.0)])).collect()
+    found = {(r.account_id, r.horizon_day): r for r in rows}
+    assert len(found) == 42 and len({r.forecast_date for r in rows if r.horizon_day == 1}) == 1
+    assert all(found["new", k].spend_forecast == pytest.approx(100) for k in range(1, 15))
+    assert all(found["old", k].conversions_forecast == pytest.approx(1) for k in range(1, 15))
+    assert all(found["gone", k].spend_forecast < 3 for k in range(1, 15))
+
+
+def test_backtest_of_steady_short_and_new_accounts(spark):
+    found = {r.account_id: r for r in analytics.spend_forecast_backtest(
+        spending(spark, [("steady", 1, 40, 10.0), ("short", 1, 15, 10.0), ("new", 1, 9, 10.0)])).collect()}
+    for name, days in (("steady", 26), ("short", 1)):
+        r = found[name]
+        assert (r.history_days, r.actual_spend_usd) == (days, 140.0)
+        assert r.forecast_spend_usd == pytest.approx(140) and r.mean_absolute_error == pytest.approx(0, abs=1e-9)
+        assert r.baseline_mean_absolute_error == pytest.approx(0, abs=1e-9)
+    new = found["new"]
+    assert (new.history_days, new.actual_spend_usd, new.forecast_spend_usd, new.mean_absolute_error) == (0, 90.0, None, None)
+
+
+def test_forecast_beats_the_same_weekday_average(daily):
+    rows = analytics.spend_forecast_backtest(daily).where("history_days > 0").toPandas()
+    print(rows.sum(numeric_only=True))
+    assert rows.mean_absolute_error.sum() < rows.baseline_mean_absolute_error.sum()
+    assert ((rows.forecast_spend_usd - rows.actual_spend_usd).abs() <= 14 * rows.mean_absolute_error + 1e-6).all()
