@@ -84,7 +84,8 @@ def _contracts(as_of: dt.date) -> dict[str, list[Check]]:
         Check("expression", "cpa_present_with_conversions",
               "(conversions = 0 AND cost_per_conversion IS NULL) OR (conversions > 0 AND cost_per_conversion IS NOT NULL)"),
         Check("expression", "roas_matches_value_over_spend",
-              "return_on_ad_spend IS NULL OR abs(return_on_ad_spend - try_divide(conversion_value, spend)) <= 0.01"),
+              "return_on_ad_spend IS NULL OR (spend > 0 AND conversion_value IS NOT NULL "
+              "AND abs(return_on_ad_spend - conversion_value / spend) < 0.01)"),
         Check("expression", "cpa_non_negative", "cost_per_conversion IS NULL OR (cost_per_conversion >= 0 AND conversions > 0)"),
         Check("expression", "roas_non_negative", "return_on_ad_spend IS NULL OR (return_on_ad_spend >= 0 AND spend > 0)"),
         Check("expression", "row_is_valid", "data_quality_flag = 'Valid'"),
@@ -180,13 +181,13 @@ def _contracts(as_of: dt.date) -> dict[str, list[Check]]:
               "click_through_rate = " + _round4("CASE WHEN impressions > 0 THEN clicks / impressions * 100D ELSE 0D END")),
         Check("expression", "cvr_matches_formula",
               "conversion_rate = " + _round4("CASE WHEN clicks > 0 THEN conversions / clicks * 100D ELSE 0D END")),
-        Check("expression", "cpc_matches_formula", "abs(cost_per_click - try_divide(spend, clicks)) <= 0.0001"),
+        Check("expression", "cpc_matches_formula", "abs(cost_per_click - try_divide(spend, clicks)) < 0.0001"),
         Check("expression", "cpm_matches_formula",
-              "abs(cost_per_mille - try_divide(spend, impressions) * 1000) <= 0.0001"),
+              "abs(cost_per_mille - try_divide(spend, impressions) * 1000) < 0.0001"),
         Check("expression", "roas_matches_formula",
-              "abs(return_on_ad_spend - try_divide(conversion_value, spend)) <= 0.0001"),
+              "abs(return_on_ad_spend - try_divide(conversion_value, spend)) < 0.0001"),
         Check("expression", "cpa_matches_formula",
-              "abs(cost_per_conversion - try_divide(spend, conversions)) <= 0.0001"),
+              "abs(cost_per_conversion - try_divide(spend, conversions)) < 0.0001"),
         Check("expression", "row_flag_valid", "enhanced_data_quality_flag = 'Valid'"),
         Check("grain", "id_grain", ID_GRAIN),
     ]

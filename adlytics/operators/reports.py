@@ -137,32 +137,26 @@ def ad_status_summary(ad_dim: DataFrame) -> DataFrame:
         F.count_distinct("ad_id").alias("ads"), F.count(F.lit(1)).alias("rows"))
 
 
-def ad_attributes_by_id(ad_dim: DataFrame) -> DataFrame:
-    """Ad dimension rows keyed by ad id for joining facts that carry no ad set."""
-    return ad_dim.select("ad_id", F.col("account_id").alias("_ad_account"), "adset_id", "ad_status_clean",
-                         "creative_content_type", "has_destination_url")
-
-
 def ad_performance_enriched(perf: DataFrame, campaign_dim: DataFrame, ad_dim: DataFrame) -> DataFrame:
     """Each ad-day row with campaign budget/status and ad creative attributes (none dropped or repeated).
 
-    Several ad rows may share an ad id; the fact takes the one whose account
-    matches, then the greatest ad set.  The choice is a window over the joined
-    candidates keyed by the fact's (unique) grain, so no fact fans out.
+    Several ad rows may share an ad id; the fact takes the one whose account matches, then the
+    greatest ad set.  The choice is made among the ad rows, one per ad and account and one per ad to
+    fall back on, so the facts are only joined.
     """
     camp = campaign_dim.select("account_id", "campaign_id", "budget_type", "campaign_status_clean",
                                "is_test_campaign")
-    grain = ("date_day", "account_id", "campaign_id", "ad_id")
-    facts = perf.select(*grain, "spend", "click_through_rate", "performance_tier")
-    with_campaign = facts.join(camp, ["account_id", "campaign_id"], "left")
-    ads = ad_attributes_by_id(ad_dim)
-    joined = with_campaign.join(ads, "ad_id", "left")
-    w = Window.partitionBy(*grain).orderBy(
-        (F.col("_ad_account") == F.col("account_id")).desc_nulls_last(), F.col("adset_id").desc_nulls_last())
-    best = joined.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return best.select("date_day", "account_id", "campaign_id", "ad_id", "spend", "click_through_rate",
-                       "performance_tier", "budget_type", "campaign_status_clean", "is_test_campaign",
-                       "ad_status_clean", "creative_content_type", "has_destination_url")
+    facts = perf.select("date_day", "account_id", "campaign_id", "ad_id", "spend", "click_through_rate",
+                        "performance_tier")
+    attributes = ("ad_status_clean", "creative_content_type", "has_destination_url")
+    own = ad_dim.groupBy("ad_id", "account_id").agg(
+        F.max(F.struct("adset_id", "account_id", *attributes)).alias("_own"))
+    any_account = own.groupBy("ad_id").agg(F.max("_own").alias("_any"))
+    joined = (facts.join(camp, ["account_id", "campaign_id"], "left").join(own, ["ad_id", "account_id"], "left")
+              .join(any_account, "ad_id", "left").withColumn("_ad", F.coalesce("_own", "_any")))
+    return joined.select("date_day", "account_id", "campaign_id", "ad_id", "spend", "click_through_rate",
+                         "performance_tier", "budget_type", "campaign_status_clean", "is_test_campaign",
+                         *[F.col(f"_ad.{name}") for name in attributes])
 
 
 def _usd_kpis(df: DataFrame) -> DataFrame:
