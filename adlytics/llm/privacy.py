@@ -6,9 +6,9 @@ mutual information with an entity, as a share of the entity's own information co
 of the entity the term discloses: 1 if the term appears only beside it, 0 if it tells nothing.  Terms
 over one threshold are generalised to a class of words, those over a higher one are removed.
 
-Copies of one text prove nothing about a term, as everything in them occurs together.  An entity's
-terms are therefore only judged when it was seen in several contexts: the perplexity of the word
-before it, over all texts that hold it, has to reach ``contexts``.
+Copies of one text prove nothing about a term, as everything in them occurs together.  A term is
+therefore only judged when it shares several independent texts with the entity: texts that mostly
+repeat the wording of others with that entity don't count towards them.
 
 All steps are DataFrame operations.
 """
@@ -31,6 +31,8 @@ PATTERNS = {
 }
 #: A text without this can't hold the kind.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
+#: Wording is compared by runs of so many words, and by so many runs of a text at most.
+RUN_WORDS, RUNS = 4, 64
 WORD = r"[\p{L}\p{N}]+(?:['’_-][\p{L}\p{N}]+)*+"
 _SPANS = ("array<struct<start:bigint,kind_no:int,end:bigint,kind:string,first_byte:bigint,last_byte:bigint,"
           "value:string>>")
@@ -101,29 +103,42 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0))
 
 
-def revealing_terms(found: DataFrame, generalise: float = 0.85, remove: float = 0.95, contexts: float = 3.0,
-                    support: int = 3) -> DataFrame:
+def repeated_rows(found: DataFrame) -> DataFrame:
+    """``row_no`` of the rows of ``found`` whose text a row with a smaller number has too."""
+    texts = stored(found.select("row_no", F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))).alias("digest")), "digests")
+    first = stored(texts.groupBy("digest").agg(F.min("row_no").alias("first"), F.count("*").alias("n")).where("n > 1"), "copied")
+    return stored(texts.join(first, "digest").where("row_no > first").select("row_no"), "repeats")
+
+
+def independent_texts(shared: DataFrame) -> DataFrame:
+    """``entity, text_no`` of the texts that don't just repeat others with the same entity.
+
+    At least a third of a text's runs of words have to be in no text that comes before it."""
+    words = shared.select("entity", "text_no", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - RUN_WORDS + 1, F.lit(1)))
+    runs = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, RUN_WORDS)))
+    some = words.select("entity", "text_no", F.slice(F.array_sort(F.array_distinct(runs)), 1, RUNS).alias("runs"))
+    first = (some.select("entity", F.struct("text_no", F.size("runs").alias("runs")).alias("text"), F.explode("runs").alias("run"))
+             .groupBy("entity", "run").agg(F.min("text").alias("text")))
+    return first.groupBy("entity", "text").agg(F.count("*").alias("new")).where(
+        F.col("new") * 3 >= F.col("text.runs")).select("entity", "text.text_no")
+
+
+def revealing_terms(found: DataFrame, generalise: float = 0.85, remove: float = 0.95, support: int = 3) -> DataFrame:
     """``entity, term, remove`` for the terms that disclose an entity.
 
-    ``found`` has ``text`` and ``spans`` of every document.  A term is judged from ``support`` shared
-    texts on; equal texts count once."""
-    held = found.where(F.size("spans") > 0).select("text", "spans").dropDuplicates(["text"])
-    before = F.substring(F.col("text").cast("binary"), F.greatest(F.col("span.first_byte") - 63, F.lit(1)).cast("int"),
-                         F.least(F.lit(64), F.col("span.first_byte")).cast("int")).cast("string")
-    seen = stored(held.select("text", F.explode("spans").alias("span")).select(
-        entity(F.col("span")).alias("entity"), "text",
-        F.lower(F.regexp_extract(before, r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1)).alias("context")), "entities")
-    per_context = seen.groupBy("entity", "context").agg(F.count("*").alias("n"))
-    totals = per_context.groupBy("entity").agg(F.sum("n").alias("total"))
-    share = F.col("n") / F.col("total")
-    judged = (per_context.join(totals, "entity").groupBy("entity")
-              .agg(F.exp(-F.sum(share * F.log(share))).alias("perplexity"))
-              .where(F.col("perplexity") >= contexts - 1e-9).select("entity"))
-    shared = stored(seen.join(judged, "entity").select("entity", "text").distinct(), "shared")
-    together = stored(shared.select("entity", F.explode(_terms("text")).alias("term"))
-                      .groupBy("entity", "term").agg(F.count("*").alias("together"))
-                      .where(F.col("together") >= support), "together")
-    entities = shared.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    ``found`` has ``row_no``, ``text`` and ``spans`` of every document.  A term is judged from ``support``
+    shared independent texts on; equal texts count once."""
+    texts = found.join(repeated_rows(found), "row_no", "left_anti")
+    held = texts.where(F.size("spans") > 0).select(
+        F.explode(F.array_distinct(F.transform("spans", entity))).alias("entity"), F.xxhash64("text").alias("text_no"), "text")
+    entities = stored(held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= support), "entities")
+    shared = held.join(entities, "entity").select("entity", "text_no", "text")
+    independent = stored(independent_texts(shared).withColumn("counts", F.lit(True)), "independent")
+    together = stored(shared.join(independent, ["entity", "text_no"], "left")
+                      .select("entity", "counts", F.explode(_terms("text")).alias("term"))
+                      .groupBy("entity", "term").agg(F.count("*").alias("together"), F.count("counts").alias("independent"))
+                      .where(F.col("independent") >= support), "together")
     # How many of all texts hold each term in question.
     terms = (found.select(F.explode(_terms("text")).alias("term")).join(together.select("term").distinct(), "term")
              .groupBy("term").agg(F.count("*").alias("n_term")))

@@ -127,6 +127,23 @@ def test_terms_that_reveal_an_address_are_removed(spark):
     assert found[20] == other[8]
 
 
+def cleaned(spark, texts):
+    return [r.clean_text for r in privacy.sanitise(docs(spark, texts)).orderBy("row.doc_id").select("clean_text").collect()]
+
+
+def filler(k, words=30):
+    return " ".join(f"w{(k * 7919 + i * i * 31) % 997}" for i in range(words))
+
+
+def test_terms_are_judged_behind_a_constant_word_and_beside_near_copies(spark):
+    # Letters, names and addresses made up for the test.
+    letters = [f"{filler(k)} yours zorbal Email: me@zor.example" for k in range(8)]
+    copies = [f"{filler(500, 60)} quixotic Email: me@zor.example {k}" for k in range(40)]
+    found = cleaned(spark, letters + copies + [filler(k) for k in range(1000, 1200)])
+    assert all("zorbal" not in t and "yours" not in t and "[EMAIL]" in t for t in found[:8])
+    assert all("quixotic" in t for t in found[8:48])
+
+
 def test_tokens_match_the_tokenizer_and_fill_sequences(spark):
     from tokenizers import Tokenizer
 
