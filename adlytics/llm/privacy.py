@@ -139,10 +139,10 @@ def revealing_terms(found: DataFrame, generalise: float = 0.85, remove: float =
                       .select("entity", "counts", F.explode(_terms("text")).alias("term"))
                       .groupBy("entity", "term").agg(F.count("*").alias("together"), F.count("counts").alias("independent"))
                       .where(F.col("independent") >= support), "together")
-    # How many of all texts hold each term in question.
-    terms = (found.select(F.explode(_terms("text")).alias("term")).join(together.select("term").distinct(), "term")
+    # How many of all different texts hold each term in question.
+    terms = (texts.select(F.explode(_terms("text")).alias("term")).join(together.select("term").distinct(), "term")
              .groupBy("term").agg(F.count("*").alias("n_term")))
-    total = F.lit(float(max(found.count(), 1)))
+    total = F.lit(float(max(texts.count(), 1)))
     information = F.log(total / F.col("n_entity"))
     mutual = F.log(F.col("together") * total / (F.col("n_entity") * F.col("n_term")))
     return (together.join(terms, "term").join(entities, "entity")

@@ -144,6 +144,13 @@ def test_terms_are_judged_behind_a_constant_word_and_beside_near_copies(spark):
     assert all("quixotic" in t for t in found[8:48])
 
 
+def test_copies_do_not_hide_a_revealing_term(spark):
+    # Letters, names and addresses made up for the test; one text without the address is there for each name.
+    letters = [f"{filler(k)} yours zorbal, me@zor.example" for k in range(20)]
+    found = cleaned(spark, letters + [f"{filler(900)} zorbal"] * 400 + [filler(k) for k in range(1000, 1400)])
+    assert all("zorbal" not in t for t in found[:20])
+
+
 def test_tokens_match_the_tokenizer_and_fill_sequences(spark):
     from tokenizers import Tokenizer
 
