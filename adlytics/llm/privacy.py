@@ -115,9 +115,10 @@ def independent_texts(shared: DataFrame) -> DataFrame:
 
     At least a third of a text's runs of words have to be in no text that comes before it."""
     words = shared.select("entity", "text_no", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - RUN_WORDS + 1, F.lit(1)))
-    runs = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, RUN_WORDS)))
-    some = words.select("entity", "text_no", F.slice(F.array_sort(F.array_distinct(runs)), 1, RUNS).alias("runs"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - RUN_WORDS, F.lit(0)))
+    runs = F.transform(starts, lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(RUN_WORDS))))
+    # Written first, as a filter on the runs would otherwise move ahead and find all words again for each run.
+    some = stored(words.select("entity", "text_no", F.slice(F.array_sort(F.array_distinct(runs)), 1, RUNS).alias("runs")), "runs")
     first = (some.select("entity", F.struct("text_no", F.size("runs").alias("runs")).alias("text"), F.explode("runs").alias("run"))
              .groupBy("entity", "run").agg(F.min("text").alias("text")))
     return first.groupBy("entity", "text").agg(F.count("*").alias("new")).where(
@@ -186,13 +187,11 @@ def sanitise(docs: DataFrame, **thresholds) -> DataFrame:
     found = stored(with_base_spans(rows, "text").select("row", "spans", F.monotonically_increasing_id().alias("row_no")),
                    "personal")
     texts = found.select("row_no", F.col("row.text").alias("text"), "spans")
-    terms = revealing_terms(texts, **thresholds)
-    own = (texts.where(F.size("spans") > 0)
-           .select("row_no", F.explode(F.array_distinct(F.transform("spans", entity))).alias("entity"), _terms("text").alias("terms"))
-           .join(terms.select("entity").distinct(), "entity")
-           .select("row_no", "entity", F.explode("terms").alias("term")).join(terms, ["entity", "term"])
-           .groupBy("row_no").agg(F.collect_set("term").alias("terms"),
-                                  F.collect_set(F.when(F.col("remove"), F.col("term"))).alias("removed")))
+    # A term gives its entity away in every text, also where the entity isn't spelled out.
+    terms = stored(revealing_terms(texts, **thresholds).groupBy("term").agg(F.bool_or("remove").alias("remove")), "terms")
+    own = stored(texts.select("row_no", F.explode(_terms("text")).alias("term")).join(terms, "term")
+                 .groupBy("row_no").agg(F.collect_set("term").alias("terms"),
+                                        F.collect_set(F.when(F.col("remove"), F.col("term"))).alias("removed")), "own_terms")
     letter = r"[\p{L}\p{N}]"
     pattern = F.concat(F.lit(rf"(?iu)(?<!{letter})(?<!{letter}['’_-])(?:"), F.array_join("terms", "|"),
                        F.lit(rf")(?!['’_-]?{letter})"))

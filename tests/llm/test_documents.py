@@ -151,6 +151,13 @@ def test_copies_do_not_hide_a_revealing_term(spark):
     assert all("zorbal" not in t for t in found[:20])
 
 
+def test_revealing_terms_go_from_texts_without_the_address(spark):
+    # Letters, names and addresses made up for the test.
+    letters = [f"{filler(k)} yours zorbal{', me@zor.example' * (k < 38)}" for k in range(40)]
+    found = cleaned(spark, letters + [f"{filler(k)} yours" for k in range(1000, 1400)])
+    assert found[38:40] == [f"{filler(k)} yours " for k in (38, 39)]
+
+
 def test_tokens_match_the_tokenizer_and_fill_sequences(spark):
     from tokenizers import Tokenizer
 
