@@ -155,20 +155,21 @@ def lifetime_value(touchpoints: DataFrame, purchases: DataFrame, daily: DataFram
 
 
 def audience_overlap(touchpoints: DataFrame) -> DataFrame:
-    """Estimated people reached by both of two campaigns of an advertiser, for each pair that shares any.
+    """People reached by both of two campaigns of an advertiser, for each pair that shares any.
 
-    People are kept as one small sketch per campaign (about 1% error), so that the pairs cost as much for
-    a campaign seen by millions as for a small one."""
+    People reached by the same campaigns are counted first, so that pairs are formed once for each
+    different set of campaigns and not for each person."""
     c = F.col
-    reached = clean_touchpoints(touchpoints).where(_filled("campaign_id")).groupBy("account_id", "campaign_id").agg(
-        F.theta_sketch_agg("person_id", 14).alias("people"))
-    one, other = (reached.select("account_id", c("campaign_id").alias(f"{side}campaign_id"),
-                                 c("people").alias(f"{side}people")) for side in ("", "other_"))
-    size = F.theta_sketch_estimate
-    pairs = one.join(other, "account_id").where("campaign_id < other_campaign_id").select(
-        "account_id", "campaign_id", "other_campaign_id", size("people").alias("people"),
-        size("other_people").alias("other_people"),
-        size(F.theta_intersection("people", "other_people")).alias("shared_people"))
-    return pairs.where("shared_people > 0").withColumns({
-        "shared_pct": c("shared_people") / c("people") * 100.0,
-        "other_shared_pct": c("shared_people") / c("other_people") * 100.0})
+    reached = clean_touchpoints(touchpoints).where(_filled("campaign_id")).groupBy("account_id", "person_id").agg(
+        F.sort_array(F.collect_set("campaign_id")).alias("campaigns"))
+    alike = reached.groupBy("account_id", "campaigns").agg(F.count(F.lit(1)).alias("n"))
+    first = alike.select("account_id", "campaigns", "n", F.posexplode("campaigns").alias("place", "campaign_id"))
+    pairs = first.select("account_id", "campaign_id", "n", F.explode(F.slice(
+        "campaigns", c("place") + 2, F.size("campaigns"))).alias("other_campaign_id")).groupBy(
+        "account_id", "campaign_id", "other_campaign_id").agg(F.sum("n").alias("shared_people"))
+    people = first.groupBy("account_id", "campaign_id").agg(F.sum("n").alias("people"))
+    other = people.select("account_id", c("campaign_id").alias("other_campaign_id"), c("people").alias("other_people"))
+    return pairs.join(people, ["account_id", "campaign_id"]).join(other, ["account_id", "other_campaign_id"]).select(
+        "account_id", "campaign_id", "other_campaign_id", "people", "other_people", "shared_people",
+        (c("shared_people") / c("people") * 100.0).alias("shared_pct"),
+        (c("shared_people") / c("other_people") * 100.0).alias("other_shared_pct"))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from adlytics.operators import journeys
 from adlytics.sources.schemas import PURCHASES, TOUCHPOINTS
@@ -57,6 +58,16 @@ def test_overlap_counts_shared_people(touches):
     assert (pair.campaign_id, pair.people, pair.other_people, pair.shared_people) == ("c1", 2, 1, 1)
 
 
+def test_small_overlaps_of_large_campaigns_are_exact(spark):
+    person = F.col("id")
+    rows = spark.range(200_000).select(person.alias("person_id"), F.explode(F.when(person < 3, F.array(
+        F.lit("c1"), F.lit("c2"))).when(person % 2 == 0, F.array(F.lit("c1"))).otherwise(F.array(F.lit("c2")))).alias("campaign_id"))
+    table = rows.select(F.monotonically_increasing_id().alias("touch_id"), "person_id", "campaign_id",
+                        F.lit("a").alias("account_id"), F.lit("display").alias("channel"))
+    (pair,) = journeys.audience_overlap(table).collect()
+    assert (pair.people, pair.other_people, pair.shared_people) == (100_001, 100_002, 3)
+
+
 def test_customer_value_and_reconciliation(spark, touches, purchases):
     daily = spark.createDataFrame([(dt.date(2024, 1, 5), "a", "c1", 20.0, 3, 50.0), (dt.date(2024, 2, 5), "b", "c9", 7.0, 0, None)],
                                   "date_day date, account_id string, campaign_id string, spend_usd double, conversions long, conversion_value_usd double")
