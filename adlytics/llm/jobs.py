@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm import collisions, language, neighbours, packing, pieces, privacy, simhash, urls, warc
+from adlytics.llm import collisions, language, neighbours, packing, pieces, privacy, simhash, tokenfiles, urls, warc
 from adlytics.llm.storage import corpus_table
+from adlytics.sources.writers import new_scratch
 
 
 def tokenizer_file(name: str) -> str:
@@ -94,3 +95,12 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings at a cosine of 0.9 or more."""
     return collisions.near_duplicate_vectors(corpus_table(spark, folder, "embeddings"), similarity=0.9)
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the corpus's token files, with a checksum of its ids, from reading the files back."""
+    ids = packing.token_pieces(corpus_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                               length=2**62, end_id=2)  # whole documents
+    index = tokenfiles.write_files(ids.select("doc_id", "ids"), new_scratch(spark, "tokens"))
+    return tokenfiles.read_files(index).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
