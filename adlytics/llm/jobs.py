@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm import collisions, language, neighbours, packing, pieces, privacy, simhash, tokenfiles, urls, warc
+from adlytics.llm import collisions, language, neighbours, packing, phrases, pieces, privacy, simhash, tokenfiles, urls, warc
 from adlytics.llm.storage import corpus_table
 from adlytics.sources.writers import new_scratch
 
@@ -104,3 +104,8 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     index = tokenfiles.write_files(ids.select("doc_id", "ids"), new_scratch(spark, "tokens"))
     return tokenfiles.read_files(index).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, among phrases of two to five words."""
+    return phrases.collocations(corpus_table(spark, folder, "documents"), least=100, best=2000)
