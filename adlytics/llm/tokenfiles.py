@@ -1,12 +1,14 @@
 """Token ids in compact binary files: canonical Huffman codes of limited length.
 
-The ids' counts over the whole corpus give one code for all files.  A file holds the code, then blocks
-that can be read on their own, then a footer.  A block is a bit stream with the bit offset of every
-256th id; decoding starts at all of these offsets at once and looks every id up in a table.
-
-File: ``HUFFIDS1``; blocks; then zlib-compressed parts (document ids and their numbers of ids, code
-lengths by id, block sizes); then the parts' three sizes as 64-bit numbers.  All numbers are little-endian,
-the bit stream is made of big-endian 64-bit words.
+The ids' counts over the whole corpus give one code for all files.  Documents are encoded where their ids lie
+and only then routed to files, by ranges of doc_id.  A file holds blocks that can be read on their own, then a
+footer with the code.  A block notes how many bits every 256 ids take, so decoding starts at all of these
+places at once and looks the ids up in a table.
+
+File: ``HUFFIDS1``; blocks; then zlib-compressed parts (document ids and their numbers of ids, code lengths by
+id, block sizes); then the parts' three sizes as 64-bit numbers.  Block: the number of portions; the ids of each;
+the bits of each stretch of 256 ids (the last of a portion may be shorter); the portions' codes, each from a new
+64-bit word on.  Numbers are little-endian, the words big-endian.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,10 +29,11 @@ from adlytics.llm.storage import stored
 MAGIC = b"HUFFIDS1"
 #: Longest code in bits; more only where the ids in use need it.
 MAX_BITS = 20
-#: Ids between two bit offsets, ids in a block, and ids meant for one file.
-STEP, BLOCK_IDS, FILE_IDS = 256, 2**20, 2**23
+#: Ids of a stretch, of a block or a document's portion at most, and those meant for one file.
+STRETCH, BLOCK_IDS, FILE_IDS = 256, 2**18, 2**23
 #: Bytes of ids that a reading task hands to Spark at once.
 BATCH_BYTES = 2**24
+PORTION = "part int, doc_id bigint, row_id bigint, portion int, n bigint, stretches binary, codes binary"
 INDEX = "part bigint, file string, documents bigint, ids bigint, bytes bigint"
 
 
@@ -62,7 +66,7 @@ class Code:
     """The canonical code that the lengths stand for: shorter codes first, equal ones by id."""
 
     def __init__(self, lengths: np.ndarray):
-        self.lengths = lengths.astype(np.uint64)
+        self.lengths = lengths.astype(np.int64)
         self.bits = max(int(lengths.max(initial=0)), 1)
         self.order = np.flatnonzero(lengths)
         self.order = self.order[np.argsort(lengths[self.order], kind="stable")]
@@ -72,40 +76,60 @@ class Code:
 
     def table(self) -> np.ndarray:
         """For every ``bits`` bits, the id that they start with times 64, plus its length."""
-        entries = np.repeat(self.order.astype(np.uint64) << np.uint64(6) | self.lengths[self.order], self.spans)
-        return np.append(entries, np.ones((1 << self.bits) - len(entries), np.uint64))
-
-    def encode(self, ids: np.ndarray) -> bytes:
-        """A block: number of ids, bit offsets, bit stream."""
-        size = self.lengths[ids]
-        ends = np.cumsum(size)
-        starts = ends - size
-        word, after = starts >> np.uint64(6), (starts & np.uint64(63)) + size
-        over = after > 64  # the code's last bits stand in the next word
-        rest = np.where(over, after - np.uint64(64), 0).astype(np.uint64)
-        code = self.codes[ids]
-        head = np.where(over, code >> rest, code << (np.uint64(64) - np.minimum(after, 64).astype(np.uint64)))
-        stream = np.zeros(int(ends[-1] >> np.uint64(6)) + 2, np.uint64)
-        first = np.flatnonzero(np.diff(word, prepend=np.uint64(2**63)))  # some code starts in every word but the last
-        stream[word[first]] = np.bitwise_or.reduceat(head, first)
-        stream[word[over] + np.uint64(1)] |= code[over] << (np.uint64(64) - rest[over])
-        return np.uint32(len(ids)).tobytes() + starts[::STEP].astype("<u4").tobytes() + stream.astype(">u8").tobytes()
+        entries = np.repeat(self.order << 6 | self.lengths[self.order], self.spans)
+        return np.append(entries, np.ones((1 << self.bits) - len(entries), np.int64))
+
+    def encode(self, portions: list[np.ndarray]) -> list[tuple[bytes, bytes]]:
+        """Of each portion, the bits of its stretches and its codes."""
+        ids, n = np.concatenate(portions).astype(np.int64), np.array([*map(len, portions)])
+        size = self.lengths.take(ids)
+        so_far = np.zeros(len(ids) + 1, np.int64)
+        np.cumsum(size, out=so_far[1:])
+        last = np.cumsum(n)
+        bits = so_far[last] - so_far[last - n]
+        words = -(-bits // 64)
+        word_ends = np.cumsum(words)
+        moved = (word_ends - words) * 64 - so_far[last - n]  # portions start at whole words
+        starts = so_far[:-1] + np.repeat(moved, n)
+        word, after = starts >> 6, ((starts & 63) + size).astype(np.uint64)
+        over = np.flatnonzero(after > 64)  # the code's last bits stand in the next word
+        code = self.codes.take(ids)
+        head = code << (np.uint64(64) - np.minimum(after, np.uint64(64)))
+        rest = after[over] - np.uint64(64)
+        head[over] = code[over] >> rest
+        stream = np.zeros(int(words.sum()), np.uint64)
+        if len(ids):
+            first = np.append(0, np.flatnonzero(word[1:] != word[:-1]) + 1)
+            stream[word[first]] = np.bitwise_or.reduceat(head, first)
+        stream[word[over] + 1] |= code[over] << (np.uint64(64) - rest)
+        data = stream.astype(">u8").tobytes()
+        stretches = [np.diff(so_far[[*range(b - k, b, STRETCH), b]]).astype("<u2").tobytes() for k, b in zip(n.tolist(), last.tolist())]
+        return [(s, data[8 * (b - k):8 * b]) for s, k, b in zip(stretches, words.tolist(), word_ends.tolist())]
 
 
 def decode(block: bytes, table: np.ndarray, bits: int) -> np.ndarray:
-    """The ids of a block.  All stretches between bit offsets advance together, one id at a time."""
-    n = int(np.frombuffer(block, "<u4", 1)[0])
-    stretches = -(-n // STEP)
-    at = np.frombuffer(block, "<u4", stretches, 4).astype(np.uint64)
-    half = np.frombuffer(block, ">u4", offset=4 + 4 * stretches).astype(np.uint64)
-    half = np.append(half, np.zeros(STEP, np.uint64))  # the last stretch may be shorter and read on
-    window = half[:-1] << np.uint64(32) | half[1:]
-    out = np.empty((STEP, stretches), np.uint32)
-    for k in range(STEP):
-        entry = table[window[at >> np.uint64(5)] << (at & np.uint64(31)) >> np.uint64(64 - bits)]
-        out[k] = entry >> np.uint64(6)
-        at += entry & np.uint64(63)
-    return out.T.reshape(-1)[:n]
+    """The ids of a block.  All stretches advance together, one id at a time."""
+    portions = int(np.frombuffer(block, "<u4", 1)[0])
+    n = np.frombuffer(block, "<u4", portions, 4).astype(np.int64)
+    stretches = -(-n // STRETCH)
+    begun = 4 + 4 * portions
+    size = np.frombuffer(block, "<u2", int(stretches.sum()), begun).astype(np.int64)
+    before = np.cumsum(size) - size
+    last = np.cumsum(stretches)
+    own = before[last - stretches]  # bits before each portion
+    words = -(-np.diff(np.append(own, size.sum())) // 64)
+    at = (before + np.repeat((np.cumsum(words) - words) * 64 - own, stretches))
+    length = np.full(len(size), STRETCH)
+    length[last - 1] = n - STRETCH * (stretches - 1)
+    half = np.frombuffer(block, ">u4", offset=begun + 2 * len(size)).astype(np.int64)
+    half = np.append(half, np.zeros(STRETCH, np.int64))  # short stretches read on
+    window, mask = half[:-1] << 32 | half[1:], (1 << bits) - 1
+    out = np.empty((STRETCH, len(size)), np.uint32)
+    for k in range(STRETCH):
+        entry = table.take(window.take(at >> 5) >> (64 - bits - (at & 31)) & mask)
+        out[k] = entry >> 6
+        at += entry & 63
+    return out.T[np.arange(STRETCH) < length[:, None]]
 
 
 def id_counts(tokens: DataFrame) -> np.ndarray:
@@ -113,10 +137,10 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for value in batch.column("ids"):
-                own = np.bincount(np.frombuffer(value.as_buffer() or b"", "<u4"), minlength=len(total))
-                own[:len(total)] += total
-                total = own
+            ids = np.frombuffer(b"".join(v or b"" for v in batch.column("ids").to_pylist()), "<u4")
+            own = np.bincount(ids, minlength=len(total))
+            own[:len(total)] += total
+            total = own
         used = np.flatnonzero(total)
         yield pa.record_batch({"id": pa.array(used, pa.int64()), "n": pa.array(total[used], pa.int64())})
 
@@ -126,69 +150,88 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
     return counts
 
 
-class FileWriter:
-    """Writes the documents of one file block by block; ``close`` appends the footer and returns its index row."""
-
-    def __init__(self, path: str, lengths: np.ndarray):
-        system, name = fs.FileSystem.from_uri(path)
-        system.create_dir(name.rsplit("/", 1)[0], recursive=True)
-        self.path, self.lengths, self.code = path, lengths, Code(lengths)
-        self.out = system.open_output_stream(name, compression=None)
-        self.out.write(MAGIC)
-        self.docs, self.sizes, self.blocks, self.held, self.waiting = [], [], [], [], 0
-
-    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        self.docs.append(doc_id)
-        self.sizes.append(len(ids))
-        self.held.append(ids)
-        self.waiting += len(ids)
-        if self.waiting >= BLOCK_IDS:
-            self.flush(self.waiting // BLOCK_IDS * BLOCK_IDS)
-
-    def flush(self, n: int) -> None:
-        """Write the first ``n`` waiting ids."""
-        ids = np.concatenate([*self.held, np.zeros(0, np.uint32)])
-        for k in range(0, n, BLOCK_IDS):
-            data = self.code.encode(ids[k:min(k + BLOCK_IDS, n)])
-            self.out.write(data)
-            self.blocks.append(len(data))
-        self.held, self.waiting = [ids[n:].copy()], len(ids) - n
-
-    def close(self) -> dict:
-        self.flush(self.waiting)
-        docs = pa.array(self.docs, pa.int64())
-        parts = [docs.is_null().to_numpy(False).astype("u1").tobytes() + docs.fill_null(0).to_numpy().astype("<i8").tobytes()
-                 + np.array(self.sizes, "<i8").tobytes(), self.lengths.tobytes(), np.array(self.blocks, "<i8").tobytes()]
-        parts = [zlib.compress(p, 1) for p in parts]
-        self.out.write(b"".join(parts) + np.array([*map(len, parts)], "<i8").tobytes())
-        size = self.out.tell()
-        self.out.close()
-        return {"file": self.path, "documents": len(self.docs), "ids": sum(self.sizes), "bytes": size}
+def _portions(lengths: np.ndarray, bounds: list[int]):
+    """Encodes documents in portions; ``part`` is the file that each belongs to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, rows, portions = Code(lengths), [], []
+
+        def encoded() -> pa.RecordBatch:
+            part, doc_id, row_id, portion = zip(*rows)
+            stretches, codes = zip(*code.encode(portions))
+            columns = part, doc_id, row_id, portion, [*map(len, portions)], stretches, codes
+            kinds = pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()
+            names = [field.split()[0] for field in PORTION.split(", ")]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
+
+        for batch in batches:
+            held = 0
+            for doc_id, row_id, data in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row_id", "ids"))):
+                ids = np.frombuffer(data or b"", "<u4")
+                part = 0 if doc_id is None else int(np.searchsorted(bounds, doc_id))
+                for k in range(0, max(len(ids), 1), BLOCK_IDS):
+                    rows.append((part, doc_id, row_id, k // BLOCK_IDS))
+                    portions.append(ids[k:k + BLOCK_IDS])
+                    held += len(portions[-1])
+                    if held >= BLOCK_IDS:
+                        yield encoded()
+                        rows, portions, held = [], [], 0
+            if rows:
+                yield encoded()
+                rows, portions = [], []
+
+    return run
+
+
+def _write_file(path: str, rows: pa.Table, lengths: np.ndarray) -> dict:
+    """Write the encoded documents of one file in order; returns its index row."""
+    order = [(c, "ascending") for c in ("doc_id", "row_id", "portion")]
+    rows = rows.take(pc.sort_indices(rows, order, null_placement="at_start"))
+    doc_ids, first = rows["doc_id"].combine_chunks(), np.flatnonzero(rows["portion"].to_numpy() == 0)
+    n = rows["n"].to_numpy()
+    docs, sizes = doc_ids.take(pa.array(first)), np.add.reduceat(n, first)
+    system, name = fs.FileSystem.from_uri(path)
+    system.create_dir(name.rsplit("/", 1)[0], recursive=True)
+    blocks, filled = [], np.flatnonzero(n)
+    edges = np.flatnonzero(np.diff(np.cumsum(n[filled]) // BLOCK_IDS, prepend=-1)).tolist()
+    with system.open_output_stream(name, compression=None) as out:
+        out.write(MAGIC)
+        for a, b in zip(edges, [*edges[1:], len(filled)]):
+            own = filled[a:b]
+            part = rows.slice(own[0], own[-1] + 1 - own[0])
+            block = b"".join([np.array([len(own), *n[own]], "<u4").tobytes(), *part["stretches"].to_pylist(), *part["codes"].to_pylist()])
+            out.write(block)
+            blocks.append(len(block))
+        footer = [zlib.compress(p, 1) for p in (
+            docs.is_null().to_numpy(False).astype("u1").tobytes() + docs.fill_null(0).to_numpy().astype("<i8").tobytes()
+            + sizes.astype("<i8").tobytes(), lengths.tobytes(), np.array(blocks, "<i8").tobytes())]
+        out.write(b"".join(footer) + np.array([*map(len, footer)], "<i8").tobytes())
+        size = out.tell()
+    return {"part": rows["part"][0].as_py(), "file": path, "documents": len(docs), "ids": int(n.sum()), "bytes": size}
 
 
 def write_files(tokens: DataFrame, folder: str) -> DataFrame:
     """Write ``doc_id, ids`` to files in ``folder``, a place that all executors share; returns their index.
 
     ``ids`` are little-endian 32-bit numbers; null counts as empty.  The files follow each other in ascending
-    order of doc_id, and so do the documents in a file: null first, repeated ids by a checksum of their content.
+    order of doc_id, and so do the documents in a file, null first; rows with one id stay rows of their own.
     The index is written beside the files.  A task that runs again writes a new file, and only those of
     finished tasks are in the index; no rows give an empty index."""
-    rows = stored(tokens.select(F.col("doc_id").cast("bigint").alias("doc_id"), "ids"), "token_ids")
+    # Written once, the row numbers stay the same whenever a later task runs again.
+    rows = stored(tokens.select(F.col("doc_id").cast("bigint").alias("doc_id"), "ids",
+                                F.monotonically_increasing_id().alias("row_id")), "token_ids")
     counts = id_counts(rows)
     lengths = code_lengths(counts)
+    files = max(1, -(-int(counts.sum()) // FILE_IDS))
+    cuts = [k / files for k in range(1, files)]
+    bounds = rows.agg(F.percentile_approx("doc_id", cuts, 100 * files)).first()[0] if cuts else []
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, writer = TaskContext.get(), None
-        for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
-                writer = writer or FileWriter(f"{folder}/ids-{task.partitionId():06d}-{task.taskAttemptId()}.huff", lengths)
-                writer.add(doc_id, np.frombuffer(ids or b"", "<u4"))
-        if writer:
-            yield pa.RecordBatch.from_pylist([{"part": task.partitionId(), **writer.close()}])
+    def write(group: pa.Table) -> pa.Table:
+        task = TaskContext.get()
+        path = f"{folder}/ids-{group['part'][0].as_py():06d}-{task.taskAttemptId()}.huff"
+        return pa.Table.from_pylist([_write_file(path, group, lengths)])
 
-    files = max(1, -(-int(counts.sum()) // FILE_IDS))
-    order = ("doc_id", F.crc32("ids"))
-    rows.repartitionByRange(files, *order).sortWithinPartitions(*order).mapInArrow(run, INDEX).write.parquet(f"{folder}/index")
+    encoded = rows.mapInArrow(_portions(lengths, bounds or []), PORTION)
+    encoded.groupBy("part").applyInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return tokens.sparkSession.read.schema(INDEX).parquet(f"{folder}/index")
 
 
