@@ -15,7 +15,7 @@ from adlytics.operators import analytics, audits, checks, contracts, currency, j
 from adlytics.plans import loads
 from adlytics.plans.models import Models
 from adlytics.settings import DEFAULT
-from adlytics.sources import writers
+from adlytics.sources import catalogue, writers
 from adlytics.streaming import ingest
 
 # Day the raw-data window checks and the freshness report are evaluated on.
@@ -305,19 +305,14 @@ def _staged_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def incremental_insights_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing history replayed batch by batch (strict bound), written as the staged table."""
-    path = writers.new_scratch(spark, "staged_insights_incremental")
-    replayed = loads.replay_incremental(_m(spark, folder).raw_insights, DEFAULT, lookback_days=0)
-    writers.write_table(replayed, path, "date_day", ("account_id", "campaign_id"))
-    return writers.read_table(replayed, path)
+    """The staged table after loading every landing day in order, each adding only newer report days."""
+    return loads.load_history(spark, _m(spark, folder).raw_insights, f"{catalogue.new_database(spark, 'staging')}.staged_insights")
 
 
 def incremental_insights_load_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """As the incremental load, reprocessing the last three staged days on every batch."""
-    path = writers.new_scratch(spark, "staged_insights_lookback")
-    replayed = loads.replay_incremental(_m(spark, folder).raw_insights, DEFAULT, lookback_days=3)
-    writers.write_table(replayed, path, "date_day", ("account_id", "campaign_id"))
-    return writers.read_table(replayed, path)
+    return loads.load_history(spark, _m(spark, folder).raw_insights, f"{catalogue.new_database(spark, 'staging')}.staged_insights",
+                              lookback_days=3)
 
 
 def insights_backfill_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,7 +322,7 @@ def insights_backfill_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_reporting_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.refresh_reporting_tables(spark, folder, writers.new_scratch(spark, "reporting"), DEFAULT)
+    return loads.refresh_reporting_tables(spark, folder, catalogue.new_database(spark, "reporting"), DEFAULT)
 
 
 def _landed(spark: SparkSession, folder: str) -> str:
@@ -374,9 +369,9 @@ def streaming_account_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the nine tables, then evaluate every declared check on what was written."""
-    target = writers.new_scratch(spark, "reporting")
-    loads.refresh_reporting_tables(spark, folder, target, DEFAULT)
-    tables = {name: spark.read.parquet(f"{target}/{name}") for name in contracts.TABLES}
+    database = catalogue.new_database(spark, "reporting")
+    loads.refresh_reporting_tables(spark, folder, database, DEFAULT)
+    tables = {name: spark.table(f"{database}.{name}") for name in contracts.TABLES}
     return contracts.contract_report(spark, tables, AS_OF)
 
 

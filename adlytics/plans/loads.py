@@ -4,14 +4,15 @@ and the daily refresh of every reporting table.
 Incremental rule: before a batch, the bound is the newest staged day; the batch
 keeps rows dated after ``bound - lookback_days`` (all rows when the table is
 empty), applies every staging rule to those rows alone, and upserts by
-``insights_key``.  The bound is read from the progress log, which is written
-only after a batch commits, so a batch that failed half-way is simply rerun.
+``insights_key``.  Tables are published in one step, together with a note of the
+batch, so a load that failed half-way has changed nothing and is simply rerun.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from adlytics.functions import sqltext as q
 from adlytics.operators import currency, marts, metrics, staging
 from adlytics.operators.profiling import utc_day
 from adlytics.settings import DEFAULT, Settings
-from adlytics.sources import writers
+from adlytics.sources import catalogue, writers
 from adlytics.sources.readers import Tables
 
 DAY_MICROS = 86_400_000_000
@@ -38,65 +39,70 @@ def sync_day(raw: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ stateful loader
 
-def newest_staged_day(spark: SparkSession, path: str) -> dt.date | None:
-    progress = writers.read_progress(spark, path)
-    if progress is not None:
-        return progress.agg(F.max("bound")).first()[0]
-    if writers.table_exists(spark, path):
-        newest = spark.read.parquet(path).agg(F.max("date_day")).first()[0]
-        # No progress row vouches for what is stored, so its newest day may be incomplete: load it again.
-        return newest and newest - dt.timedelta(days=1)
-    return None
-
-
-def incremental_slice(spark: SparkSession, raw: DataFrame, path: str,
+def incremental_slice(spark: SparkSession, raw: DataFrame, table: str, batch_day: dt.date,
                       lookback_days: int = 0) -> tuple[DataFrame, dt.date | None]:
-    """Rows of ``raw`` newer than the stored table's bound less ``lookback_days`` (all rows
-    when nothing is stored yet), with that bound.  The bound is a literal, so the
-    filter reaches the scan and prunes date partitions of a partitioned source."""
-    bound = newest_staged_day(spark, path)
+    """Rows of ``raw`` newer than the table's bound less ``lookback_days`` (all rows when nothing
+    is stored yet), with that bound: the newest staged day before this batch.
+
+    A batch that runs again, perhaps with rows that landed since, keeps the bound of its first run.
+    The bound is a literal, so the filter reaches the scan and prunes date partitions of a partitioned source."""
+    noted = catalogue.notes(spark, table)
+    if noted.get("batch_day") == batch_day.isoformat() and "bound" in noted:
+        bound = dt.date.fromisoformat(noted["bound"]) if noted["bound"] else None
+    else:
+        bound = spark.table(table).agg(F.max("date_day")).first()[0] if noted else None
     if bound is None:
         return raw, None
     return raw.where(F.col("date") > F.lit(bound - dt.timedelta(days=lookback_days))), bound
 
 
-def load_batch(spark: SparkSession, batch: DataFrame, path: str, batch_day: dt.date,
-               settings: Settings = DEFAULT, lookback_days: int = 0, stamp: Column | None = None) -> dt.date | None:
-    """Stage one landed batch onto the table at ``path``; returns the new bound.
+def load_batch(spark: SparkSession, batch: DataFrame, table: str, batch_day: dt.date,
+               settings: Settings = DEFAULT, lookback_days: int = 0, stamp: Column | None = None) -> DataFrame:
+    """Stage one landed batch onto the named table; returns the table.
 
     ``stamp`` is the load time of its rows, by default the end of the landing day.
 
     Rows dated after ``bound - lookback_days`` are deduplicated and validated on
     their own; surviving winners replace stored rows with the same key."""
-    rows, bound = incremental_slice(spark, batch, path, lookback_days)
+    rows, bound = incremental_slice(spark, batch, table, batch_day, lookback_days)
     staged = staging.staged_insights(rows, settings, midnight_after(F.lit(batch_day)) if stamp is None else stamp)
-    # Written once to the shared scratch folder: a first load may be larger than the executors' disks.
-    scratch = writers.new_scratch(spark, "batch")
-    staged.write.parquet(scratch)
-    staged = spark.read.schema(staged.schema).parquet(scratch)
-    newest = staged.agg(F.max("date_day")).first()[0]
-    if newest is not None:
-        writers.upsert(spark, staged, path)
-    fs, own_copy = writers._fs(spark, scratch)
-    fs.delete(own_copy, True)
-    new_bound = max([d for d in (bound, newest) if d is not None], default=None)
-    if new_bound is not None:
-        writers.record_progress(spark, path, batch_day=batch_day, bound=new_bound)
-    return new_bound
-
-
-def load_batches(spark: SparkSession, raw: DataFrame, path: str, settings: Settings = DEFAULT,
-                 lookback_days: int = 0) -> None:
-    """Load every landing day of ``raw`` in order, resuming after the last committed batch."""
-    progress = writers.read_progress(spark, path)
-    done = progress.agg(F.max("batch_day")).first()[0] if progress is not None else None
+    days = []
+    if catalogue.exists(spark, table):  # a first load writes all its days
+        days = [str(d) for d, in rows.select("date").where(F.col("date") >= F.lit(settings.start_date)).distinct().collect()]
+    return catalogue.upsert(staged, table, days, noted={"batch_day": batch_day.isoformat(), "bound": str(bound or "")})
+
+
+def load_batches(spark: SparkSession, raw: DataFrame, table: str, settings: Settings = DEFAULT,
+                 lookback_days: int = 0) -> DataFrame:
+    """Load every landing day of ``raw`` in order; returns the table.
+
+    Resumes with the newest batch loaded before, because more rows may have landed on its day."""
+    done = catalogue.notes(spark, table).get("batch_day")
     with_day = sync_day(raw)
-    days = [r[0] for r in with_day.select("_batch").distinct().orderBy("_batch").collect()]
+    days = [d for d, in with_day.select("_batch").distinct().orderBy("_batch").collect()]
     for day in days:
-        if done is not None and day <= done:
-            continue
-        load_batch(spark, with_day.where(F.col("_batch") == F.lit(day)).drop("_batch"), path, day, settings,
-                   lookback_days)
+        if done is None or day.isoformat() >= done:
+            # Literal times reach the scan, so a batch reads only files that hold its day.
+            start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+            landed = raw.where((F.col("synced_at") >= F.lit(start)) & (F.col("synced_at") < F.lit(start + dt.timedelta(days=1))))
+            load_batch(spark, landed, table, day, settings, lookback_days)
+    return spark.table(table)
+
+
+def load_history(spark: SparkSession, raw: DataFrame, table: str, settings: Settings = DEFAULT, lookback_days: int = 0,
+                 single_batches: int = 2) -> DataFrame:
+    """Bring the named table up to date with everything that has landed; returns the table.
+
+    A table that doesn't exist yet gets all landing days but the newest ``single_batches`` in one job; these,
+    and on later runs all that landed since, are loaded one by one."""
+    if not catalogue.exists(spark, table):
+        landed = sync_day(raw).select("_batch").distinct().orderBy(F.desc("_batch")).limit(single_batches + 1).collect()
+        if len(landed) > single_batches:
+            last = landed[-1][0]
+            known = replay_incremental(raw.where(F.col("synced_at") < midnight_after(F.lit(last))), settings, lookback_days)
+            catalogue.publish(known, table, "date_day", ("account_id", "campaign_id"),
+                              noted={"batch_day": (last + dt.timedelta(days=1)).isoformat()})
+    return load_batches(spark, raw, table, settings, lookback_days)
 
 
 # ------------------------------------------------------------------ whole-history replay
@@ -172,35 +178,27 @@ MART_LAYOUT = {
 }
 
 
-def refresh_reporting_tables(spark: SparkSession, folder: str, target: str,
+def refresh_reporting_tables(spark: SparkSession, source: str, database: str,
                              settings: Settings = DEFAULT) -> DataFrame:
-    """Stage new insights, rebuild dimensions and marts, write every table under ``target``.
-
-    The rate table is written first.  Ad-day metrics are written once and the
-    three marts read that table, so staging and conversion run once.  Returns
-    (table_name, row_count) per written table, counted from what was written.
-    """
-    tables = Tables(spark, folder)
-    written: list[str] = []
+    """Stage new insights, rebuild dimensions and marts, and publish every table in ``database``.
 
-    def out(name: str) -> str:
-        return f"{target.rstrip('/')}/{name}"
+    ``source`` is the folder or the database of the raw exports.  The rate table is written first.  Ad-day
+    metrics are written once and the three marts read that table, so staging and conversion run once.  Each
+    table is replaced in one step, so readers always find a complete one, and a stopped refresh is completed by
+    the next.  Returns (table_name, row_count) per table, counted from what was written."""
+    tables = Tables(spark, source)
+    written: dict[str, DataFrame] = {}
 
     def publish(name: str, df: DataFrame, partition_by=None, cluster_by=()):
-        writers.write_table(df, out(name), partition_by, cluster_by)
-        written.append(name)
-        return writers.read_table(df, out(name))
+        written[name] = catalogue.publish(df, f"{database}.{name}", partition_by, cluster_by)
+        return written[name]
 
     # The cleaned rate lookup is written first; it is an input of the tables, not one of them.
-    writers.write_table(currency.forward_fill_rates(tables.rates()), out("_rates"), None)
-    rates = spark.read.parquet(out("_rates"))
-    raw = tables.insights
+    rates = catalogue.publish(currency.forward_fill_rates(tables.rates()), f"{database}.filled_rates")
     # Every published table carries the time of this load.
     stamp = staging.loaded_at(settings)
-    load_batch(spark, raw, out("staged_insights"), dt.date.today(), settings, stamp=stamp)
-    written.append("staged_insights")
-    staged = writers.read_table(staging.staged_insights(raw.limit(0), settings).select(*staging.STAGED_COLUMNS),
-                                out("staged_insights"))
+    staged = written["staged_insights"] = load_batch(
+        spark, tables.insights, f"{database}.staged_insights", dt.datetime.now(dt.timezone.utc).date(), settings, stamp=stamp)
     publish("campaign_dimension", staging.campaign_dimension(tables.raw("campaign_snapshots"), settings)
             .select(*staging.CAMPAIGN_DIMENSION_COLUMNS).withColumn("_loaded_at", stamp))
     publish("ad_dimension", staging.ad_dimension(tables.raw("ad_snapshots"), settings).withColumn("_loaded_at", stamp))
@@ -214,12 +212,9 @@ def refresh_reporting_tables(spark: SparkSession, folder: str, target: str,
     publish("audience_metrics", marts.audience_metrics(tables.raw("audience_demographics"),
                                                       tables.raw("audience_locations"), settings),
             *MART_LAYOUT["audience_metrics"])
-    counts = None
-    for name in written:
-        rows = spark.read.parquet(out(name)) if writers.table_exists(spark, out(name)) else spark.range(0)
-        part = rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    return reduce(DataFrame.unionByName, (
+        table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, table in written.items()))
 
 
 # ------------------------------------------------------------------ the replay in plain SQL

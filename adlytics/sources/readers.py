@@ -24,7 +24,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_with_schema(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` imposing ``schema``; raise if a declared column is missing."""
+    """Read ``path`` imposing ``schema``; raise if a declared column is missing.
+
+    With ``fmt`` "table", ``path`` is a name in the catalogue, whose columns are cast to the declared types."""
+    if fmt == "table":
+        table = spark.table(path)
+        missing = [f.name for f in schema.fields if f.name not in table.columns]
+        if missing:
+            raise SchemaMismatch(f"{path} lacks declared columns {missing}")
+        return table.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
@@ -59,16 +67,23 @@ def read_rates(spark: SparkSession, location: str, fmt: str = "parquet") -> Data
 
 
 class Tables:
-    """The raw tables of one landing folder, read lazily with declared schemas."""
+    """The raw tables of one landing folder or catalogue database, read lazily with declared schemas.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    A source without a slash is a database."""
+
+    def __init__(self, spark: SparkSession, source: str):
+        self.spark, self.source = spark, source
+
+    def _place(self, kind: str) -> tuple[str, str]:
+        if "/" in self.source:
+            return table_path(self.source, kind), "parquet"
+        return f"{self.source}.{kind}", "table"
 
     def raw(self, kind: str) -> DataFrame:
-        return read_source(self.spark, kind, table_path(self.folder, kind))
+        return read_source(self.spark, kind, *self._place(kind))
 
     def rates(self) -> DataFrame:
-        return read_rates(self.spark, table_path(self.folder, "exchange_rates"))
+        return read_rates(self.spark, *self._place("exchange_rates"))
 
     @property
     def insights(self) -> DataFrame:

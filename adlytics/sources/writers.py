@@ -155,34 +155,6 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str = "insight
     fs.delete(staging_dir, True)
 
 
-def record_progress(spark: SparkSession, path: str, **values) -> None:
-    """Append one progress row (a committed step) to the table's progress log."""
-    row = spark.createDataFrame([tuple(values.values())], ", ".join(
-        f"{k} {_ddl(v)}" for k, v in values.items()))
-    row.write.mode("append").parquet(f"{path.rstrip('/')}_progress")
-
-
-def read_progress(spark: SparkSession, path: str) -> DataFrame | None:
-    log = f"{path.rstrip('/')}_progress"
-    return spark.read.parquet(log) if table_exists(spark, log) else None
-
-
-def _ddl(v) -> str:
-    import datetime as dt
-
-    if isinstance(v, bool):
-        return "boolean"
-    if isinstance(v, int):
-        return "bigint"
-    if isinstance(v, float):
-        return "double"
-    if isinstance(v, dt.datetime):
-        return "timestamp"
-    if isinstance(v, dt.date):
-        return "date"
-    return "string"
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -202,6 +174,12 @@ def done_markers(spark: SparkSession, log_dir: str) -> set[str]:
     return {s.getPath().getName() for s in fs.listStatus(p)}
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in ``path``."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def write_partition(df: DataFrame, path: str, partition_by: str, value, cluster_by=()) -> None:
     """Replace one partition folder (``<path>/<column>=<value>``) with ``df``'s rows."""
     out = df.drop(partition_by)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adlytics import Settings
 from adlytics.operators import staging
 from adlytics.plans import loads
+from adlytics.sources import catalogue
 from adlytics.sources.readers import SchemaMismatch
 from rows import UTC, insights
 
@@ -47,6 +48,10 @@ def table(spark, path):
     return spark.read.parquet(path).select(*staging.STAGED_COLUMNS)
 
 
+def named(spark, label):
+    return f"{catalogue.new_database(spark, label)}.staged_insights"
+
+
 def keyed(df):
     return sorted((r.insights_key, r.spend, r._loaded_at) for r in df.collect())
 
@@ -54,11 +59,10 @@ def keyed(df):
 @pytest.mark.parametrize("lookback", [0, 3])
 def test_batch_loop_equals_replay(spark, lookback):
     raw = insights(spark, HISTORY)
-    path = os.path.join(scratch("loop"), "staged")
-    loads.load_batches(spark, raw, path, S, lookback_days=lookback)
-    looped = table(spark, path)
+    looped = loads.load_batches(spark, raw, named(spark, "loop"), S, lookback_days=lookback)
     replayed = loads.replay_incremental(raw, S, lookback_days=lookback)
     assert keyed(looped) == keyed(replayed)
+    assert keyed(loads.load_history(spark, raw, named(spark, "history"), S, lookback_days=lookback)) == keyed(replayed)
     spends = {(r.date_day, r.ad_id): r.spend for r in looped.collect()}
     if lookback == 0:
         # late and restated rows for days at or before the bound never load
@@ -73,34 +77,32 @@ def test_batch_loop_equals_replay(spark, lookback):
 
 def test_rerun_and_restart_change_nothing(spark):
     raw = insights(spark, HISTORY)
-    full = os.path.join(scratch("full"), "staged")
-    loads.load_batches(spark, raw, full, S)
-    before = keyed(table(spark, full))
-    loads.load_batches(spark, raw, full, S)
-    assert keyed(table(spark, full)) == before
-    part = os.path.join(scratch("part"), "staged")
-    first = raw.where(F.col("synced_at") < F.lit(ts(4)))
-    loads.load_batches(spark, first, part, S)
-    loads.load_batches(spark, raw, part, S)
-    assert keyed(table(spark, part)) == before
+    full, part = named(spark, "full"), named(spark, "part")
+    before = keyed(loads.load_batches(spark, raw, full, S))
+    assert keyed(loads.load_batches(spark, raw, full, S)) == before
+    loads.load_batches(spark, raw.where(F.col("synced_at") < F.lit(ts(4))), part, S)
+    assert keyed(loads.load_batches(spark, raw, part, S)) == before
+    # Rows that land later on a day loaded before still count.
+    late = named(spark, "late")
+    loads.load_batches(spark, raw.where((F.col("synced_at") < F.lit(ts(5))) | (F.col("date") == F.lit(D(2024, 1, 3)))), late, S)
+    loads.load_batches(spark, raw.where(F.col("synced_at") < F.lit(ts(5, 20))), late, S)
+    assert keyed(loads.load_batches(spark, raw, late, S)) == before
 
 
 def test_schema_change_fails(spark):
     raw = insights(spark, HISTORY[:3])
-    path = os.path.join(scratch("schema"), "staged")
-    loads.load_batches(spark, raw, path, S)
+    name = named(spark, "schema")
+    loads.load_batches(spark, raw, name, S)
     bad = staging.staged_insights(raw, S).withColumn("spend", F.col("spend").cast("string"))
     with pytest.raises(SchemaMismatch):
-        loads.writers.upsert(spark, bad, path)
+        catalogue.upsert(bad, name, ["2024-01-01"])
 
 
 def test_empty_target_gets_full_load(spark):
     raw = insights(spark, HISTORY)
-    path = os.path.join(scratch("one"), "staged")
-    loads.load_batch(spark, raw, path, D(2024, 2, 1), S)
+    loaded = loads.load_batch(spark, raw, named(spark, "one"), D(2024, 2, 1), S)
     want = staging.staged_insights(raw, S)
-    assert sorted(r.insights_key for r in table(spark, path).collect()) == sorted(
-        r.insights_key for r in want.collect())
+    assert sorted(r.insights_key for r in loaded.collect()) == sorted(r.insights_key for r in want.collect())
 
 
 def test_backfill_equals_full_stage_and_resumes(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adlytics.operators import analytics, staging
 from adlytics.plans import loads
-from adlytics.sources import readers, writers
+from adlytics.sources import catalogue, readers, writers
 from adlytics.sources.schemas import EXCHANGE_RATES
 
 SCHEMA = "date_day date, insights_key string, n long"
@@ -46,18 +46,52 @@ def test_a_table_without_rows_can_be_read(spark, tmp_path):
     assert writers.read_table(table(spark), path).count() == 0
 
 
-def test_a_first_load_that_stopped_half_way_is_completed(spark, sf0001, tmp_path):
+def stopped(*_):
+    raise RuntimeError("the job was stopped")
+
+
+def test_a_first_load_that_stopped_half_way_is_completed(spark, sf0001, monkeypatch):
     raw = readers.Tables(spark, sf0001).insights
-    whole, broken = str(tmp_path / "whole"), str(tmp_path / "broken")
+    whole, broken = (f"{catalogue.new_database(spark, 'first')}.staged" for _ in range(2))
     day = dt.date(2024, 3, 1)
     batch = raw.where(F.col("date").between("2024-02-20", "2024-02-22"))
-    loads.load_batch(spark, batch, whole, day)
-    # Days before the newest are complete, the newest lacks rows, and no progress was recorded.
-    stored = spark.read.parquet(whole)
-    stored.where("date_day < '2024-02-22' or hash(insights_key) % 2 = 0").write.partitionBy("date_day").parquet(broken)
-    loads.load_batch(spark, batch, broken, day)
-    keys = lambda p: sorted(r[0] for r in spark.read.parquet(p).select("insights_key").collect())
-    assert keys(broken) == keys(whole)
+    keys = lambda t: sorted(r[0] for r in t.select("insights_key").collect())
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(catalogue, "_switch", stopped)
+        loads.load_batch(spark, batch, broken, day)
+    assert not catalogue.exists(spark, broken)
+    assert keys(loads.load_batch(spark, batch, broken, day)) == keys(loads.load_batch(spark, batch, whole, day))
+
+
+def test_readers_keep_the_old_table_until_the_new_one_is_complete(spark, monkeypatch):
+    name = f"{catalogue.new_database(spark, 'gap')}.t"
+    rows = lambda: sorted((r.date_day.day, r.insights_key, r.n) for r in spark.table(name).collect())
+    catalogue.publish(table(spark, (1, "a", 1), (2, "b", 1), (3, "c", 1)), name, "date_day")
+    files = set(spark.table(name).where("date_day = '2024-01-01'").inputFiles())
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(catalogue, "_switch", stopped)
+        catalogue.publish(table(spark, (2, "b", 5)), name, "date_day", days=["2024-01-02", "2024-01-03"])
+    assert rows() == [(1, "a", 1), (2, "b", 1), (3, "c", 1)]
+    # The run after it replaces one day, drops the one without rows and leaves the other's files alone.
+    catalogue.publish(table(spark, (2, "b", 5)), name, "date_day", days=["2024-01-02", "2024-01-03"])
+    assert rows() == [(1, "a", 1), (2, "b", 5)]
+    assert files <= set(spark.table(name).inputFiles())
+    # A table may be rewritten from itself.
+    catalogue.publish(spark.table(name).withColumn("n", F.col("n") + 1), name, "date_day")
+    assert rows() == [(1, "a", 2), (2, "b", 6)]
+    catalogue.publish(table(spark), name, "date_day")
+    assert rows() == []
+
+
+def test_sources_can_be_named_tables(spark, sf0001):
+    database = catalogue.new_database(spark, "raw")
+    rates = spark.read.parquet(f"{sf0001}/exchange_rates.parquet")
+    catalogue.publish(rates.withColumn("extra", F.lit(1)), f"{database}.exchange_rates")
+    by_name, by_path = (readers.Tables(spark, source).rates() for source in (database, sf0001))
+    assert by_name.schema == by_path.schema and by_name.exceptAll(by_path).count() == 0 and by_name.count() == by_path.count()
+    with pytest.raises(readers.SchemaMismatch):
+        catalogue.publish(rates.drop("source"), f"{database}.ad_insights")
+        readers.Tables(spark, database).insights
 
 
 def test_scratch_must_be_shared_on_a_cluster():
@@ -82,7 +116,7 @@ def test_a_jump_after_flat_spend_is_an_anomaly(spark):
     assert found == ["Not Judged"] * 7 + ["Normal"] * 23 + ["Spend Spike"]
 
 
-def test_staged_columns_survive_an_empty_source(spark, sf0001, tmp_path):
+def test_staged_columns_survive_an_empty_source(spark, sf0001):
     empty = readers.Tables(spark, sf0001).insights.limit(0)
-    assert loads.load_batch(spark, empty, str(tmp_path / "t"), dt.date(2024, 1, 1)) is None
-    assert writers.read_table(staging.staged_insights(empty), str(tmp_path / "t")).count() == 0
+    loaded = loads.load_batch(spark, empty, f"{catalogue.new_database(spark, 'none')}.staged", dt.date(2024, 1, 1))
+    assert loaded.count() == 0 and loaded.columns == staging.staged_insights(empty).columns
