@@ -18,9 +18,9 @@ from adlytics.sources.readers import Tables
 
 
 class Models:
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT):
+    def __init__(self, spark: SparkSession, source: str, settings: Settings = DEFAULT):
         self.spark, self.settings = spark, settings
-        self.tables = Tables(spark, folder)
+        self.tables = Tables(spark, source)
         self._daily_override: DataFrame | None = None
 
     # sources
