@@ -1,9 +1,9 @@
 """Conversations from messages that quote each other.
 
 Mail and forum messages carry what they answer as quoted lines (``> text``, ``> > older text``).  Each
-message is parted into its own lines and passages by quote level.  Normalised passages are hashed and
-joined to the latest earlier message that wrote them, which gives every message the one it answers;
-following the answers to their start gives conversations, in reply order and without the quotes.
+message is parted into its own lines and passages by quote level.  Normalised passages, and all passages of a
+level together, are hashed and joined to the latest earlier message that wrote them.  A message answers the one
+that so wrote most of what it quotes, where rare passages count for more than common ones; following the answers to their start gives conversations, in reply order and without the quotes.
 All steps are DataFrame operations.
 """
 
@@ -18,7 +18,7 @@ from adlytics.llm.vectors import ranked
 
 def with_passages(messages: DataFrame) -> DataFrame:
     """``messages`` with ``own_text``, the lines that quote nothing, and ``passages``, an array of level
-    and hash for each run of lines of one level; a blank line ends a passage."""
+    and hash for each run of lines of one level, and for all runs of a level together; a blank line ends a run."""
     mark = lambda line: F.regexp_extract(line, r"^(?: ?>)*", 0)
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), r"\r?\n"), lambda line: F.struct(
         F.length(F.regexp_replace(mark(line), "[^>]", "")).alias("level"),
@@ -33,27 +33,34 @@ def with_passages(messages: DataFrame) -> DataFrame:
         line(start)["level"].alias("level"), plain(F.transform(run(start, k), lambda x: x["words"])).alias("words")))
     hashed = F.transform(F.filter(passages, lambda p: p["words"] != ""), lambda p: F.struct(
         p["level"].alias("level"), F.md5(p["words"].cast("binary")).alias("hash")))
+    whole = lambda level: F.struct(level.alias("level"), F.md5(F.array_join(F.transform(F.filter(
+        "_hashed", lambda p: p["level"] == level), lambda p: p["hash"]), " ").cast("binary")).alias("hash"))
+    levels = F.array_distinct(F.transform("_hashed", lambda p: p["level"]))
     own = F.array_join(F.transform(F.filter("_lines", lambda x: x["level"] == 0), lambda x: x["words"]), "\n")
-    return step.withColumn("own_text", F.regexp_replace(own, r"^\s+|\s+$", "")).withColumn("passages", hashed).drop(
-        "_lines", "_starts")
+    return step.withColumn("own_text", F.regexp_replace(own, r"^\s+|\s+$", "")).withColumn("_hashed", hashed).withColumn(
+        "passages", F.concat("_hashed", F.transform(levels, whole))).drop("_lines", "_starts", "_hashed")
 
 
 def answered_messages(parted: DataFrame, period: int) -> DataFrame:
-    """``message_id, parent_id``: the latest earlier message that wrote a quoted passage of the lowest level found.
+    """``message_id, parent_id``: the earlier message that wrote most of the lowest quote level found.
 
-    A passage that very many messages hold is looked up period by period, never in one task."""
+    Each quoted passage speaks for the latest earlier message that wrote it, by one over the number of messages
+    that ever did; of equal ones the later message counts.  A passage that very many messages hold is looked up
+    period by period, never in one task."""
     all_passages = parted.select("message_id", "sent", F.explode("passages").alias("p")).select(
-        "message_id", "sent", F.floor(F.col("sent") / period).alias("period"), "p.level", "p.hash")
+        "message_id", "sent", F.floor(F.col("sent") / period).alias("period"), "p.level", "p.hash").distinct()
     written = F.when(F.col("level") == 0, F.struct("sent", "message_id"))
     near = Window.partitionBy("hash", "period").orderBy("sent").rangeBetween(Window.unboundedPreceding, -1)
     looked = stored(all_passages.withColumn("source", F.max(written).over(near)), "quotes")
     # What earlier periods hold: one row per passage and period.
     before = Window.partitionBy("hash").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    older = looked.groupBy("hash", "period").agg(F.max(written).alias("last")).select(
-        "hash", "period", F.max("last").over(before).alias("older"))
+    older = looked.groupBy("hash", "period").agg(F.max(written).alias("last"), F.count(written).alias("n")).select(
+        "hash", "period", F.max("last").over(before).alias("older"), F.sum("n").over(Window.partitionBy("hash")).alias("writers"))
     found = looked.where("level > 0").join(older, ["hash", "period"]).withColumn("source", F.coalesce("source", "older"))
-    return (found.where(F.col("source").isNotNull()).groupBy("message_id")
-            .agg(F.max(F.struct(-F.col("level"), "source.sent", "source.message_id")).alias("best"))
+    # Whole millionths add up to the same in any order.
+    score = F.sum(F.floor(1_000_000 / F.col("writers")))
+    return (found.where(F.col("source").isNotNull()).groupBy("message_id", "level", "source").agg(score.alias("score"))
+            .groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "score", "source.sent", "source.message_id")).alias("best"))
             .select("message_id", F.col("best.message_id").alias("parent_id")))
 
 
