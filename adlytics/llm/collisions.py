@@ -14,6 +14,7 @@ square of the number of different vectors; they are operations on single bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import comb, erf, sqrt
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from adlytics.llm.components import connected_components, merge_labels
 from adlytics.llm.storage import stored
-from adlytics.llm.vectors import matrix, packed_vectors, ranked
+from adlytics.llm.vectors import matrix, ranked, vectors_by_length
 
 LINES = 32
 #: The window's half width, in deviations of the difference of a pair at the threshold.
@@ -123,9 +124,17 @@ def near_duplicate_vectors(table: DataFrame, similarity: float = 0.9, recall: fl
     """Every row's links and component: ``vec_id, n_links, component_id, kept``.
 
     ``table`` has ``vec_id`` and ``embedding``.  Rows link at a cosine of ``similarity`` or more;
-    ``component_id`` is the smallest vec_id reachable over links, and ``kept`` marks that row.  Unusable
-    vectors (see ``packed_vectors``) link with nothing.  An empty table gives an empty result."""
-    vectors = packed_vectors(table)
+    ``component_id`` is the smallest vec_id reachable over links, and ``kept`` marks that row.  Vectors link only
+    with those of their own length, and unusable ones (see ``vectors_by_length``) with nothing.  An empty table
+    gives an empty result."""
+    known = reduce(DataFrame.unionByName, (_linked(v, similarity, recall) for v in vectors_by_length(table)))
+    return table.select("vec_id").join(known.dropDuplicates(["vec_id"]), "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
+        F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept"))
+
+
+def _linked(vectors: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """``vec_id, n_links, component_id`` of vectors of one length."""
     distinct = stored(vectors.groupBy("data").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct")
     member = vectors.join(distinct.select("data", F.col("vec_id").alias("first"), "copies"), "data").select(
         "vec_id", "first", "copies")
@@ -141,7 +150,7 @@ def near_duplicate_vectors(table: DataFrame, similarity: float = 0.9, recall: fl
     edges = placed.groupBy("block").agg(F.min("place").alias("low"), F.max("place").alias("high")).orderBy("block").collect()
     window = 2 * DEVIATIONS * sqrt(2 - 2 * similarity) * STEPS + 2  # one miss must not decide, so twice as wide
     first = np.searchsorted([e["high"] for e in edges], [e["low"] - window for e in edges]).tolist()
-    reach = table.sparkSession.createDataFrame([(e["block"], f) for e, f in zip(edges, first)], "block bigint, nearest bigint")
+    reach = vectors.sparkSession.createDataFrame([(e["block"], f) for e, f in zip(edges, first)], "block bigint, nearest bigint")
     dealt = placed.join(F.broadcast(reach), "block").select(
         "vec_id", "copies", "data", "block", F.explode(F.sequence("nearest", "block")).alias("task"))
     dealt = dealt.withColumn("side", F.when(F.col("task") == F.col("block"), 0).otherwise(1))
@@ -149,9 +158,6 @@ def near_duplicate_vectors(table: DataFrame, similarity: float = 0.9, recall: fl
                    .sortWithinPartitions("task", "side", "vec_id").mapInArrow(_compare(similarity, recall), OUT), "pairs")
     links = found.where("kind = 0").groupBy(F.col("a").alias("first")).agg(F.sum("b").alias("links"))
     groups = connected_components(found.where("kind = 1").select("a", "b")).withColumnRenamed("node", "first")
-    known = member.join(links, "first", "left").join(groups, "first", "left").select(
+    return member.join(links, "first", "left").join(groups, "first", "left").select(
         "vec_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "first").alias("component_id"))
-    return table.select("vec_id").join(known.dropDuplicates(["vec_id"]), "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
-        F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept"))

@@ -2,8 +2,9 @@
 
 Vectors are projected at random to a few dimensions, shifted, and ordered along a Hilbert curve, which
 keeps many near vectors close in one dimension; each of several curves finds others.  Spark range-
-partitions every ordering and cuts it into blocks of equal size.  A query visits the blocks within a
-window around its own place on each curve; exact inner products rank what it meets there.
+partitions every ordering and cuts it into stretches of equal size.  The queries of a stretch meet all vectors
+within a window around it on each curve, batch by batch; exact inner products rank them, and only the best that a
+query met on a curve leave the task.
 
 An extra coordinate gives all vectors the same length, which turns the largest inner product into the
 smallest distance.  The window is fitted: over a sample of queries with known neighbours, it is the
@@ -15,6 +16,7 @@ if they fill the whole space, as no ordering can then keep neighbours together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlytics.llm.storage import stored
-from adlytics.llm.vectors import matrix, packed_vectors, ranked
+from adlytics.llm.vectors import matrix, ranked, vectors_by_length
 
 DIMENSIONS, BITS = 8, 7
-BLOCK = 4096
+#: Places on a curve whose queries are searched together.
+STRETCH = 2**16
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -75,49 +78,62 @@ def _curve_keys(curves: int, longest: float):
     return run
 
 
-def best_scores(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int) -> list[tuple]:
-    """Rows of ``FOUND``: each query's ``k`` best of the vectors ``x`` but itself, ties to smaller ids."""
-    rows = []
-    for at in range(0, len(queries), 256):
-        scores = queries[at:at + 256] @ x.T
-        scores[query_ids[at:at + 256, None] == ids] = -np.inf
-        least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-        slack = 1e-9 * np.abs(np.where(np.isfinite(least), least, 0.0)) + 1e-12
-        for q, own, low in zip(range(at, at + 256), scores, least - slack):
-            near = np.flatnonzero((own >= low) & (own > -np.inf))
-            exact = (x[near] * queries[q]).sum(axis=1)  # the same for equal vectors, whatever their block
-            order = np.lexsort([ids[near], -exact])[:k]
-            rows += zip([int(query_ids[q])] * len(order), ids[near[order]].tolist(), exact[order].tolist())
-    return rows
-
-
-def _found(rows: list[tuple]) -> pa.RecordBatch:
-    q, v, s = zip(*rows) if rows else ((), (), ())
-    return pa.record_batch({"query_id": pa.array(q, pa.int64()), "vec_id": pa.array(v, pa.int64()),
-                            "score": pa.array(s, pa.float64())})
-
-
-def _search_blocks(k: int):
-    """Rows sorted by curve, block and role: a block's vectors come first, then the queries that visit it."""
+class Nearest:
+    """The ``k`` best vectors that each query has met, itself left out, ties to smaller ids."""
+
+    def __init__(self, ids: np.ndarray, x: np.ndarray, k: int):
+        self.ids, self.x, self.k = ids, x, k
+        self.least = np.full(len(ids), -np.inf)  # what a vector has to reach to be among them
+        self.query, self.found, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def meet(self, ids: np.ndarray, x: np.ndarray) -> None:
+        parts = [(self.query, self.found, self.score)]
+        for at in range(0, len(self.x), 256):
+            own, least = self.x[at:at + 256], self.least[at:at + 256]
+            scores = own @ x.T
+            scores[self.ids[at:at + 256, None] == ids] = -np.inf
+            if np.isinf(least).any():
+                n = min(self.k, len(ids))
+                least = np.maximum(least, np.partition(scores, -n, axis=1)[:, -n])
+            query, near = np.nonzero((scores >= (least - 1e-9 * np.abs(least) - 1e-12)[:, None]) & (scores > -np.inf))
+            # Summed one by one, equal vectors get equal scores whatever batch they came in.
+            parts.append((query + at, ids[near], (x[near] * own[query]).sum(axis=1)))
+        query, found, score = map(np.concatenate, zip(*parts))
+        order = np.lexsort([found, -score, query])
+        query = query[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = order[place < self.k]
+        self.query, self.found, self.score = query[place < self.k], found[kept], score[kept]
+        self.least[query[place == self.k - 1]] = score[order[place == self.k - 1]]
+
+    def rows(self) -> pa.RecordBatch:
+        return pa.record_batch({"query_id": self.ids[self.query], "vec_id": self.found, "score": self.score})
+
+
+def _search_stretches(k: int):
+    """Rows sorted by curve, stretch and role: the queries of a stretch come first, then the vectors they meet."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, ids, held = None, [], []
+        stretch, ids, held, nearest = None, [], [], None
         for batch in batches:
-            keys = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("curve", "block", "asks")])
+            keys = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("curve", "stretch", "asks")])
             edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
             for a, b in zip(edges, edges[1:]):
                 if a == b:
                     continue
                 part, own = batch.slice(a, b - a), tuple(keys[a, :2])
-                if own != block:
-                    block, ids, held = own, [], []
+                if own != stretch:
+                    if nearest:
+                        yield nearest.rows()
+                    stretch, ids, held, nearest = own, [], [], None
                 part_ids, x = part.column("vec_id").to_numpy(), matrix(part.column("data"))
-                if not keys[a, 2]:
+                if keys[a, 2]:
                     ids.append(part_ids)
                     held.append(x)
                 elif held:
-                    if len(held) > 1:
-                        ids, held = [np.concatenate(ids)], [np.concatenate(held)]
-                    yield _found(best_scores(part_ids, x, ids[0], held[0], k))
+                    nearest = nearest or Nearest(np.concatenate(ids), np.concatenate(held), k)
+                    nearest.meet(part_ids, x)
+        if nearest:
+            yield nearest.rows()
 
     return run
 
@@ -133,9 +149,13 @@ def nearest_neighbours(table: DataFrame, is_query: F.Column, k: int = 20, curves
 
     ``table`` has ``vec_id`` and ``embedding``; ``is_query`` chooses the queries among its rows, which are
     searched like all others except by themselves.  Nearest means the largest inner product, ties going to
-    the smaller vec_id.  Unusable vectors (see ``packed_vectors``) take no part; no queries give no rows.
-    The window is fitted on ``sample`` queries to find the share ``recall`` of their true neighbours."""
-    vectors = packed_vectors(table)
+    the smaller vec_id.  Vectors are compared with those of their own length, and unusable ones (see
+    ``vectors_by_length``) take no part; no queries give no rows.  The window is fitted on ``sample`` queries to
+    find the share ``recall`` of their true neighbours."""
+    return reduce(DataFrame.unionByName, (_nearest(v, is_query, k, curves, recall, sample) for v in vectors_by_length(table)))
+
+
+def _nearest(vectors: DataFrame, is_query: F.Column, k: int, curves: int, recall: float, sample: int) -> DataFrame:
     # Of equal vectors, no query can need more than the k + 1 smallest ids.
     copies = Window.partitionBy("data").orderBy("vec_id")
     items = stored(vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
@@ -155,13 +175,18 @@ def nearest_neighbours(table: DataFrame, is_query: F.Column, k: int = 20, curves
                     "curve", "key", "vec_id", "asks")
     window = _fit_window(items, queries, places, k, recall, sample)
 
-    # Ranks run on from curve to curve, so a block belongs to a curve by both numbers.
-    block = F.floor(F.col("rank") / BLOCK)
-    reach = F.sequence(F.floor((F.col("rank") - window) / BLOCK), F.floor((F.col("rank") + window) / BLOCK))
-    met = items.join(places.where("not asks").select("vec_id", "curve", "asks", block.alias("block")), "vec_id").unionByName(
-        queries.join(places.where("asks").select("vec_id", "curve", "asks", F.explode(reach).alias("block")), "vec_id"))
-    found = (met.repartition("curve", "block").sortWithinPartitions("curve", "block", "asks", "vec_id")
-             .mapInArrow(_search_blocks(k), FOUND))
+    # Ranks run on from curve to curve; stretches start anew on each.
+    starts = places.groupBy("curve").agg(F.min("rank").alias("start"))
+    at = places.join(F.broadcast(starts), "curve").withColumn("at", F.col("rank") - F.col("start"))
+    stretch = lambda place: F.floor(place / STRETCH)
+    reach = F.sequence(stretch(F.greatest(F.col("at") - window, F.lit(0))), stretch(F.col("at") + window))
+    asked = at.where("asks").select("vec_id", "curve", "asks", stretch(F.col("at")).alias("stretch"))
+    met = at.where("not asks").select("vec_id", "curve", "asks", F.explode(reach).alias("stretch")).join(
+        asked.select("curve", "stretch").distinct(), ["curve", "stretch"], "left_semi")
+    columns = ("curve", "stretch", "asks", "vec_id", "data")
+    dealt = queries.join(asked, "vec_id").select(*columns).unionByName(items.join(met, "vec_id").select(*columns))
+    found = (dealt.repartition("curve", "stretch").sortWithinPartitions("curve", "stretch", F.desc("asks"), "vec_id")
+             .mapInArrow(_search_stretches(k), FOUND))
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -172,9 +197,11 @@ def _fit_window(items: DataFrame, queries: DataFrame, places: DataFrame, k: int,
     ids, x = np.array([r["vec_id"] for r in chosen]), np.array([np.frombuffer(r["data"], "<f8") for r in chosen])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearest = Nearest(ids, x, k)
         for batch in batches:
             if batch.num_rows:
-                yield _found(best_scores(ids, x, batch.column("vec_id").to_numpy(), matrix(batch.column("data")), k))
+                nearest.meet(batch.column("vec_id").to_numpy(), matrix(batch.column("data")))
+        yield nearest.rows()
 
     true = _best(items.mapInArrow(scan, FOUND), k).select("query_id", "vec_id")
     asked = places.where("asks").select(F.col("vec_id").alias("query_id"), "curve", F.col("rank").alias("own"))

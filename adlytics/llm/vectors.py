@@ -10,25 +10,25 @@ from pyspark.sql import functions as F
 from adlytics.llm.storage import stored
 
 
-def packed_vectors(table: DataFrame, vector: str = "embedding") -> DataFrame:
-    """``vec_id, data``: usable vectors as 64-bit numbers in bytes, written once.
+def vectors_by_length(table: DataFrame, vector: str = "embedding") -> list[DataFrame]:
+    """``vec_id, data``: usable vectors as 64-bit numbers in bytes, one table for each length that occurs.
 
-    Null and zero vectors, those with null or non-finite components and those whose length isn't the
-    table's most common one are left out."""
+    Null and zero vectors and those with null or non-finite components are left out.  The vectors are written
+    once.  Without any, there is one empty table."""
     value = F.col(vector).cast("array<double>")
     finite = F.forall(value, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)) & ~F.isnan(v))
     good = table.select("vec_id", value.alias("v")).where(
         F.col("vec_id").isNotNull() & finite & F.exists(value, lambda v: v != 0))
-    sizes = good.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if sizes is None:
-        return stored(good.select("vec_id", F.lit(b"").alias("data")), "vectors")
 
     def run(batches):
         for batch in batches:
             yield pa.record_batch({"vec_id": batch.column("vec_id"), "data": pa.array(
                 [np.array(v.values.to_numpy(zero_copy_only=False), "<f8").tobytes() for v in batch.column("v")], pa.binary())})
 
-    return stored(good.where(F.size("v") == sizes["n"]).mapInArrow(run, "vec_id bigint, data binary"), "vectors")
+    packed = stored(good.mapInArrow(run, "vec_id bigint, data binary"), "vectors")
+    size = F.octet_length("data")
+    lengths = sorted(n for n, in packed.select(size).distinct().collect())
+    return [packed.where(size == n) for n in lengths] if len(lengths) > 1 else [packed]
 
 
 def matrix(column: pa.Array) -> np.ndarray:

@@ -89,6 +89,15 @@ def test_neighbours_reach_the_recall(spark):
     assert neighbours.nearest_neighbours(vectors(spark, rows).limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_of_every_length_take_part(spark):
+    rows = [(i, [1.0, 2.0, 3.0, float(i % 2)]) for i in range(6)] + [(i, [3.0, float(i)]) for i in (10, 11, 12)] + [(20, [1.0])]
+    found = neighbours.nearest_neighbours(vectors(spark, rows), F.lit(True), k=2).collect()
+    assert {(r.query_id, r.rank, r.vec_id) for r in found if r.query_id > 9} == {
+        (10, 1, 12), (10, 2, 11), (11, 1, 12), (11, 2, 10), (12, 1, 11), (12, 2, 10)}
+    linked = {r.vec_id: (r.n_links, r.component_id) for r in collisions.near_duplicate_vectors(vectors(spark, rows)).collect()}
+    assert linked == {**{i: (5, 0) for i in range(6)}, **{i: (2, 10) for i in (10, 11, 12)}, 20: (0, 20)}
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.array(np.meshgrid(*[range(8)] * 3, indexing="ij")).reshape(3, -1).T
     keys = neighbours.hilbert_keys(cells, 3)
