@@ -65,16 +65,18 @@ def answered_messages(parted: DataFrame, period: int) -> DataFrame:
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """``message_id, conversation_id, depth`` from parent links; every round doubles the steps taken."""
+    """``message_id, conversation_id, depth`` from parent links; every round doubles the steps taken.
+
+    Only messages that may have further to go are looked up again."""
+    answers = F.col("parent_id").isNotNull()
     state = stored(links.select("message_id", F.coalesce("parent_id", "message_id").alias("at"),
-                                F.col("parent_id").isNotNull().cast("bigint").alias("depth")), "roots")
-    steps, total = None, state.agg(F.sum("depth")).first()[0]
-    while steps != total:
-        # Only messages that others still point at are looked up.
+                                answers.cast("bigint").alias("depth"), answers.alias("open")), "roots")
+    while state.where("open").limit(1).count():
         ahead = state.where("depth > 0").select(F.col("message_id").alias("at"), F.col("at").alias("next"), F.col("depth").alias("more"))
-        state = stored(state.join(ahead, "at", "left").select(
-            "message_id", F.coalesce("next", "at").alias("at"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "roots")
-        steps, total = total, state.agg(F.sum("depth")).first()[0]
+        moved = state.where("open").join(ahead, "at", "left").select(
+            "message_id", F.coalesce("next", "at").alias("at"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("next").isNotNull().alias("open"))
+        state = stored(state.where("not open").unionByName(moved), "roots")
     return state.select("message_id", F.col("at").alias("conversation_id"), "depth")
 
 
