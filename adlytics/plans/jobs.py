@@ -31,7 +31,7 @@ STREAMING_SUMMARY_COLUMNS = (*marts.CAMPAIGN, *marts.VOLUME, *marts.KPI, "perfor
                              "total_ads")
 
 
-def _m(spark: SparkSession, source: str, settings: Settings) -> Models:
+def _m(spark: SparkSession, source: str, settings: Settings = DEFAULT) -> Models:
     return Models(spark, source, settings)
 
 
