@@ -215,9 +215,11 @@ def creative_ab_test(daily: DataFrame, ad_dim: DataFrame, confidence: float = 0.
     best = F.max(F.when(c("ctr_significant"), c("click_through_rate"))).over(w)
     out = tested.withColumn("winner", F.coalesce(
         c("ctr_significant") & (c("ctr_z") > 0) & (c("click_through_rate") == best), F.lit(False)))
-    creative = ad_dim.groupBy("ad_id").agg(F.max("creative_content_type").alias("creative_content_type"),
-                                           F.max("ad_name_clean").alias("ad_name"))
-    return out.join(creative, "ad_id", "left").select(
+    # An ad that was in several ad sets is described by the one it was created in last.
+    newest = F.max(F.struct("ad_created_time", "adset_id", "creative_content_type", "ad_name_clean"))
+    creative = ad_dim.groupBy("account_id", "ad_id").agg(newest.alias("newest")).select(
+        "account_id", "ad_id", "newest.creative_content_type", c("newest.ad_name_clean").alias("ad_name"))
+    return out.join(creative, ["account_id", "ad_id"], "left").select(
         *campaign, "ad_id", "ad_name", "creative_content_type", "ads_in_campaign", "impressions", "clicks",
         "conversions", "spend", "click_through_rate", "rest_click_through_rate", "ctr_z", "ctr_p_value",
         "conversion_rate", "rest_conversion_rate", "cvr_z", "cvr_p_value", "ctr_significant", "winner")
@@ -231,7 +233,7 @@ def audience_targeting_recommendations(demographics: DataFrame, locations: DataF
     """Per account and audience type, the ``top_n`` segments to target next (a top-k report).
 
     Segments are scored by CTR lift over the account's own CTR for that
-    audience type, shrunk toward 1 by impression volume (``lift * n / (n + k)``
+    audience type, shrunk toward 1 by impression volume (``(lift * n + k) / (n + k)``
     with k = ``min_impressions``), so thin segments do not win on noise.  Only
     valid cleaned rows count, as in the audience table.
     """
@@ -250,7 +252,7 @@ def audience_targeting_recommendations(demographics: DataFrame, locations: DataF
                                             when_zero=0.0),
     }).withColumn("ctr_lift", ratio("click_through_rate", "account_click_through_rate"))
     scored = scored.withColumn(
-        "score", c("ctr_lift") * c("impressions") / (c("impressions") + F.lit(float(min_impressions))))
+        "score", (c("ctr_lift") * c("impressions") + min_impressions) / (c("impressions") + min_impressions))
     rank_w = Window.partitionBy(*keys).orderBy(c("score").desc_nulls_last(), c("impressions").desc(),
                                                c("primary_segment"), c("secondary_segment"))
     ranked = scored.where(c("ctr_lift") > 1.0).withColumn(

@@ -6,6 +6,8 @@ distribution and row-count comparison return every group.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,9 +81,27 @@ METRIC_PAIRS = (("click_through_rate", "ctr", "CTR mismatch"), ("cost_per_click"
                 ("return_on_ad_spend", "roas", "ROAS mismatch"), ("cost_per_conversion", "cpconv", "CPConv mismatch"))
 
 
+def _kpi_ranges(mart: DataFrame, keys: tuple[str, ...], side: str) -> DataFrame:
+    """The least and greatest value of each KPI per name; a missing KPI reads as 0."""
+    value = lambda m: F.coalesce(m, F.lit(0.0))
+    return mart.groupBy(*keys).agg(*[f(value(m)).alias(f"{side}_{name}_{m}") for m, _, _ in METRIC_PAIRS
+                                     for name, f in (("least", F.min), ("most", F.max))])
+
+
+def names_in_doubt(base: DataFrame, perf: DataFrame, keys=NAME_GRAIN) -> DataFrame:
+    """The names on both sides whose KPI ranges lie far enough apart for some two rows to disagree."""
+    ranges = _kpi_ranges(base, keys, "bs").join(_kpi_ranges(perf, keys, "ap"), list(keys))
+    apart = [F.greatest(F.col(f"bs_most_{m}") - F.col(f"ap_least_{m}"), F.col(f"ap_most_{m}") - F.col(f"bs_least_{m}")) > 0.01
+             for m, _, _ in METRIC_PAIRS]
+    return ranges.where(reduce(Column.__or__, apart)).select(*keys)
+
+
 def metric_consistency(base: DataFrame, perf: DataFrame, keys=NAME_GRAIN) -> DataFrame:
-    """Inner join on the name grain (many-to-many for shared names); rows whose KPIs disagree."""
+    """Inner join on the name grain (many-to-many for shared names); rows whose KPIs disagree.
+
+    Only names in doubt are joined row by row, so healthy names form no pairs however many rows share them."""
     metrics = [m for m, _, _ in METRIC_PAIRS]
+    base = base.join(names_in_doubt(base, perf, keys), list(keys), "left_semi")
     b = base.select(*keys, *[F.col(m).alias(f"bs_{m}") for m in metrics])
     p = perf.select(*keys, *[F.col(m).alias(f"ap_{m}") for m in metrics])
     joined = b.join(p, list(keys), "inner")

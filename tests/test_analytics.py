@@ -87,6 +87,31 @@ def test_targeting_lift_against_brute_force(spark, sf001):
         assert r.ctr_lift == pytest.approx(r.click_through_rate / r.account_click_through_rate, rel=1e-12)
 
 
+def test_high_lift_beats_mere_volume(spark):
+    # Made-up segments of one account: a large average one, a small strong one, and a large weak one.
+    rows = [("a", "25-34", 1_000_000, 10_100), ("a", "35-44", 2_000, 40), ("a", "45-54", 1_000_000, 9_900)]
+    people = spark.createDataFrame(rows, "account_id string, age string, impressions long, clicks long").selectExpr(
+        "account_id", "age", "'female' as gender", "impressions", "clicks", "impressions as reach", "1.0D as frequency",
+        "date'2024-02-01' as date", "timestamp'2024-02-01' as synced_at")
+    places = people.withColumnsRenamed({"age": "country", "gender": "region"}).limit(0)
+    found = analytics.audience_targeting_recommendations(people, places).orderBy("rank").collect()
+    assert [r.primary_segment for r in found] == ["35-44", "25-34"]
+    assert all(1 < r.score < r.ctr_lift for r in found)
+
+
+def test_creative_is_that_of_the_account_and_newest_ad_set(spark):
+    # Made-up ads: two accounts use the same ad id, one of them in two ad sets.
+    daily = spark.createDataFrame([("a", "c", "1", 100, 5, 1, 1.0, 1.0), ("b", "c", "1", 100, 5, 1, 1.0, 1.0)],
+                                  "account_id string, campaign_id string, ad_id string, impressions long, clicks long, "
+                                  "conversions long, spend double, conversion_value double")
+    ads = spark.createDataFrame([("a", "s1", "1", 1, "Title and Body", "Old"), ("a", "s2", "1", 2, "Body Only", "New"),
+                                 ("b", "s3", "1", 1, "Title Only", "Other")],
+                                "account_id string, adset_id string, ad_id string, ad_created_time long, "
+                                "creative_content_type string, ad_name_clean string")
+    found = {r.account_id: (r.ad_name, r.creative_content_type) for r in analytics.creative_ab_test(daily, ads).collect()}
+    assert found == {"a": ("New", "Body Only"), "b": ("Other", "Title Only")}
+
+
 def spending(spark, rows):
     """Ad-days of (account, first day of 2024, last day, spend a day), made up for the tests."""
     days = spark.createDataFrame(rows, "account_id string, a int, b int, spend double")

@@ -83,3 +83,15 @@ def test_percentiles_within_one_percent_rank(models):
         for q, est in ((0.5, g.cpc_p50), (0.9, g.cpc_p90)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == est]
             assert ranks and min(abs(r - q * n) for r in ranks) <= max(1.0, 0.01 * n) + 1
+
+
+def test_only_names_with_differing_kpis_are_compared_row_by_row(spark):
+    # Made-up marts: many rows share a healthy name, two rows of another name disagree.
+    metrics = ("click_through_rate", "cost_per_click", "return_on_ad_spend", "cost_per_conversion")
+    rows = [("healthy", 1.0)] * 50 + [("mixed", 1.0), ("mixed", 1.5), ("missing", None), ("missing", 0.005)]
+    mart = spark.createDataFrame(rows, "ad_name string, x double").select(
+        F.lit("2024-01-01").alias("date_day"), F.lit("a").alias("account_id"), F.lit("c").alias("campaign_name"),
+        "ad_name", *[F.col("x").alias(m) for m in metrics])
+    assert [r.ad_name for r in audits.names_in_doubt(mart, mart).collect()] == ["mixed"]
+    found = audits.metric_consistency(mart, mart).collect()
+    assert sorted(r.ctr_difference for r in found) == [-0.5, 0.5]
