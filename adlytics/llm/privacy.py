@@ -31,8 +31,8 @@ PATTERNS = {
 }
 #: A text without this can't hold the kind.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
-#: Wording is compared by runs of so many words, and by so many runs of a text at most.
-RUN_WORDS, RUNS = 4, 64
+#: Wording is compared by runs of so many words.
+RUN_WORDS = 4
 WORD = r"[\p{L}\p{N}]+(?:['’_-][\p{L}\p{N}]+)*+"
 _SPANS = ("array<struct<start:bigint,kind_no:int,end:bigint,kind:string,first_byte:bigint,last_byte:bigint,"
           "value:string>>")
@@ -118,7 +118,7 @@ def independent_texts(shared: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - RUN_WORDS, F.lit(0)))
     runs = F.transform(starts, lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(RUN_WORDS))))
     # Written first, as a filter on the runs would otherwise move ahead and find all words again for each run.
-    some = stored(words.select("entity", "text_no", F.slice(F.array_sort(F.array_distinct(runs)), 1, RUNS).alias("runs")), "runs")
+    some = stored(words.select("entity", "text_no", F.array_distinct(runs).alias("runs")), "runs")
     first = (some.select("entity", F.struct("text_no", F.size("runs").alias("runs")).alias("text"), F.explode("runs").alias("run"))
              .groupBy("entity", "run").agg(F.min("text").alias("text")))
     return first.groupBy("entity", "text").agg(F.count("*").alias("new")).where(

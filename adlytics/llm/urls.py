@@ -9,7 +9,7 @@ if the first filter that rejects it stands at an even place: membership is exact
 and urls are judged by looking at bits, without a join.
 
 The filters grow with the lists (about 1.5 bits per rule for each doubling of unlisted keys per listed
-one), not with the number of urls, and their size is checked.  All steps are DataFrame operations.
+one), not with the number of urls; large lists are shared out among several filters.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adlytics.llm.storage import stored
 
-#: Bits per character of a filter's text form, and the largest filter: 64 million bits.
+#: Bits per character of a filter's text form, and the largest single filter: 64 million bits.
 _DIGIT_BITS = 6
 MAX_BITS = 2**26
 
@@ -34,11 +34,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), letters, letters.lower()), part(2)
 
 
-def offers(host: Column, path: Column, path_lengths: list[int]) -> Column:
-    """The rules that would fit a url, longest first."""
+def offers(host: Column, path: Column, path_lengths: list[int], host_labels: int) -> Column:
+    """The rules that would fit a url, longest first; their hosts have at most ``host_labels`` labels."""
     labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(
-        F.slice(labels, i, F.size(labels)), "."))
+    first = F.greatest(F.size(labels) - host_labels + 1, F.lit(1))
+    domains = F.transform(F.sequence(first, F.size(labels)), lambda i: F.array_join(
+        F.slice(labels, i, F.lit(host_labels)), "."))
     starts = F.array(*(F.when(F.length(path) >= n, F.left(path, F.lit(n))) for n in path_lengths)) \
         if path_lengths else F.array().cast("array<string>")
     keys = F.flatten(F.transform(domains, lambda d: F.transform(F.array_compact(starts), lambda p: F.concat(d, p))))
@@ -78,6 +79,28 @@ class BloomFilter:
         return reduce(Column.__and__, map(bit, self._places(key)))
 
 
+class SharedFilter:
+    """Bloom filters of at most ``MAX_BITS`` that share the keys among them by hash."""
+
+    def __init__(self, bits: int, hashes: int, seed: int):
+        n = -(-bits // MAX_BITS)
+        self.parts = [BloomFilter(-(-bits // n), hashes, seed) for _ in range(n)]
+
+    def _takes(self, part: int, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit(-1)), F.lit(len(self.parts))) == part
+
+    def fill(self, keys: DataFrame) -> SharedFilter:
+        for i, part in enumerate(self.parts):
+            part.fill(keys.where(self._takes(i, F.col("key"))) if len(self.parts) > 1 else keys)
+        return self
+
+    def holds(self, key: Column) -> Column:
+        out = self.parts[0].holds(key)
+        for i, part in enumerate(self.parts[1:], 1):
+            out = F.when(self._takes(i, key), part.holds(key)).otherwise(out)
+        return out
+
+
 class FilterCascade:
     """Exact membership of a list among the keys of a universe."""
 
@@ -86,15 +109,13 @@ class FilterCascade:
         marked = stored(listed.select("key", F.lit(True).alias("on_list")).unionByName(
             universe.select("key", F.lit(False).alias("on_list"))).groupBy("key").agg(F.max("on_list").alias("on_list")), "keys")
         inside, outside = marked.where("on_list").select("key"), marked.where("not on_list").select("key")
-        self.levels: list[BloomFilter] = []
+        self.levels: list[SharedFilter] = []
         n, others = inside.count(), outside.count()
         while n:
             # The first level lets through about as many unlisted keys as there are listed ones; later ones half.
             passing = 0.5 if self.levels else min(0.5, n / max(others, 1))
             bits = max(64, math.ceil(-n * math.log(passing) / math.log(2) ** 2))
-            if bits > MAX_BITS:
-                raise ValueError(f"{n} rules need a filter of {bits} bits; the limit is {MAX_BITS}")
-            level = BloomFilter(bits, max(1, round(-math.log2(passing))), len(self.levels)).fill(inside)
+            level = SharedFilter(bits, max(1, round(-math.log2(passing))), len(self.levels)).fill(inside)
             self.levels.append(level)
             inside, outside = stored(outside.where(level.holds(F.col("key"))), "passing"), inside
             n, others = inside.count(), n
@@ -115,12 +136,14 @@ def judge_urls(pages: DataFrame, blocked: DataFrame, allowed: DataFrame, url: st
     decides (blocking if it is on both lists); a url that no rule fits is allowed, with a null ``rule``.
     Null urls and those without ``://`` have an empty host and path.  Null rules are left out."""
     rules = blocked.select("key").unionByName(allowed.select("key")).where("key is not null")
-    lengths = sorted(r[0] for r in rules.select(
-        F.length("key") - F.length(F.substring_index("key", "/", 1))).distinct().collect())  # few: path lengths
+    rule_host = F.substring_index("key", "/", 1)
+    shapes = rules.groupBy((F.length("key") - F.length(rule_host)).alias("path_length")).agg(
+        F.max(F.size(F.split(rule_host, r"\."))).alias("labels")).collect()  # few: one row per path length
+    lengths, labels = sorted(s.path_length for s in shapes), max((s.labels for s in shapes), default=1)
     host, path = host_and_path(F.col(f"`{url}`"))
     parts = pages.select(F.struct(*(F.col(f"`{c}`") for c in pages.columns)).alias("row"), host.alias("host"),
                          path.alias("path"))
-    keyed = parts.select("row", "host", "path", offers(F.col("host"), F.col("path"), lengths).alias("offers"))
+    keyed = parts.select("row", "host", "path", offers(F.col("host"), F.col("path"), lengths, labels).alias("offers"))
     universe = stored(keyed.select(F.explode("offers").alias("key")).distinct(), "universe")
     block, allow = (FilterCascade(x.where("key is not null"), universe) for x in (blocked, allowed))
     fitting = F.filter("offers", lambda k: block.holds(k) | allow.holds(k))

@@ -13,8 +13,12 @@ from adlytics.llm.storage import corpus_table, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a recognisable language, which becomes their ``lang``; the others go."""
+    """Documents with a recognisable language, which becomes their ``lang``; the others go.
+
+    Stops with an error if documents exist but none has a label to learn from."""
     model = language.train(docs.where(~jobs.is_held_out()))
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("no document has both a text and a lang, so no language can be learnt")
     found = language.with_language(docs, model, "lang_found", "lang_score").where(
         F.col("lang_found") != language.UNDETERMINED)
     return found.withColumn("lang", F.col("lang_found")).select(*docs.columns)

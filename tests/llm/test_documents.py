@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adlytics.llm import language, packing, pieces, privacy, simhash
 
 SCHEMA = "doc_id long, text string, lang string, fingerprint string, row string, score string"
@@ -228,3 +229,18 @@ def test_spans_follow_a_character_map(squeeze):
         want = sp.encode(text, return_type="proto").pieces
         assert ids.tolist() == [p.id for p in want]
         assert [text.encode()[a:b].decode() for a, b in zip(starts, ends)] == [p.surface for p in want]
+
+
+def test_long_texts_are_judged_by_all_their_wording(spark):
+    # Made-up letters: the second repeats the first but for a new ending, the third is new throughout.
+    words = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
+    texts = [(0, words(0, 2000)), (1, words(0, 1800) + " " + words(5000, 5200)), (2, words(9000, 11000))]
+    shared = spark.createDataFrame([("email:a@b.c", n, t) for n, t in texts], "entity string, text_no long, text string")
+    assert sorted(r.text_no for r in privacy.independent_texts(shared).collect()) == [0, 2]
+
+
+def test_an_unlabelled_corpus_stops_the_pipeline(spark):
+    docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
+    with pytest.raises(ValueError, match="no language"):
+        corpus_pipeline.identify_language(spark, docs, "")
+    assert corpus_pipeline.identify_language(spark, docs.limit(0), "").count() == 0

@@ -34,6 +34,21 @@ def test_url_rules_match_brute_force(spark):
     assert {r.verdict for r in urls.judge_urls(pages, listed("none"), listed("none")).collect()} == {"allow"}
 
 
+def test_very_long_hosts_offer_only_what_rules_can_fit(spark):
+    rules = spark.createDataFrame([("a.net/",)], "key string")
+    pages = spark.createDataFrame([("http://" + "x." * 30_000 + "a.net/",), ("http://" + "x." * 30_000 + "b.net/",)], "url string")
+    found = urls.judge_urls(pages, rules, rules.limit(0)).collect()
+    assert sorted((r.rule or "", r.verdict) for r in found) == [("", "allow"), ("a.net/", "block")]
+
+
+def test_large_lists_share_several_filters(spark, monkeypatch):
+    monkeypatch.setattr(urls, "MAX_BITS", 600)
+    keys = spark.range(2000).coalesce(1).select(F.col("id").cast("string").alias("key"))
+    cascade = urls.FilterCascade(keys.where("key % 5 = 0"), keys)
+    assert len(cascade.levels[0].parts) > 1
+    assert keys.where(cascade.holds(F.col("key")) != (F.col("key") % 5 == 0)).count() == 0
+
+
 def test_cascade_is_exact_over_its_universe(spark):
     keys = spark.range(3000).select(F.col("id").cast("string").alias("key"))
     cascade = urls.FilterCascade(keys.where("key % 7 = 0"), keys)
