@@ -9,7 +9,8 @@ and parts smaller than the least count are abandoned unsorted.
 Pairs of very common words could fill a task, so their suffixes are routed by three words and count only for
 longer phrases; the pairs themselves are counted beforehand and travel as suffixes of two words.
 
-Words are compared by 64-bit hashes that include the language.
+Words are compared by 64-bit hashes that include the language.  Most words of any text are among a few
+thousand usual ones, so these travel as numbers of two bytes and only the others as hashes.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ CHUNK_BYTES, GROUP_SUFFIXES = 2**23, 2**20
 COMMON_SHARE = 1000
 #: Bits of the filter that knows the frequent words (8 MB, whatever their number).
 FILTER_BITS = 2**26
+#: Words that travel as two-byte numbers at most; the largest number stands for any other word.
+USUAL_WORDS, OTHER = 65_000, 2**16 - 1
 #: Capital letters become small ones, tabs spaces, and characters that end a piece line ends.
 PLAIN = bytes(range(256)).translate(bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9))
@@ -123,8 +126,24 @@ def suffixes(texts: pa.StringArray, lang: str, bits: np.ndarray) -> tuple[np.nda
     return np.append(np.uint64(0), hashes[known])[c[:, new]], np.diff(np.append(new, c.shape[1]))
 
 
-def routed(texts: pa.StringArray, lang: str, bits: np.ndarray, common: np.ndarray, groups: int) -> pa.RecordBatch:
-    """The suffixes by group, each group's as packed columns.  Groups from ``groups`` on are routed by three words."""
+def packed(codes: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Suffixes as bytes: the words' numbers, the counts, then the hashes of words without a number."""
+    return zstandard.compress(codes.tobytes() + counts.astype(np.int64).tobytes() + keys[codes == OTHER].tobytes(), 1)
+
+
+def unpacked(data: bytes, n: int, usual: np.ndarray) -> np.ndarray:
+    """The ``n`` suffixes of ``packed``: a row per place, and their counts as the last row."""
+    data, at = zstandard.decompress(data), 2 * LONGEST * n
+    codes = np.frombuffer(data[:at], np.uint16)
+    keys = usual[np.minimum(codes, len(usual) - 1)]
+    keys[codes == OTHER] = np.frombuffer(data[at + 8 * n:], np.uint64)
+    return np.append(keys, np.frombuffer(data[at:at + 8 * n], np.uint64)).reshape(LONGEST + 1, n)
+
+
+def routed(texts: pa.StringArray, lang: str, bits: np.ndarray, common: np.ndarray, usual: np.ndarray, groups: int) -> pa.RecordBatch:
+    """The suffixes by group, each group's packed.  Groups from ``groups`` on are routed by three words.
+
+    ``usual`` holds the hashes of the usual words and 0, in order."""
     keys, counts = suffixes(texts, lang, bits)
     hot = np.isin(keys[0], common) & np.isin(keys[1], common)
     by_two = _mixed(keys[0], keys[1]) % np.uint64(groups)
@@ -143,9 +162,11 @@ def routed(texts: pa.StringArray, lang: str, bits: np.ndarray, common: np.ndarra
     order = np.argsort(group, kind="stable")
     keys, counts, group = keys[:, order], counts[order], group[order]
     edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group)).tolist()
-    pack = zstandard.ZstdCompressor(level=1).compress
-    data = [pack(keys[:, a:b].tobytes() + counts[a:b].astype(np.int64).tobytes()) for a, b in zip(edges, edges[1:])]
-    return pa.record_batch({"group": pa.array(group[edges[:-1]], pa.int64()), "data": pa.array(data, pa.binary())})
+    place = np.minimum(np.searchsorted(usual, keys), len(usual) - 1)
+    codes = np.where(usual[place] == keys, place, OTHER).astype(np.uint16)
+    data = [packed(codes[:, a:b], keys[:, a:b], counts[a:b]) for a, b in zip(edges, edges[1:])]
+    return pa.record_batch({"group": pa.array(group[edges[:-1]], pa.int64()), "rows": pa.array(np.diff(edges), pa.int64()),
+                            "data": pa.array(data, pa.binary())})
 
 
 def frequent_prefixes(keys: np.ndarray, counts: np.ndarray, least: int, shortest: int) -> list[tuple[list[int], int]]:
@@ -173,21 +194,24 @@ def frequent_prefixes(keys: np.ndarray, counts: np.ndarray, least: int, shortest
     return found
 
 
-def phrase_counts(docs: DataFrame, bits: np.ndarray, common: list[int], groups: int, least: int) -> DataFrame:
-    """``words, n``: phrases of two words or more, as hashes, that occur at least ``least`` times."""
-    shared = docs.sparkSession.sparkContext.broadcast((bits, np.array(common, np.int64).astype(np.uint64)))
+def phrase_counts(docs: DataFrame, bits: np.ndarray, common: list[int], usual: list[int], groups: int, least: int) -> DataFrame:
+    """``words, n``: phrases of two words or more, as hashes, that occur at least ``least`` times.
+
+    ``common`` and ``usual`` are hashes of very common words and of those that travel as numbers."""
+    as_hashes = lambda words: np.unique(np.array(words, np.int64).astype(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast((bits, as_hashes(common), as_hashes([0, *usual])))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _chunks(batches):
             yield routed(texts, lang, *shared.value, groups)
 
     def count(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(zstandard.decompress(d), np.uint64).reshape(LONGEST + 1, -1) for d in table["data"].to_pylist()]
+        parts = [unpacked(d, n, shared.value[2]) for d, n in zip(table["data"].to_pylist(), table["rows"].to_pylist())]
         rows = np.concatenate(parts, 1)
         found = frequent_prefixes(rows[:-1], rows[-1].astype(np.int64), least, 2 if table["group"][0].as_py() < groups else 3)
         return pa.table({"words": pa.array([w for w, _ in found], pa.list_(pa.int64())), "n": pa.array([n for _, n in found], pa.int64())})
 
-    return docs.mapInArrow(route, "group bigint, data binary").groupBy("group").applyInArrow(count, "words array<bigint>, n bigint")
+    return docs.mapInArrow(route, "group bigint, rows bigint, data binary").groupBy("group").applyInArrow(count, "words array<bigint>, n bigint")
 
 
 def collocations(docs: DataFrame, least: int = 100, best: int = 2000) -> DataFrame:
@@ -202,7 +226,8 @@ def collocations(docs: DataFrame, least: int = 100, best: int = 2000) -> DataFra
     frequent = counted.where(F.col("n") >= least)
     total = counted.agg(F.sum("n")).first()[0] or 0
     common = [h for h, in frequent.where(F.col("n") > total // COMMON_SHARE).select("hash").collect()]
-    phrases = stored(phrase_counts(texts, word_filter(frequent), common, 1 + total // GROUP_SUFFIXES, least), "phrases")
+    usual = [h for h, in frequent.orderBy(F.desc("n"), "hash").limit(USUAL_WORDS).select("hash").collect()]
+    phrases = stored(phrase_counts(texts, word_filter(frequent), common, usual, 1 + total // GROUP_SUFFIXES, least), "phrases")
 
     single = frequent.select(F.array("hash").alias("words"), "n")
     known = phrases.unionByName(single)
