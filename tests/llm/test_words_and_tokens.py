@@ -84,6 +84,7 @@ def plain_collocations(rows, least, best):
 def test_collocations_match_plain_counts(spark, monkeypatch, least, best):
     monkeypatch.setattr(phrases, "GROUP_SUFFIXES", 5000)
     monkeypatch.setattr(phrases, "CHUNK_BYTES", 2000)
+    monkeypatch.setattr(phrases, "USUAL_WORDS", best // 10)  # in one case some words travel as hashes
     rng = random.Random(2)
     words = ["The", "cat", "Sat", "on", "é", "mat,", "of.", "a\tdog", "end\n", "日本", "x\x1cy"]
     texts = [None, "", " ", "...", "one"] + [" ".join(rng.choices(words, range(11, 0, -1), k=rng.randrange(80))) for _ in range(300)]
