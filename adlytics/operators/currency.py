@@ -58,6 +58,10 @@ def forward_fill_rates(rates: DataFrame) -> DataFrame:
     return daily.withColumn("filled_exchange_rate", F.last("usd_exchange_rate", ignorenulls=True).over(w))
 
 
+#: Copies of the last day's rates among which later facts are spread where rates are joined by a shuffle.
+LAST_RATE_COPIES = 64
+
+
 def rate_ranges(filled: DataFrame) -> DataFrame:
     """Each rate row with the day its validity ends (the code's next rate day, exclusive)."""
     w = Window.partitionBy("currency_code").orderBy("exchange_rate_date")
@@ -76,7 +80,9 @@ def attach_rates(facts: DataFrame, filled: DataFrame, settings: Settings = DEFAU
     hash lookup.  The grid has one row per currency and calendar day, which does
     not grow with the facts; it is broadcast when its row count, computed first
     from the ranges, is within ``settings.broadcast_rate_rows``, and otherwise
-    joined by a shuffle on (currency, day), which spreads evenly over days.
+    joined by a shuffle on (currency, day), which spreads evenly over days.  Facts
+    after the last rate day all need that day's rate; in the shuffle they are spread
+    over ``LAST_RATE_COPIES`` copies of it.
     """
     ranges = rate_ranges(filled)
     # One small action on the rate table: the last rate day and the grid's row count
@@ -98,9 +104,17 @@ def attach_rates(facts: DataFrame, filled: DataFrame, settings: Settings = DEFAU
     grid = ranges.select(
         F.col("currency_code").alias("_code"), "exchange_rate_date", "usd_exchange_rate", "exchange_rate_source",
         "filled_exchange_rate", F.explode(F.sequence(F.col("exchange_rate_date"), span_end)).alias("_day"))
-    r = (F.broadcast(grid) if grid_rows <= settings.broadcast_rate_rows else grid).alias("r")
     key_day = F.least(F.col("f.date_day"), F.lit(last_day))
-    joined = f.join(r, (code == F.col("r._code")) & (key_day == F.col("r._day")), "left")
+    if grid_rows <= settings.broadcast_rate_rows:
+        r = F.broadcast(grid).alias("r")
+        same_rate = (code == F.col("r._code")) & (key_day == F.col("r._day"))
+    else:
+        copies = F.when(F.col("_day") == F.lit(last_day), F.sequence(F.lit(0), F.lit(LAST_RATE_COPIES - 1)))
+        r = grid.withColumn("_copy", F.explode(F.coalesce(copies, F.array(F.lit(0))))).alias("r")
+        spread = F.xxhash64(*[f"f.{k}" for k in ("date_day", "account_id", "ad_id") if k in facts.columns])
+        copy = F.when(F.col("f.date_day") >= F.lit(last_day), F.pmod(spread, F.lit(LAST_RATE_COPIES)).cast("int")).otherwise(0)
+        same_rate = (code == F.col("r._code")) & (key_day == F.col("r._day")) & (copy == F.col("r._copy"))
+    joined = f.join(r, same_rate, "left")
     rate = F.col("r.usd_exchange_rate")
     filled_rate = F.col("r.filled_exchange_rate")
     return joined.select(

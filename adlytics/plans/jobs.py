@@ -10,17 +10,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlytics.operators import (analytics, audits, checks, contracts, currency, history, journeys, marts, profiling, rejections,
-                                reports, settings_impact, staging)
+from adlytics.operators import (analytics, audits, benchmarks, budgets, checks, contracts, currency, history, journeys, marts,
+                                profiling, prospects, rejections, reports, settings_impact, staging)
 from adlytics.plans import loads, repairs
 from adlytics.plans.models import Models
 from adlytics.settings import DEFAULT, Settings
 from adlytics.sources import catalogue, writers
-from adlytics.streaming import ingest
+from adlytics.streaming import conversions, ingest
 
 # Day the raw-data window checks and the freshness report are evaluated on.
 AS_OF = dt.date(2025, 1, 10)
 
+# Time from which the purchase forecast looks ahead.
+FORECAST_FROM = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+
 # Landed files per streaming micro-batch (results do not depend on it).
 FILES_PER_TRIGGER = 128
 
@@ -390,6 +393,20 @@ def streaming_account_freshness(spark: SparkSession, source: str, settings: Sett
     return spark.read.parquet(target)
 
 
+def streaming_conversion_feed(spark: SparkSession, source: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Each sale with the paid-social click that led to it, from streams of both, written as a table."""
+    tables = _m(spark, source, settings).tables
+    landings = {}
+    for name, time in (("touchpoints", "touched_at"), ("purchases", "purchased_at")):
+        landings[name] = f"{writers.new_scratch(spark, 'landing')}/{name}"
+        conversions.land_by_day(tables.raw(name), time, landings[name])
+    target = writers.new_scratch(spark, "conversion_feed")
+    conversions.stream_conversion_feed(spark, landings["touchpoints"], landings["purchases"], target,
+                                       writers.new_scratch(spark, "checkpoint"), FILES_PER_TRIGGER).awaitTermination()
+    feed = conversions.latest_click(conversions.matched_clicks(tables.raw("touchpoints"), tables.raw("purchases")))
+    return writers.read_table(feed, target).select(*conversions.FEED_COLUMNS)
+
+
 def contract_report(spark: SparkSession, source: str, settings: Settings = DEFAULT) -> DataFrame:
     """Build and write the nine tables, then evaluate every declared check on what was written."""
     database = catalogue.new_database(spark, "reporting")
@@ -427,8 +444,35 @@ def currency_exposure_monthly(spark: SparkSession, source: str, settings: Settin
     return reports.currency_exposure_monthly(_m(spark, source, settings).daily)
 
 
+def budget_reallocation(spark: SparkSession, source: str, settings: Settings = DEFAULT) -> DataFrame:
+    m = _m(spark, source, settings)
+    return budgets.budget_reallocation(m.daily, m.campaign_dimension)
+
+
+def account_peer_benchmark(spark: SparkSession, source: str, settings: Settings = DEFAULT) -> DataFrame:
+    return benchmarks.account_peer_benchmark(_m(spark, source, settings).daily)
+
+
+def creative_fatigue(spark: SparkSession, source: str, settings: Settings = DEFAULT) -> DataFrame:
+    return benchmarks.creative_fatigue(_m(spark, source, settings).daily)
+
+
+def report_maturity(spark: SparkSession, source: str, settings: Settings = DEFAULT) -> DataFrame:
+    return benchmarks.report_maturity(_m(spark, source, settings).raw_insights, settings)
+
+
 # ------------------------------------------------------------------ people across channels
 
+def market_expansion(spark: SparkSession, source: str, settings: Settings = DEFAULT) -> DataFrame:
+    t = _m(spark, source, settings).tables
+    return prospects.market_expansion(t.raw("touchpoints"), t.raw("purchases"))
+
+
+def purchase_propensity(spark: SparkSession, source: str, settings: Settings = DEFAULT) -> DataFrame:
+    t = _m(spark, source, settings).tables
+    return prospects.purchase_propensity(t.raw("touchpoints"), t.raw("purchases"), FORECAST_FROM)
+
+
 def campaign_reach_frequency(spark: SparkSession, source: str, settings: Settings = DEFAULT) -> DataFrame:
     return journeys.campaign_reach_frequency(_m(spark, source, settings).tables.raw("touchpoints"))
 

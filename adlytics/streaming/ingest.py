@@ -28,7 +28,7 @@ PAYLOAD = [f.name for f in AD_INSIGHTS.fields]
 
 def land_by_sync_day(raw: DataFrame, landing: str) -> None:
     """Write raw rows as files per UTC landing day, the shape a connector delivers."""
-    raw.withColumn("sync_day", utc_day("synced_at")).write.mode("overwrite").partitionBy("sync_day").parquet(landing)
+    raw.withColumn("sync_day", utc_day("synced_at")).hint("rebalance", "sync_day").write.mode("overwrite").partitionBy("sync_day").parquet(landing)
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_trigger: int = 64) -> DataFrame:

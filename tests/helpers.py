@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("ad_insights", "campaign_snapshots", "ad_snapshots", "audience_demographics", "audience_locations",
-          "exchange_rates")
+          "exchange_rates", "touchpoints", "purchases")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

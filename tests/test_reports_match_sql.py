@@ -2,8 +2,9 @@
 
 import pytest
 
-from adlytics.operators import audits, checks, currency, profiling, rejections, reports, staging
+from adlytics.operators import audits, benchmarks, checks, currency, profiling, prospects, rejections, reports, staging
 from adlytics.plans import jobs, loads
+from adlytics.streaming import conversions
 from helpers import assert_same_rows, duck
 
 CASES = [
@@ -63,6 +64,10 @@ MORE = [
     ("insight_rejections", rejections.INSIGHT_REJECTIONS_SQL),
     ("incremental_insights_load", loads.INCREMENTAL_INSIGHTS_LOAD_SQL),
     ("incremental_insights_load_lookback", loads.INCREMENTAL_INSIGHTS_LOAD_LOOKBACK_SQL),
+    ("account_peer_benchmark", benchmarks.ACCOUNT_PEER_BENCHMARK_SQL),
+    ("creative_fatigue", benchmarks.CREATIVE_FATIGUE_SQL),
+    ("market_expansion", prospects.MARKET_EXPANSION_SQL),
+    ("streaming_conversion_feed", conversions.STREAMING_CONVERSION_FEED_SQL),
 ]
 
 
