@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from adlytics.functions.numeric import exact_sum, ratio
 from adlytics.sources.writers import work_dir
 
-#: Elasticity assumed without data, and the summed squared log spend at which the account's own counts as much.
-USUAL_ELASTICITY = 0.7
-ELASTICITY_WEIGHT = 1.0
+#: Elasticity assumed without data, and the summed squared relative change in spend at which the account's own counts as much.
+USUAL_ELASTICITY = 0.8
+ELASTICITY_WEIGHT = 20.0
 #: Days of the account's average campaign that are added to each campaign's own when its scale is fitted.
 SCALE_DAYS = 7
 STOPPED = ("PAUSED", "ARCHIVED", "REJECTED", "COMPLETED")
@@ -32,11 +32,13 @@ def campaign_days(daily: DataFrame) -> DataFrame:
 def return_curves(days: DataFrame) -> DataFrame:
     """Each campaign's ``elasticity`` (from 0.1 to 0.9, one per account) and ``scale``, from its ``campaign_days``."""
     c = F.col
-    x, y = F.when(c("value") > 0, F.ln("spend")), F.when(c("value") > 0, F.ln("value"))
+    # How value changes with spend, both relative to the campaign's means, so that days without value count too.
+    n, spend, value = F.count(F.lit(1)), F.avg("spend"), F.avg("value")
     campaigns = days.groupBy("account_id", "campaign_id").agg(
-        F.coalesce(F.covar_pop(x, y) * F.count(x), F.lit(0.0)).alias("together"),
-        F.coalesce(F.var_pop(x) * F.count(x), F.lit(0.0)).alias("spread"))
-    fitted = (F.sum("together") + USUAL_ELASTICITY * ELASTICITY_WEIGHT) / (F.sum("spread") + ELASTICITY_WEIGHT)
+        F.when(value > 0, F.covar_pop("spend", "value") * n / (spend * value)).alias("together"),
+        F.when(value > 0, F.var_pop("spend") * n / (spend * spend)).alias("spread"))
+    fitted = (F.coalesce(F.sum("together"), F.lit(0.0)) + USUAL_ELASTICITY * ELASTICITY_WEIGHT) / (
+        F.coalesce(F.sum("spread"), F.lit(0.0)) + ELASTICITY_WEIGHT)
     accounts = campaigns.groupBy("account_id").agg(
         F.least(F.greatest(fitted, F.lit(0.1)), F.lit(0.9)).alias("elasticity"))
     sums = days.join(accounts, "account_id").groupBy("account_id", "campaign_id", "elasticity").agg(

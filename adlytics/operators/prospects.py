@@ -116,7 +116,7 @@ homes AS (
 ),
 reached AS (SELECT DISTINCT t.account_id, t.person_id, h.country FROM touches t JOIN homes h USING (person_id)),
 sold AS (
-  SELECT account_id, person_id, sum(value_usd) AS sales
+  SELECT account_id, person_id, sum(CAST(value_usd AS DECIMAL(38,9))) AS sales
   FROM (SELECT DISTINCT * FROM purchases WHERE person_id IS NOT NULL AND account_id <> '') GROUP BY ALL
 ),
 own AS (
@@ -131,7 +131,7 @@ markets AS (
   LEFT JOIN own o ON o.account_id = a.account_id AND o.country = h.country
 )
 SELECT account_id, country, CAST(people AS BIGINT) AS people, CAST(population - people AS BIGINT) AS unreached_people,
-  CAST(sales AS DOUBLE) AS sales_usd, CASE WHEN people > 0 THEN sales / people END AS sales_per_person_usd,
-  CASE WHEN peer_people > 0 THEN peer_sales / peer_people END AS peer_sales_per_person_usd,
-  (population - people) * CASE WHEN peer_people > 0 THEN peer_sales / peer_people END AS opportunity_usd
+  CAST(sales AS DOUBLE) AS sales_usd, CASE WHEN people > 0 THEN CAST(sales AS DOUBLE) / people END AS sales_per_person_usd,
+  CASE WHEN peer_people > 0 THEN CAST(peer_sales AS DOUBLE) / peer_people END AS peer_sales_per_person_usd,
+  (population - people) * CASE WHEN peer_people > 0 THEN CAST(peer_sales AS DOUBLE) / peer_people END AS opportunity_usd
 FROM markets"""

@@ -86,7 +86,8 @@ def test_curves_predict_later_days_better_than_average_return(spark, data_dir):
     past, later = days.where("date_day < '2024-10-01'"), days.where("date_day >= '2024-10-01'")
     average = past.groupBy("account_id", "campaign_id").agg((F.sum("value") / F.sum("spend")).alias("roas"))
     both = later.join(budgets.return_curves(past), ["account_id", "campaign_id"]).join(average, ["account_id", "campaign_id"])
-    curve, flat, n = both.agg(F.sum(F.abs(F.col("value") - F.col("scale") * F.pow("spend", "elasticity"))),
-                              F.sum(F.abs(F.col("value") - F.col("roas") * F.col("spend"))), F.count("*")).first()
+    # Both predict a mean, and many days have no value at all, so squared errors are compared.
+    miss = lambda expected: F.sum(F.pow(F.col("value") - expected, 2.0))
+    curve, flat, n = both.agg(miss(F.col("scale") * F.pow("spend", "elasticity")), miss(F.col("roas") * F.col("spend")), F.count("*")).first()
     print("held-out error", curve, flat, n)
     assert n > 100 and curve < flat
