@@ -199,9 +199,10 @@ def creative_ab_test(daily: DataFrame, ad_dim: DataFrame, confidence: float = 0.
     })
 
     def z_test(x1, n1, x2, n2):
-        pooled = (x1 + x2) / (n1 + n2)
-        se = F.sqrt(pooled * (1 - pooled) * (1.0 / n1 + 1.0 / n2))
-        return F.when((n1 > 0) & (n2 > 0) & (se > 0), (x1 / n1 - x2 / n2) / se)
+        # Spark may compute repeated terms before it looks at the condition, so none may fail on a zero.
+        pooled = F.try_divide(x1 + x2, n1 + n2)
+        se = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2)))
+        return F.when((n1 > 0) & (n2 > 0) & (se > 0), F.try_divide(F.try_divide(x1, n1) - F.try_divide(x2, n2), se))
 
     tested = tested.withColumns({
         "ctr_z": z_test(c("clicks"), c("impressions"), rest["clicks"], rest["impressions"]),

@@ -112,6 +112,17 @@ def test_creative_is_that_of_the_account_and_newest_ad_set(spark):
     assert found == {"a": ("New", "Body Only"), "b": ("Other", "Title Only")}
 
 
+def test_ab_test_of_a_campaign_without_clicks(spark):
+    daily = spark.createDataFrame([("a", "1", ad, 100, 0, 0, 1.0, 0.0) for ad in "12"],
+                                  "account_id string, campaign_id string, ad_id string, impressions long, clicks long, "
+                                  "conversions long, spend double, conversion_value double")
+    ads = spark.createDataFrame([("a", "s1", "1", 1, "Title Only", "New")],
+                                "account_id string, adset_id string, ad_id string, ad_created_time long, "
+                                "creative_content_type string, ad_name_clean string")
+    rows = analytics.creative_ab_test(daily, ads).collect()
+    assert sorted((r.ad_id, r.ctr_z, r.cvr_z, r.winner) for r in rows) == [("1", None, None, False), ("2", None, None, False)]
+
+
 def spending(spark, rows):
     """Ad-days of (account, first day of 2024, last day, spend a day), made up for the tests."""
     days = spark.createDataFrame(rows, "account_id string, a int, b int, spend double")
