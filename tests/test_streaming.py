@@ -43,3 +43,16 @@ def test_restart_from_checkpoint(spark):
     ingest.stream_staged_insights(*args).awaitTermination()
     got = spark.read.parquet(os.path.join(root, "staged"))
     assert staged_keys(got) == staged_keys(staging.staged_insights(raw, S))
+
+
+def test_state_is_kept_on_disk_and_holds_columns_once(spark):
+    root = tempfile.mkdtemp(prefix="adlytics-state-")
+    landing, setting = os.path.join(root, "landing"), "spark.sql.streaming.stateStore.providerClass"
+    ingest.land_by_sync_day(insights(spark, HISTORY), landing)
+    before = spark.conf.get(setting)
+    query = ingest.stream_staged_insights(spark, landing, os.path.join(root, "staged"), os.path.join(root, "checkpoint"), S)
+    query.awaitTermination()
+    assert spark.conf.get(setting) == before
+    assert any("rocksdb" in name for state in query.lastProgress.stateOperators for name in state.customMetrics)
+    best = ingest.grain_winners(insights(spark, HISTORY)).schema["_best"].dataType
+    assert not any(field.dataType.typeName() == "struct" for field in best)
