@@ -70,12 +70,29 @@ def winner_order() -> list[Column]:
     ]
 
 
+#: A report day's rows are split once the days hold this many rows together.
+SLICE_ROWS = 50_000_000
+
+
+def gather_days(raw: DataFrame) -> DataFrame:
+    """The rows with each report day in one task, so that a table partitioned by day needs no second shuffle.
+
+    Adds ``_slice``, which splits the days of very large inputs; the rows of a grain share it."""
+    ids = F.xxhash64(F.concat_ws("-", "account_id", "campaign_id", "ad_id"))
+    slices = 1 + raw.count() // SLICE_ROWS
+    return raw.withColumn("_slice", F.pmod(ids, F.lit(slices)).cast("int")).repartition("date", "_slice")
+
+
 def dedupe_insights(raw: DataFrame, grain=GRAIN, extra_partition=()) -> DataFrame:
     """One row per grain, the best by ``winner_order``.
 
-    Spark plans the ``row_number() == 1`` filter as a window group limit on both
-    sides of the shuffle, so only each map task's local winners are shuffled.
+    Rows are shuffled before they are ranked, by grain or as ``gather_days`` left them.  Few grains come twice,
+    so ranking each input file's rows first would sort whole files and leave hardly fewer rows to shuffle.
     """
+    if "_slice" in raw.columns:
+        extra_partition = ("_slice", *extra_partition)
+    else:
+        raw = raw.repartition(*grain)
     order = [o for o, name in zip(winner_order(), ("spend", "impressions", "ad_name", "synced_at", *TIEBREAK))
              if name in raw.columns]
     w = Window.partitionBy(*extra_partition, *grain).orderBy(*order)
@@ -157,9 +174,13 @@ def scope_raw_insights(raw: DataFrame, settings: Settings = DEFAULT) -> DataFram
     return require_keys(raw, GRAIN, allow_empty=True).where(F.col("date") >= F.lit(settings.start_date))
 
 
-def staged_insights(raw: DataFrame, settings: Settings = DEFAULT, stamp: Column | None = None) -> DataFrame:
-    """Raw insights to one clean, validated row per (day, account, campaign, ad)."""
-    deduped = dedupe_insights(scope_raw_insights(raw, settings))
+def staged_insights(raw: DataFrame, settings: Settings = DEFAULT, stamp: Column | None = None,
+                    by_day: bool = False) -> DataFrame:
+    """Raw insights to one clean, validated row per (day, account, campaign, ad).
+
+    With ``by_day`` each day's rows lie together, ready for a table partitioned by day."""
+    scoped = scope_raw_insights(raw, settings)
+    deduped = dedupe_insights(gather_days(scoped) if by_day else scoped)
     coerced = coerce_insights(deduped, settings, stamp)
     return coerced.where(staging_reason(settings).isNull()).select(*STAGED_COLUMNS)
 
