@@ -143,7 +143,8 @@ def duplicate_insight_grains(raw: DataFrame) -> DataFrame:
     """Grains delivered more than once, with row count and distinct versions (ignoring landing time)."""
     grain = ("date", "account_id", "campaign_id", "ad_id")
     version = F.struct(*[c for c in raw.columns if c not in ("synced_at", *grain)])
-    return (raw.groupBy(*grain)
+    # Nearly every row is a version of its own, so counting before the shuffle would only fill the tasks' memory.
+    return (raw.repartition(*grain).groupBy(*grain)
             .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(version).alias("distinct_versions"))
             .where(F.col("row_count") > 1))
 
