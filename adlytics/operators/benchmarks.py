@@ -75,6 +75,7 @@ def report_maturity(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     c = F.col
     known = staging.scope_raw_insights(raw, settings).where(
         (c("account_id") != "") & (c("campaign_id") != "") & (c("ad_id") != ""))
+    known = known.repartition(*staging.GRAIN)  # most groups below have one row, so there is nothing to add up before a shuffle
     order = F.struct(F.coalesce("spend", F.lit(0.0)).alias("by_spend"), F.coalesce("impressions", F.lit(0)).alias("by_impressions"),
                      c("ad_name").alias("by_ad_name"), c("synced_at").alias("by_landing"),
                      *[c(t).alias(f"by_{t}") for t in staging.TIEBREAK])

@@ -19,7 +19,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", ["ctr_only_tier", "staged_insights", "duplicate_insight_grains"])
+@pytest.mark.parametrize("job", ["ctr_only_tier", "staged_insights", "duplicate_insight_grains", "report_maturity"])
 def test_rows_are_only_read_before_the_first_shuffle(spark, sf0001, job):
     before = plan(getattr(jobs, job)(spark, sf0001)).rsplit("Exchange hashpartitioning", 1)[1]
     assert "FileScan" in before
