@@ -26,6 +26,8 @@ from adlytics.sources.readers import Tables
 
 DAY_MICROS = 86_400_000_000
 
+CLUSTER = ("account_id", "campaign_id")
+
 
 def midnight_after(day: Column) -> Column:
     """Midnight UTC at the end of ``day`` (a date column), independent of the session zone."""
@@ -65,11 +67,12 @@ def load_batch(spark: SparkSession, batch: DataFrame, table: str, batch_day: dt.
     Rows dated after ``bound - lookback_days`` are deduplicated and validated on
     their own; surviving winners replace stored rows with the same key."""
     rows, bound = incremental_slice(spark, batch, table, batch_day, lookback_days)
-    staged = staging.staged_insights(rows, settings, midnight_after(F.lit(batch_day)) if stamp is None else stamp)
-    days = []
-    if catalogue.exists(spark, table):  # a first load writes all its days
-        days = [str(d) for d, in rows.select("date").where(F.col("date") >= F.lit(settings.start_date)).distinct().collect()]
-    return catalogue.upsert(staged, table, days, noted={"batch_day": batch_day.isoformat(), "bound": str(bound or "")})
+    stamp, noted = midnight_after(F.lit(batch_day)) if stamp is None else stamp, {"batch_day": batch_day.isoformat(), "bound": str(bound or "")}
+    if not catalogue.exists(spark, table):
+        return catalogue.publish(staging.staged_insights(rows, settings, stamp, by_day=True), table, "date_day", CLUSTER,
+                                 noted=noted, gathered=True)
+    days = [str(d) for d, in rows.select("date").where(F.col("date") >= F.lit(settings.start_date)).distinct().collect()]
+    return catalogue.upsert(staging.staged_insights(rows, settings, stamp), table, days, noted=noted)
 
 
 def load_batches(spark: SparkSession, raw: DataFrame, table: str, settings: Settings = DEFAULT,
@@ -100,7 +103,7 @@ def load_history(spark: SparkSession, raw: DataFrame, table: str, settings: Sett
         if len(landed) > single_batches:
             last = landed[-1][0]
             known = replay_incremental(raw.where(F.col("synced_at") < midnight_after(F.lit(last))), settings, lookback_days)
-            catalogue.publish(known, table, "date_day", ("account_id", "campaign_id"),
+            catalogue.publish(known, table, "date_day", CLUSTER, gathered=True,
                               noted={"batch_day": (last + dt.timedelta(days=1)).isoformat()})
     return load_batches(spark, raw, table, settings, lookback_days)
 
@@ -115,12 +118,13 @@ def replay_incremental(raw: DataFrame, settings: Settings = DEFAULT, lookback_da
     raises the bound to the newest day among its valid winners, so the bound
     before each batch is a running maximum over earlier batches.  A winner is
     loaded when its day is after that bound less the lookback, and a key keeps
-    the row of the last batch that loaded it.
+    the row of the last batch that loaded it.  Both choices are made where the
+    rows of a report day lie together, so rows are shuffled once.
     """
     c = F.col
-    scoped = staging.scope_raw_insights(sync_day(raw), settings)
+    scoped = staging.gather_days(staging.scope_raw_insights(sync_day(raw), settings))
     deduped = staging.dedupe_insights(scoped, extra_partition=("_batch",))
-    coerced = staging.coerce_insights(deduped, settings, midnight_after(c("_batch")), carry=[c("_batch")])
+    coerced = staging.coerce_insights(deduped, settings, midnight_after(c("_batch")), carry=[c("_batch"), c("_slice")])
     valid = coerced.where(staging.staging_reason(settings).isNull())
     # One row per landing day; bounded by the number of calendar days in the history.
     newest = valid.groupBy("_batch").agg(F.max("date_day").alias("_newest"))
@@ -128,7 +132,7 @@ def replay_incremental(raw: DataFrame, settings: Settings = DEFAULT, lookback_da
     bounds = newest.select("_batch", F.max("_newest").over(before).alias("_bound"))
     loaded = valid.join(F.broadcast(bounds), "_batch", "left").where(
         c("_bound").isNull() | (c("date_day") > F.date_sub(c("_bound"), lookback_days)))
-    latest = Window.partitionBy("insights_key").orderBy(c("_batch").desc())
+    latest = Window.partitionBy("date_day", "_slice", "insights_key").orderBy(c("_batch").desc())
     return (loaded.withColumn("_rn", F.row_number().over(latest)).where(c("_rn") == 1)
             .select(*staging.STAGED_COLUMNS))
 

@@ -57,12 +57,13 @@ def _day_folders(spark: SparkSession, name: str, partition_by: str) -> dict[str,
 
 
 def publish(df: DataFrame, name: str, partition_by: str | None = None, cluster_by: Iterable[str] = (),
-            days: Iterable[str] | None = None, noted: dict[str, str] | None = None) -> DataFrame:
+            days: Iterable[str] | None = None, noted: dict[str, str] | None = None, gathered: bool = False) -> DataFrame:
     """Make ``name`` (``database.table``) hold exactly the rows of ``df``; returns the table.
 
     With ``days`` (texts like 2024-01-31), ``df`` stands for these partitions only: they are replaced, those it
     has no rows for vanish, and all others keep their files.  ``df`` may read the table itself.  ``noted`` is
-    stored with the new version, in the same step."""
+    stored with the new version, in the same step.  ``gathered`` says that the rows of a partition already lie
+    together, as when they come from a table with the same partitions, and need no shuffle."""
     spark = df.sparkSession
     check_schema(df, name)
     database, table = name.rsplit(".", 1)
@@ -71,7 +72,8 @@ def publish(df: DataFrame, name: str, partition_by: str | None = None, cluster_b
     kept = _day_folders(spark, name, partition_by) if days is not None and exists(spark, name) else {}
     if partition_by:
         # Adaptive execution splits a heavy day over several tasks.
-        df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *cluster_by).write.partitionBy(partition_by).parquet(folder)
+        rows = df if gathered else df.hint("rebalance", partition_by)
+        rows.sortWithinPartitions(partition_by, *cluster_by).write.partitionBy(partition_by).parquet(folder)
     else:
         df.write.parquet(folder)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)

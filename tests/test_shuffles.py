@@ -26,6 +26,12 @@ def test_rows_are_only_read_before_the_first_shuffle(spark, sf0001, job):
     assert not any(step in before for step in ("Sort", "Aggregate", "WindowGroupLimit"))
 
 
+@pytest.mark.parametrize("lookback_days", [0, 3])
+def test_history_replay_shuffles_rows_by_day_only(spark, lookback_days):
+    replay = plan(loads.replay_incremental(insights(spark, HISTORY), Settings(), lookback_days))
+    assert "Exchange hashpartitioning(date" in replay and "Exchange hashpartitioning(insights_key" not in replay
+
+
 def test_staged_days_lie_together_for_day_partitions(spark, sf0001, monkeypatch):
     raw = spark.read.parquet(f"{sf0001}/ad_insights.parquet")
     rows = staging.staged_insights(raw, by_day=True)
