@@ -193,8 +193,8 @@ def refresh_reporting_tables(spark: SparkSession, source: str, database: str,
     tables = Tables(spark, source)
     written: dict[str, DataFrame] = {}
 
-    def publish(name: str, df: DataFrame, partition_by=None, cluster_by=()):
-        written[name] = catalogue.publish(df, f"{database}.{name}", partition_by, cluster_by)
+    def publish(name: str, df: DataFrame, partition_by=None, cluster_by=(), gathered=False):
+        written[name] = catalogue.publish(df, f"{database}.{name}", partition_by, cluster_by, gathered=gathered)
         return written[name]
 
     # The cleaned rate lookup is written first; it is an input of the tables, not one of them.
@@ -206,12 +206,11 @@ def refresh_reporting_tables(spark: SparkSession, source: str, database: str,
     publish("campaign_dimension", staging.campaign_dimension(tables.raw("campaign_snapshots"), settings)
             .select(*staging.CAMPAIGN_DIMENSION_COLUMNS).withColumn("_loaded_at", stamp))
     publish("ad_dimension", staging.ad_dimension(tables.raw("ad_snapshots"), settings).withColumn("_loaded_at", stamp))
-    normalized = publish("currency_normalized", currency.currency_normalized(staged, rates, settings), "date_day",
-                         ("account_id", "campaign_id"))
-    daily = publish("daily_metrics", metrics.daily_metrics(normalized, settings), "date_day",
-                    ("account_id", "campaign_id"))
-    publish("base_spend", marts.base_spend(daily), *MART_LAYOUT["base_spend"])
-    publish("ad_performance_daily", marts.ad_performance_daily(daily), *MART_LAYOUT["ad_performance_daily"])
+    normalized = publish("currency_normalized", currency.currency_normalized(staged, rates, settings), "date_day", CLUSTER,
+                         gathered=True)
+    daily = publish("daily_metrics", metrics.daily_metrics(normalized, settings), "date_day", CLUSTER, gathered=True)
+    publish("base_spend", marts.base_spend(daily), *MART_LAYOUT["base_spend"], gathered=True)
+    publish("ad_performance_daily", marts.ad_performance_daily(daily), *MART_LAYOUT["ad_performance_daily"], gathered=True)
     publish("campaign_summary", marts.campaign_summary(daily), *MART_LAYOUT["campaign_summary"])
     publish("audience_metrics", marts.audience_metrics(tables.raw("audience_demographics"),
                                                       tables.raw("audience_locations"), settings),
