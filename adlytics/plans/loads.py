@@ -145,7 +145,8 @@ def backfill_by_day(spark: SparkSession, raw: DataFrame, path: str, settings: Se
 
     Each step stages all raw rows of one day and replaces exactly that day's
     partition folder, then leaves a marker.  Up to ``parallel_days`` days run as
-    concurrent Spark jobs.  A restart resumes after the newest day up to which
+    concurrent Spark jobs, on a copy of the rows with a folder per day, so that no step
+    searches the whole input.  A restart resumes after the newest day up to which
     every day is marked; a day rewritten on restart is replaced, never duplicated.
     """
     log = f"{path.rstrip('/')}_days_done"
@@ -160,16 +161,21 @@ def backfill_by_day(spark: SparkSession, raw: DataFrame, path: str, settings: Se
     probe = staging.staged_insights(raw.limit(0), settings)
     writers.check_schema(spark, probe, path, "date_day")
 
-    def step(day: dt.date) -> dt.date:
-        if day >= settings.start_date:
-            staged = staging.staged_insights(raw.where(F.col("date") == F.lit(day)), settings)
-            writers.write_partition(staged, path, "date_day", day.isoformat(), ("account_id", "campaign_id"))
-        writers.mark_done(spark, log, day.isoformat())
-        return day
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel_days)) as pool:
-        for _ in pool.map(step, todo):
-            pass
+    with writers.scratch_folder(spark, "report_days") as split:
+        if any(d >= settings.start_date for d in todo):
+            writers.write_table(raw.where(F.col("date") >= F.lit(max(todo[0], settings.start_date))), split, "date")
+
+        def step(day: dt.date) -> dt.date:
+            if day >= settings.start_date:
+                rows = spark.read.schema(raw.drop("date").schema).parquet(f"{split}/date={day.isoformat()}")
+                staged = staging.staged_insights(rows.withColumn("date", F.lit(day)), settings)
+                writers.write_partition(staged, path, "date_day", day.isoformat(), CLUSTER)
+            writers.mark_done(spark, log, day.isoformat())
+            return day
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel_days)) as pool:
+            for _ in pool.map(step, todo):
+                pass
 
 
 # ------------------------------------------------------------------ daily refresh

@@ -11,6 +11,7 @@ overwrite the partitions it is reading from in the same job.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,24 @@ def new_scratch(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str):
+    """A new folder under the shared scratch root that is gone after the ``with`` block."""
+    path = new_scratch(spark, label)
+    try:
+        yield path
+    finally:
+        fs, p = _fs(spark, path)
+        fs.delete(p, True)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df``, written to a new scratch folder once and read from there."""
+    path = new_scratch(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

@@ -40,3 +40,19 @@ def test_staged_days_lie_together_for_day_partitions(spark, sf0001, monkeypatch)
     monkeypatch.setattr(staging, "SLICE_ROWS", 100)  # days of very large inputs are split
     keys = lambda df: sorted(r[0] for r in df.select("insights_key").collect())
     assert keys(staging.staged_insights(raw, by_day=True)) == keys(staging.staged_insights(raw))
+
+
+def test_backfill_steps_read_their_own_day_only(spark, monkeypatch):
+    read, stage = {}, staging.staged_insights
+
+    def watched(rows, *args, **kwargs):
+        read[len(read)] = rows.inputFiles()
+        return stage(rows, *args, **kwargs)
+
+    monkeypatch.setattr(staging, "staged_insights", watched)
+    path = os.path.join(tempfile.mkdtemp(prefix="adlytics-backfill-"), "staged")
+    raw = insights(spark, HISTORY)
+    loads.backfill_by_day(spark, raw, path, Settings())
+    days = {r[0] for r in raw.select("date").distinct().collect() if r[0] and r[0] >= dt.date(2024, 1, 1)}
+    folders = [{f.rsplit("/", 2)[1] for f in files} for files in read.values() if files]
+    assert sorted(map(sorted, folders)) == sorted([f"date={d}"] for d in days)
