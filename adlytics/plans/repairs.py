@@ -14,18 +14,10 @@ from pyspark.sql import functions as F
 
 from adlytics.functions.numeric import MONEY_DECIMAL, round_half_away
 from adlytics.operators import currency, marts, metrics, staging
-from adlytics.plans.loads import INCREMENTAL_INSIGHTS_LOAD_SQL, MART_LAYOUT
+from adlytics.plans.loads import CLUSTER, INCREMENTAL_INSIGHTS_LOAD_SQL, MART_LAYOUT
 from adlytics.settings import DEFAULT, Settings
 from adlytics.sources import catalogue
-from adlytics.sources.writers import new_scratch
-
-CLUSTER = ("account_id", "campaign_id")
-
-
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = new_scratch(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from adlytics.sources.writers import stored
 
 
 def _on_days(column: str, days: Sequence[dt.date]) -> Column:
@@ -69,15 +61,16 @@ def repair_staged_insights(spark: SparkSession, raw: DataFrame, table: str, sett
     Incremental loads skip late rows and restatements of days already staged; this job brings them in.  Columns:
     ``date_day, stored_rows, source_rows, missing_rows, obsolete_rows, changed_rows, spend_change``.  A second run
     returns no rows."""
-    days = _differing_days(spark.table(table), staging.staged_insights(raw, settings))
-    source = staging.staged_insights(raw.where(_on_days("date", days)), settings)
-    found = _stored(day_differences(spark.table(table).where(_on_days("date_day", days)), source, REPAIRED, "spend").select(
+    source = stored(staging.staged_insights(raw, settings, by_day=True), "source")
+    days = _differing_days(spark.table(table), source)
+    source = source.where(_on_days("date_day", days))
+    found = stored(day_differences(spark.table(table).where(_on_days("date_day", days)), source, REPAIRED, "spend").select(
         "date_day", F.col("rows_before").alias("stored_rows"), F.col("rows_after").alias("source_rows"),
         F.col("added_rows").alias("missing_rows"), F.col("removed_rows").alias("obsolete_rows"), "changed_rows",
         F.col("change").alias("spend_change")), "repair")
     wrong = [d for d, in found.select("date_day").collect()]
     if wrong:
-        catalogue.publish(source.where(_on_days("date_day", wrong)), table, "date_day", CLUSTER, map(str, wrong),
+        catalogue.publish(source.where(_on_days("date_day", wrong)), table, "date_day", CLUSTER, map(str, wrong), gathered=True,
                           noted={k: v for k, v in catalogue.notes(spark, table).items() if k != "version"})
     return found
 
@@ -123,19 +116,19 @@ def refresh_changed_days(spark: SparkSession, raw: DataFrame, rates: DataFrame,
     landed = raw.agg(F.max(F.unix_micros("synced_at"))).first()[0]
     at = lambda micros: F.timestamp_micros(F.lit(int(micros or 0)))
     raw = raw.where(F.col("synced_at") <= at(landed))  # rows that land from now on are for the next run
-    filled = _stored(currency.forward_fill_rates(rates), "rates")
-    known, stored = catalogue.notes(spark, name("daily_metrics")).get("landed"), catalogue.exists(spark, name("daily_metrics"))
+    filled = stored(currency.forward_fill_rates(rates), "rates")
+    known, has_metrics = catalogue.notes(spark, name("daily_metrics")).get("landed"), catalogue.exists(spark, name("daily_metrics"))
     days = None
     if known is not None and catalogue.exists(spark, name("filled_rates")):
         late = raw.where(F.col("synced_at") > at(known)).select(F.col("date").alias("date_day")).where("date_day is not null")
         days = [d for d, in late.union(_rate_days(raw, spark.table(name("filled_rates")), filled, settings)).distinct().collect()]
     touched = raw if days is None else raw.where(_on_days("date", days))
-    after = _stored(metrics.daily_metrics(currency.currency_normalized(
+    after = stored(metrics.daily_metrics(currency.currency_normalized(
         staging.staged_insights(touched, settings), filled, settings), settings), "daily")
-    before = spark.table(name("daily_metrics")) if stored else after.limit(0)
+    before = spark.table(name("daily_metrics")) if has_metrics else after.limit(0)
     if days is not None:
         before = before.where(_on_days("date_day", days))
-    found = _stored(day_differences(before, after, ("ad_name", "impressions", "spend", "exchange_rate", "exchange_rate_date"),
+    found = stored(day_differences(before, after, ("ad_name", "impressions", "spend", "exchange_rate", "exchange_rate_date"),
                                     "spend_usd").select("date_day", "rows_before", "rows_after", "added_rows", "removed_rows", "changed_rows",
                                                         round_half_away("change", 4).alias("spend_usd_change")), "changes")
     changed = [d for d, in found.select("date_day").collect()]
