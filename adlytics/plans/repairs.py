@@ -124,7 +124,7 @@ def refresh_changed_days(spark: SparkSession, raw: DataFrame, rates: DataFrame,
         days = [d for d, in late.union(_rate_days(raw, spark.table(name("filled_rates")), filled, settings)).distinct().collect()]
     touched = raw if days is None else raw.where(_on_days("date", days))
     after = stored(metrics.daily_metrics(currency.currency_normalized(
-        staging.staged_insights(touched, settings), filled, settings), settings), "daily")
+        staging.staged_insights(touched, settings, by_day=True), filled, settings), settings), "daily")
     before = spark.table(name("daily_metrics")) if has_metrics else after.limit(0)
     if days is not None:
         before = before.where(_on_days("date_day", days))
@@ -138,7 +138,7 @@ def refresh_changed_days(spark: SparkSession, raw: DataFrame, rates: DataFrame,
         for table, build in (("base_spend", marts.base_spend), ("ad_performance_daily", marts.ad_performance_daily),
                              ("campaign_summary", marts.campaign_summary)):
             partition_by, cluster_by = MART_LAYOUT[table]
-            catalogue.publish(build(fresh), name(table), partition_by, cluster_by, replaced)
-    catalogue.publish(fresh, name("daily_metrics"), "date_day", CLUSTER, replaced, noted={"landed": str(landed or 0)})
+            catalogue.publish(build(fresh), name(table), partition_by, cluster_by, replaced, gathered=table != "campaign_summary")
+    catalogue.publish(fresh, name("daily_metrics"), "date_day", CLUSTER, replaced, noted={"landed": str(landed or 0)}, gathered=True)
     catalogue.publish(filled, name("filled_rates"))
     return found
