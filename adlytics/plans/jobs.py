@@ -121,6 +121,7 @@ def business_rule_audit(spark: SparkSession, source: str, settings: Settings = D
 
 def data_quality_report(spark: SparkSession, source: str, settings: Settings = DEFAULT) -> DataFrame:
     m = _m(spark, source, settings)
+    m.use_daily(writers.stored(m.ad_performance, "ad_performance"))  # it has all columns of both marts; the report reads it often
     return audits.data_quality_report(m.base_spend, m.ad_performance)
 
 

@@ -56,3 +56,7 @@ def test_backfill_steps_read_their_own_day_only(spark, monkeypatch):
     days = {r[0] for r in raw.select("date").distinct().collect() if r[0] and r[0] >= dt.date(2024, 1, 1)}
     folders = [{f.rsplit("/", 2)[1] for f in files} for files in read.values() if files]
     assert sorted(map(sorted, folders)) == sorted([f"date={d}"] for d in days)
+
+
+def test_quality_report_builds_the_marts_once(spark, sf0001):
+    assert not any("ad_insights" in f for f in jobs.data_quality_report(spark, sf0001).inputFiles())
