@@ -70,17 +70,27 @@ def winner_order() -> list[Column]:
     ]
 
 
-#: A report day's rows are split once the days hold this many rows together.
-SLICE_ROWS = 50_000_000
+#: About as many rows as one task gets, so that it can sort them in memory however large the table is.
+SLICE_ROWS = 150_000
+
+
+def spread(raw: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``raw``, which has about ``rows`` rows, shuffled by ``keys`` into tasks of about ``SLICE_ROWS`` rows.
+
+    Sizes of shuffled data say little about memory, because repetitive rows shrink a lot on their way."""
+    if rows <= SLICE_ROWS:
+        return raw.repartition(*keys)
+    return raw.repartition(max(1 + rows // SLICE_ROWS, raw.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 def gather_days(raw: DataFrame) -> DataFrame:
     """The rows with each report day in one task, so that a table partitioned by day needs no second shuffle.
 
-    Adds ``_slice``, which splits the days of very large inputs; the rows of a grain share it."""
+    Adds ``_slice``, which splits days of more than ``SLICE_ROWS`` rows; the rows of a grain share it."""
     ids = F.xxhash64(F.concat_ws("-", "account_id", "campaign_id", "ad_id"))
-    slices = 1 + raw.count() // SLICE_ROWS
-    return raw.withColumn("_slice", F.pmod(ids, F.lit(slices)).cast("int")).repartition("date", "_slice")
+    rows, busiest = raw.groupBy("date").count().agg(F.sum("count"), F.max("count")).first()
+    slices = 1 + (busiest or 0) // SLICE_ROWS
+    return spread(raw.withColumn("_slice", F.pmod(ids, F.lit(slices)).cast("int")), rows or 0, "date", "_slice")
 
 
 def dedupe_insights(raw: DataFrame, grain=GRAIN, extra_partition=()) -> DataFrame:
@@ -90,12 +100,13 @@ def dedupe_insights(raw: DataFrame, grain=GRAIN, extra_partition=()) -> DataFram
     so ranking each input file's rows first would sort whole files and leave hardly fewer rows to shuffle.
     """
     if "_slice" in raw.columns:
-        extra_partition = ("_slice", *extra_partition)
+        extra_partition = (*extra_partition, "_slice")
     else:
         raw = raw.repartition(*grain)
     order = [o for o, name in zip(winner_order(), ("spend", "impressions", "ad_name", "synced_at", *TIEBREAK))
              if name in raw.columns]
-    w = Window.partitionBy(*extra_partition, *grain).orderBy(*order)
+    # Ranked in the order in which tables are written, so that writing needs no other sort.
+    w = Window.partitionBy(*grain, *extra_partition).orderBy(*order)
     return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

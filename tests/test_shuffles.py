@@ -60,3 +60,12 @@ def test_backfill_steps_read_their_own_day_only(spark, monkeypatch):
 
 def test_quality_report_builds_the_marts_once(spark, sf0001):
     assert not any("ad_insights" in f for f in jobs.data_quality_report(spark, sf0001).inputFiles())
+
+
+@pytest.mark.parametrize("by_day", [True])
+def test_tasks_stay_small_when_tables_grow(spark, sf0001, monkeypatch, by_day):
+    monkeypatch.setattr(staging, "SLICE_ROWS", 20)
+    raw = spark.read.parquet(f"{sf0001}/ad_insights.parquet")
+    copies = raw.crossJoin(spark.range(4)).withColumn("ad_id", F.concat_ws("-", "ad_id", "id")).drop("id")
+    tasks = [staging.staged_insights(rows, by_day=by_day).rdd.getNumPartitions() for rows in (raw, copies)]
+    assert tasks[0] > 8 and tasks[1] > 3 * tasks[0]
