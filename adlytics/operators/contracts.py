@@ -1,8 +1,8 @@
 """Declared column checks of the nine reporting tables, evaluated as one report.
 
 Each table's checks are data (``CONTRACTS``); evaluation runs one aggregate of
-``count_if`` per table for the row-level checks and one grouped count per
-uniqueness key, then stacks one row per check: model, check, column, failures
+``count_if`` per table for the row-level checks and one search for repeated
+keys per uniqueness key, then stacks one row per check: model, check, column, failures
 and status.
 """
 
@@ -255,6 +255,23 @@ def _row_condition(check: Check):
     raise ValueError(check.kind)
 
 
+#: Up to so many numbers of repeated keys are sent to all tasks.
+MOST_REPEATED = 100_000
+
+
+def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that several rows share.
+
+    Rows are first counted by a number made from their key, which is much shorter to shuffle.  Only rows whose
+    number repeats are then grouped by the key itself, as different keys may share a number."""
+    number = F.xxhash64(*keys).alias("_number")
+    numbers = df.groupBy(number).count().where("count > 1").select("_number").limit(MOST_REPEATED + 1).collect()
+    if len(numbers) <= MOST_REPEATED:
+        few = df.sparkSession.createDataFrame(numbers, "_number bigint")
+        df = df.select(*keys, number).join(F.broadcast(few), "_number", "left_semi")
+    return df.groupBy(*keys).count().where(F.col("count") > 1)
+
+
 def evaluate(df: DataFrame, model: str, checks: list[Check]) -> DataFrame:
     """One row per check with its failure count; checks on absent columns report MISSING COLUMN."""
     spark = df.sparkSession
@@ -269,7 +286,7 @@ def evaluate(df: DataFrame, model: str, checks: list[Check]) -> DataFrame:
         elif ch.kind in ("unique", "grain"):
             keys = [ch.column] if ch.kind == "unique" else list(ch.arg)
             grouped = df.where(F.col(ch.column).isNotNull()) if ch.kind == "unique" else df
-            parts.append(grouped.groupBy(*keys).count().where(F.col("count") > 1).agg(
+            parts.append(repeated_keys(grouped, keys).agg(
                 F.lit(model).alias("model_name"), F.lit(ch.kind).alias("check_type"),
                 F.lit(ch.column).alias("check_name"), F.count(F.lit(1)).alias("failures")))
         else:

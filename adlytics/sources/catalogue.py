@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlytics.sources.readers import SchemaMismatch
-from adlytics.sources.writers import new_scratch, same_schema, subfolders
+from adlytics.sources.writers import new_scratch, same_schema, session_settings, subfolders
+
+#: Tasks that copy rows from table to table sort what they read, so they read little enough for their memory.
+SMALL_READS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "1m"}
+
+#: Keys are hexadecimal digits, which this codec stores in half the space.
+CODEC = "zstd"
 
 #: Days registered with one statement.
 DAYS_A_STATEMENT = 500
@@ -73,9 +79,10 @@ def publish(df: DataFrame, name: str, partition_by: str | None = None, cluster_b
     if partition_by:
         # Adaptive execution splits a heavy day over several tasks.
         rows = df if gathered else df.hint("rebalance", partition_by)
-        rows.sortWithinPartitions(partition_by, *cluster_by).write.partitionBy(partition_by).parquet(folder)
+        with session_settings(spark, SMALL_READS):
+            rows.sortWithinPartitions(partition_by, *cluster_by).write.partitionBy(partition_by).parquet(folder, compression=CODEC)
     else:
-        df.write.parquet(folder)
+        df.write.parquet(folder, compression=CODEC)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
     spark.sql(f"CREATE TABLE {database}.{version} ({columns}) USING parquet "
               + (f"PARTITIONED BY ({partition_by}) " if partition_by else "") + f"LOCATION '{folder}'")

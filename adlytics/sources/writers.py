@@ -60,6 +60,22 @@ def scratch_folder(spark: SparkSession, label: str):
         fs.delete(p, True)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]):
+    """The session has these settings inside the ``with`` block; its own return afterwards."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """The rows of ``df``, written to a new scratch folder once and read from there."""
     path = new_scratch(df.sparkSession, label)

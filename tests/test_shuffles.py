@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlytics import Settings
-from adlytics.operators import staging
+from adlytics.operators import contracts, staging
 from adlytics.plans import jobs, loads
+from adlytics.sources import catalogue
 from rows import insights
 from test_loads import HISTORY
 
@@ -69,3 +70,24 @@ def test_tasks_stay_small_when_tables_grow(spark, sf0001, monkeypatch, by_day):
     copies = raw.crossJoin(spark.range(4)).withColumn("ad_id", F.concat_ws("-", "ad_id", "id")).drop("id")
     tasks = [staging.staged_insights(rows, by_day=by_day).rdd.getNumPartitions() for rows in (raw, copies)]
     assert tasks[0] > 8 and tasks[1] > 3 * tasks[0]
+
+
+def test_copying_a_table_reads_little_a_task(spark, monkeypatch):
+    seen, name = [], f"{catalogue.new_database(spark, 'small_reads')}.copied"
+    real = catalogue.session_settings
+    monkeypatch.setattr(catalogue, "session_settings", lambda s, values: seen.append(values) or real(s, values))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    staged = staging.staged_insights(insights(spark, HISTORY))
+    catalogue.publish(staged, name, "date_day", gathered=True)
+    assert seen == [catalogue.SMALL_READS] and spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_repeated_keys_are_found_by_short_numbers(spark, monkeypatch, most):
+    monkeypatch.setattr(contracts, "MOST_REPEATED", most)
+    # Null and "a" in either order share a number but are different keys.
+    rows = [("a", None), (None, "a"), ("b", "c"), ("b", "c"), (None, None), (None, None), ("d", "e")]
+    found = contracts.repeated_keys(spark.createDataFrame(rows, "x string, y string"), ["x", "y"])
+    assert {(r.x, r.y, r["count"]) for r in found.collect()} == {("b", "c", 2), (None, None, 2)}
+    unique = spark.range(9).select(F.col("id").cast("string").alias("x"))
+    assert contracts.repeated_keys(unique, ["x"]).count() == 0
