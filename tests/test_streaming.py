@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from adlytics import Settings
 from adlytics.operators import staging
@@ -56,3 +57,11 @@ def test_state_is_kept_on_disk_and_holds_columns_once(spark):
     assert any("rocksdb" in name for state in query.lastProgress.stateOperators for name in state.customMetrics)
     best = ingest.grain_winners(insights(spark, HISTORY)).schema["_best"].dataType
     assert not any(field.dataType.typeName() == "struct" for field in best)
+
+
+def test_landed_files_stay_small_when_more_rows_land(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_A_FILE", 2)
+    landing = os.path.join(tempfile.mkdtemp(prefix="adlytics-landing-"), "landing")
+    ingest.land_by_sync_day(insights(spark, [dict(ad_id=str(i)) for i in range(9)]), landing)
+    files = spark.read.parquet(landing).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 9 and max(r["count"] for r in files) == 2
