@@ -93,16 +93,17 @@ def gather_days(raw: DataFrame) -> DataFrame:
     return spread(raw.withColumn("_slice", F.pmod(ids, F.lit(slices)).cast("int")), rows or 0, "date", "_slice")
 
 
-def dedupe_insights(raw: DataFrame, grain=GRAIN, extra_partition=()) -> DataFrame:
+def dedupe_insights(raw: DataFrame, grain=GRAIN, extra_partition=(), rows: int | None = None) -> DataFrame:
     """One row per grain, the best by ``winner_order``.
 
     Rows are shuffled before they are ranked, by grain or as ``gather_days`` left them.  Few grains come twice,
     so ranking each input file's rows first would sort whole files and leave hardly fewer rows to shuffle.
+    ``rows`` is about how many there are; without it they are counted.
     """
     if "_slice" in raw.columns:
         extra_partition = (*extra_partition, "_slice")
     else:
-        raw = raw.repartition(*grain)
+        raw = spread(raw, raw.count() if rows is None else rows, *grain)
     order = [o for o, name in zip(winner_order(), ("spend", "impressions", "ad_name", "synced_at", *TIEBREAK))
              if name in raw.columns]
     # Ranked in the order in which tables are written, so that writing needs no other sort.
@@ -191,7 +192,8 @@ def staged_insights(raw: DataFrame, settings: Settings = DEFAULT, stamp: Column
 
     With ``by_day`` each day's rows lie together, ready for a table partitioned by day."""
     scoped = scope_raw_insights(raw, settings)
-    deduped = dedupe_insights(gather_days(scoped) if by_day else scoped)
+    # All rows are counted, also those out of scope: files tell their number without being read.
+    deduped = dedupe_insights(gather_days(scoped)) if by_day else dedupe_insights(scoped, rows=raw.count())
     coerced = coerce_insights(deduped, settings, stamp)
     return coerced.where(staging_reason(settings).isNull()).select(*STAGED_COLUMNS)
 

@@ -63,7 +63,7 @@ def test_quality_report_builds_the_marts_once(spark, sf0001):
     assert not any("ad_insights" in f for f in jobs.data_quality_report(spark, sf0001).inputFiles())
 
 
-@pytest.mark.parametrize("by_day", [True])
+@pytest.mark.parametrize("by_day", [False, True])
 def test_tasks_stay_small_when_tables_grow(spark, sf0001, monkeypatch, by_day):
     monkeypatch.setattr(staging, "SLICE_ROWS", 20)
     raw = spark.read.parquet(f"{sf0001}/ad_insights.parquet")
