partial_reporting_refresh: write the changed metrics once

Symptom: A partial refresh read the raw insights up to four times to choose its days, and wrote the ad-day metrics to scratch files before copying them into their table.
Evidence: Over 2.47 million insight rows, building the tables and then refreshing them read 22.4 million rows and wrote 482 MB.
Fix: One pass counts rows and newest landings per day and currency; days, bounds and task sizes come from it. The metrics are written once as the next version of their table, which the comparison and the marts read before it is shown.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2721 -> 2030 s, shuffle 7.89 -> 7.89 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 3.19 GB, longest task 24 -> 36 s, peak JVM execution memory of a task 419 -> 436 MB; at 6 GB of input CPU 13559 -> 11724 s, shuffle 51.51 -> 51.52 GB, spill 18.21 -> 0.00 GB, read 36.01 -> 19.47 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 1007 -> 369 MB; with hot keys, at 1 GB of input CPU 2649 -> 2404 s, shuffle 8.22 -> 8.22 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 3.21 GB, longest task 28 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -83,12 +83,14 @@ def spread(raw: DataFrame, rows: int, *keys: str) -> DataFrame:
     return raw.repartition(max(1 + rows // SLICE_ROWS, raw.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
-def gather_days(raw: DataFrame) -> DataFrame:
+def gather_days(raw: DataFrame, day_rows: DataFrame | None = None) -> DataFrame:
     """The rows with each report day in one task, so that a table partitioned by day needs no second shuffle.
 
-    Adds ``_slice``, which splits days of more than ``SLICE_ROWS`` rows; the rows of a grain share it."""
+    Adds ``_slice``, which splits days of more than ``SLICE_ROWS`` rows; the rows of a grain share it.
+    ``day_rows`` says in ``count`` about how many rows each day has; without it they are counted."""
     ids = F.xxhash64(F.concat_ws("-", "account_id", "campaign_id", "ad_id"))
-    rows, busiest = raw.groupBy("date").count().agg(F.sum("count"), F.max("count")).first()
+    counted = raw.groupBy("date").count() if day_rows is None else day_rows
+    rows, busiest = counted.agg(F.sum("count"), F.max("count")).first()
     slices = 1 + (busiest or 0) // SLICE_ROWS
     return spread(raw.withColumn("_slice", F.pmod(ids, F.lit(slices)).cast("int")), rows or 0, "date", "_slice")
 
@@ -187,13 +189,13 @@ def scope_raw_insights(raw: DataFrame, settings: Settings = DEFAULT) -> DataFram
 
 
 def staged_insights(raw: DataFrame, settings: Settings = DEFAULT, stamp: Column | None = None,
-                    by_day: bool = False) -> DataFrame:
+                    by_day: bool = False, day_rows: DataFrame | None = None) -> DataFrame:
     """Raw insights to one clean, validated row per (day, account, campaign, ad).
 
-    With ``by_day`` each day's rows lie together, ready for a table partitioned by day."""
+    With ``by_day`` each day's rows lie together, ready for a table partitioned by day (see ``gather_days``)."""
     scoped = scope_raw_insights(raw, settings)
     # All rows are counted, also those out of scope: files tell their number without being read.
-    deduped = dedupe_insights(gather_days(scoped)) if by_day else dedupe_insights(scoped, rows=raw.count())
+    deduped = dedupe_insights(gather_days(scoped, day_rows)) if by_day else dedupe_insights(scoped, rows=raw.count())
     coerced = coerce_insights(deduped, settings, stamp)
     return coerced.where(staging_reason(settings).isNull()).select(*STAGED_COLUMNS)
 

@@ -95,9 +95,15 @@ FROM matched GROUP BY date_day HAVING missing_rows + obsolete_rows + changed_row
 
 # ------------------------------------------------------------------ reporting tables after late rows and rates
 
-def _rate_days(raw: DataFrame, old: DataFrame, new: DataFrame, settings: Settings) -> DataFrame:
+def _landings(raw: DataFrame) -> DataFrame:
+    """Rows and newest landing (microseconds) per report day and currency: all that the choice of days needs to know."""
+    return raw.where("synced_at is not null").groupBy("date", "account_currency").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros("synced_at")).alias("landed"))
+
+
+def _rate_days(landings: DataFrame, old: DataFrame, new: DataFrame, settings: Settings) -> DataFrame:
     """Days on which some currency in use has another exchange rate than before."""
-    used = raw.select(F.col("date").alias("date_day"), F.coalesce("account_currency", F.lit("USD")).alias("account_currency")).where(
+    used = landings.select(F.col("date").alias("date_day"), F.coalesce("account_currency", F.lit("USD")).alias("account_currency")).where(
         "date_day is not null").distinct()
     rated = lambda filled, name: currency.attach_rates(used, filled, settings).select(
         "date_day", "account_currency", F.struct("exchange_rate", "exchange_rate_date", "exchange_rate_quality_flag").alias(name))
@@ -113,18 +119,22 @@ def refresh_changed_days(spark: SparkSession, raw: DataFrame, rates: DataFrame,
     those whose figures changed are replaced.  Missing tables, and metrics from another job, are compared on all
     days.  Columns: ``date_day, rows_before, rows_after, added_rows, removed_rows, changed_rows, spend_usd_change``."""
     name = lambda table: f"{database}.{table}"
-    landed = raw.agg(F.max(F.unix_micros("synced_at"))).first()[0]
-    at = lambda micros: F.timestamp_micros(F.lit(int(micros or 0)))
-    raw = raw.where(F.col("synced_at") <= at(landed))  # rows that land from now on are for the next run
+    landings = stored(_landings(raw), "landings")
+    landed = landings.agg(F.max("landed")).first()[0]
+    raw = raw.where(F.col("synced_at") <= F.timestamp_micros(F.lit(landed or 0)))  # rows that land from now on are for the next run
     filled = stored(currency.forward_fill_rates(rates), "rates")
     known, has_metrics = catalogue.notes(spark, name("daily_metrics")).get("landed"), catalogue.exists(spark, name("daily_metrics"))
     days = None
     if known is not None and catalogue.exists(spark, name("filled_rates")):
-        late = raw.where(F.col("synced_at") > at(known)).select(F.col("date").alias("date_day")).where("date_day is not null")
-        days = [d for d, in late.union(_rate_days(raw, spark.table(name("filled_rates")), filled, settings)).distinct().collect()]
-    touched = raw if days is None else raw.where(_on_days("date", days))
-    after = stored(metrics.daily_metrics(currency.currency_normalized(
-        staging.staged_insights(touched, settings, by_day=True), filled, settings), settings), "daily")
+        late = landings.where(F.col("landed") > int(known)).select(F.col("date").alias("date_day")).where("date_day is not null")
+        days = [d for d, in late.union(_rate_days(landings, spark.table(name("filled_rates")), filled, settings)).distinct().collect()]
+        raw, landings = raw.where(_on_days("date", days)), landings.where(_on_days("date", days))
+    day_rows = landings.where(F.col("date") >= F.lit(settings.start_date)).groupBy("date").agg(F.sum("rows").alias("count"))
+    daily = metrics.daily_metrics(currency.currency_normalized(
+        staging.staged_insights(raw, settings, by_day=True, day_rows=day_rows), filled, settings), settings)
+    # Written once, as the next version of the metrics table: compared first, then read by the marts, then shown.
+    version = catalogue.write_version(daily, name("daily_metrics"), "date_day", CLUSTER, gathered=True)
+    after = spark.read.schema(daily.schema).parquet(version).select(*daily.columns)
     before = spark.table(name("daily_metrics")) if has_metrics else after.limit(0)
     if days is not None:
         before = before.where(_on_days("date_day", days))
@@ -139,6 +149,6 @@ def refresh_changed_days(spark: SparkSession, raw: DataFrame, rates: DataFrame,
                              ("campaign_summary", marts.campaign_summary)):
             partition_by, cluster_by = MART_LAYOUT[table]
             catalogue.publish(build(fresh), name(table), partition_by, cluster_by, replaced, gathered=table != "campaign_summary")
-    catalogue.publish(fresh, name("daily_metrics"), "date_day", CLUSTER, replaced, noted={"landed": str(landed or 0)}, gathered=True)
+    catalogue.show_version(spark, version, daily.schema, name("daily_metrics"), "date_day", replaced, {"landed": str(landed or 0)})
     catalogue.publish(filled, name("filled_rates"))
     return found

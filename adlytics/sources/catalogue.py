@@ -16,6 +16,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adlytics.sources.readers import SchemaMismatch
 from adlytics.sources.writers import new_scratch, same_schema, session_settings, subfolders
@@ -70,12 +71,17 @@ def publish(df: DataFrame, name: str, partition_by: str | None = None, cluster_b
     has no rows for vanish, and all others keep their files.  ``df`` may read the table itself.  ``noted`` is
     stored with the new version, in the same step.  ``gathered`` says that the rows of a partition already lie
     together, as when they come from a table with the same partitions, and need no shuffle."""
+    folder = write_version(df, name, partition_by, cluster_by, gathered)
+    return show_version(df.sparkSession, folder, df.schema, name, partition_by, days, noted)
+
+
+def write_version(df: DataFrame, name: str, partition_by: str | None = None, cluster_by: Iterable[str] = (),
+                  gathered: bool = False) -> str:
+    """Write the rows of ``df`` as a version of ``name`` that readers don't see before ``show_version``; returns its folder."""
     spark = df.sparkSession
     check_schema(df, name)
     database, table = name.rsplit(".", 1)
-    version = f"{table}__{uuid.uuid4().hex[:12]}"
-    folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{version}"
-    kept = _day_folders(spark, name, partition_by) if days is not None and exists(spark, name) else {}
+    folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}__{uuid.uuid4().hex[:12]}"
     if partition_by:
         # Adaptive execution splits a heavy day over several tasks.
         rows = df if gathered else df.hint("rebalance", partition_by)
@@ -83,17 +89,28 @@ def publish(df: DataFrame, name: str, partition_by: str | None = None, cluster_b
             rows.sortWithinPartitions(partition_by, *cluster_by).write.partitionBy(partition_by).parquet(folder, compression=CODEC)
     else:
         df.write.parquet(folder, compression=CODEC)
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    return folder
+
+
+def show_version(spark: SparkSession, folder: str, schema: StructType, name: str, partition_by: str | None = None,
+                 days: Iterable[str] | None = None, noted: dict[str, str] | None = None) -> DataFrame:
+    """Make ``name`` hold the rows that ``write_version`` left in ``folder``; returns the table.
+
+    With ``days`` only these partitions are taken from there, and all others keep their files."""
+    database, version = name.rsplit(".", 1)[0], folder.rsplit("/", 1)[1]
+    kept = _day_folders(spark, name, partition_by) if days is not None and exists(spark, name) else {}
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     spark.sql(f"CREATE TABLE {database}.{version} ({columns}) USING parquet "
               + (f"PARTITIONED BY ({partition_by}) " if partition_by else "") + f"LOCATION '{folder}'")
     if partition_by:
-        replaced = set(days or ())
-        found = {d: f for d, f in kept.items() if d not in replaced}
-        found |= {f.split("=", 1)[1]: f"{folder}/{f}" for f in subfolders(spark, folder) if f.startswith(f"{partition_by}=")}
-        parts = [f"PARTITION ({partition_by} = '{d}') LOCATION '{f}'" for d, f in sorted(found.items())]
+        written = {f.split("=", 1)[1]: f"{folder}/{f}" for f in subfolders(spark, folder) if f.startswith(f"{partition_by}=")}
+        if days is not None:
+            replaced = set(days)
+            written = {d: f for d, f in kept.items() if d not in replaced} | {d: f for d, f in written.items() if d in replaced}
+        parts = [f"PARTITION ({partition_by} = '{d}') LOCATION '{f}'" for d, f in sorted(written.items())]
         for k in range(0, len(parts), DAYS_A_STATEMENT):
             spark.sql(f"ALTER TABLE {database}.{version} ADD " + " ".join(parts[k:k + DAYS_A_STATEMENT]))
-    _switch(spark, name, version, df.columns, noted or {})
+    _switch(spark, name, version, schema.names, noted or {})
     return spark.table(name)
 
 

@@ -1,6 +1,7 @@
 """Repairs of stored tables, campaign history and the effect of run settings."""
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from adlytics.plans import jobs, loads, repairs
 from adlytics.settings import DEFAULT
 from adlytics.sources import catalogue, readers
 from helpers import assert_same_rows, duck
+from rows import UTC, insights, rates
 
 
 def rows(df):
@@ -35,9 +37,9 @@ def test_the_repair_reports_and_removes_all_differences(spark, data_dir, folder)
 
 def test_a_stopped_refresh_is_finished_by_the_next(spark, sf0001, monkeypatch):
     tables, database = readers.Tables(spark, sf0001), catalogue.new_database(spark, "partial")
-    raw, rates = tables.insights, tables.rates()
+    raw, rated = tables.insights, tables.rates()
     known = raw.where("synced_at < timestamp'2024-12-01 00:00:00'")
-    repairs.refresh_changed_days(spark, known, rates.where("exchange_rate_date < '2024-11-01'"), database)
+    repairs.refresh_changed_days(spark, known, rated.where("exchange_rate_date < '2024-11-01'"), database)
     untouched = {f for f in spark.table(f"{database}.daily_metrics").inputFiles() if "date_day=2024-03" in f}
     real, calls = catalogue._switch, []
 
@@ -49,17 +51,44 @@ def test_a_stopped_refresh_is_finished_by_the_next(spark, sf0001, monkeypatch):
 
     with monkeypatch.context() as m, pytest.raises(RuntimeError):
         m.setattr(catalogue, "_switch", stop_at_the_third)
-        repairs.refresh_changed_days(spark, raw, rates, database)
-    found = repairs.refresh_changed_days(spark, raw, rates, database)
+        repairs.refresh_changed_days(spark, raw, rated, database)
+    found = repairs.refresh_changed_days(spark, raw, rated, database)
     assert found.count() > 30 and found.where("rows_after <> rows_before + added_rows - removed_rows").count() == 0
-    daily = metrics.daily_metrics(currency.currency_normalized(staging.staged_insights(raw), currency.forward_fill_rates(rates)))
+    daily = metrics.daily_metrics(currency.currency_normalized(staging.staged_insights(raw), currency.forward_fill_rates(rated)))
     for name, want in (("daily_metrics", daily), ("base_spend", marts.base_spend(daily)),
                        ("ad_performance_daily", marts.ad_performance_daily(daily)), ("campaign_summary", marts.campaign_summary(daily))):
         assert rows(spark.table(f"{database}.{name}")) == rows(want), name
     changed = {str(d) for d, in found.select("date_day").collect()}
     kept = {f for f in untouched if f.split("date_day=")[1][:10] not in changed}
     assert kept and kept <= set(spark.table(f"{database}.daily_metrics").inputFiles())
-    assert repairs.refresh_changed_days(spark, raw, rates, database).count() == 0
+    assert repairs.refresh_changed_days(spark, raw, rated, database).count() == 0
+
+
+def test_a_partial_refresh_computes_and_writes_the_metrics_once(spark, monkeypatch):
+    # Rows made up for the test: the late ones change one day, lose against a stored row, or lack a key.
+    day, late = dt.date(2024, 1, 15), dt.datetime(2024, 2, 1, tzinfo=UTC)
+    known = insights(spark, [{}, {"ad_id": "2"}, {"date": day + dt.timedelta(1)}, {"date": day + dt.timedelta(1)},
+                             {"date": day + dt.timedelta(2), "account_currency": None}, {"date": None}])
+    added = insights(spark, [{"ad_id": "3", "synced_at": late}, {"date": None, "synced_at": late}, {"synced_at": None, "ad_id": "4"},
+                             {"date": day + dt.timedelta(1), "spend": 1.0, "synced_at": late}])
+    landing = tempfile.mkdtemp(prefix="adlytics-landing-")
+    known.write.parquet(f"{landing}/1")
+    known.union(added).write.parquet(f"{landing}/2")
+    rated, database = rates(spark, [(day, "EUR", 0.9, "bank")]), catalogue.new_database(spark, "once")
+    table, read, write = f"{database}.daily_metrics", [], catalogue.write_version
+
+    def watched(df, name, *args, **kwargs):
+        read.extend([df.inputFiles()] if name == table else [])
+        return write(df, name, *args, **kwargs)
+
+    monkeypatch.setattr(catalogue, "write_version", watched)
+    repairs.refresh_changed_days(spark, spark.read.parquet(f"{landing}/1"), rated, database)
+    before = set(spark.table(table).inputFiles())
+    found = repairs.refresh_changed_days(spark, spark.read.parquet(f"{landing}/2"), rated, database)
+    assert len(read) == 2 and all(any(landing in f for f in files) for files in read)  # not copied from another table
+    assert [(r.date_day, r.rows_before, r.rows_after, r.added_rows) for r in found.collect()] == [(day, 2, 3, 1)]
+    assert {f for f in before if f"={day}" not in f} == {f for f in spark.table(table).inputFiles() if f"={day}" not in f}
+    assert spark.table(table).count() == 5 and spark.table(f"{database}.base_spend").count() == 5
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
