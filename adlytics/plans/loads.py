@@ -12,9 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlytics.functions import sqltext as q
@@ -195,19 +194,19 @@ def refresh_reporting_tables(spark: SparkSession, source: str, database: str,
     ``source`` is the folder or the database of the raw exports.  The rate table is written first.  Ad-day
     metrics are written once and the three marts read that table, so staging and conversion run once.  Each
     table is replaced in one step, so readers always find a complete one, and a stopped refresh is completed by
-    the next.  Returns (table_name, row_count) per table, counted from what was written."""
+    the next.  Returns (table_name, row_count) per table, counted while it was written."""
     tables = Tables(spark, source)
-    written: dict[str, DataFrame] = {}
+    counts: dict[str, Observation] = {}
 
     def publish(name: str, df: DataFrame, partition_by=None, cluster_by=(), gathered=False):
-        written[name] = catalogue.publish(df, f"{database}.{name}", partition_by, cluster_by, gathered=gathered)
-        return written[name]
+        counts[name] = Observation()
+        return catalogue.publish(df, f"{database}.{name}", partition_by, cluster_by, gathered=gathered, counted=counts[name])
 
     # The cleaned rate lookup is written first; it is an input of the tables, not one of them.
     rates = catalogue.publish(currency.forward_fill_rates(tables.rates()), f"{database}.filled_rates")
     # Every published table carries the time of this load.
     stamp = staging.loaded_at(settings)
-    staged = written["staged_insights"] = load_batch(
+    staged = load_batch(
         spark, tables.insights, f"{database}.staged_insights", dt.datetime.now(dt.timezone.utc).date(), settings, stamp=stamp)
     publish("campaign_dimension", staging.campaign_dimension(tables.raw("campaign_snapshots"), settings)
             .select(*staging.CAMPAIGN_DIMENSION_COLUMNS).withColumn("_loaded_at", stamp))
@@ -221,9 +220,11 @@ def refresh_reporting_tables(spark: SparkSession, source: str, database: str,
     publish("audience_metrics", marts.audience_metrics(tables.raw("audience_demographics"),
                                                       tables.raw("audience_locations"), settings),
             *MART_LAYOUT["audience_metrics"])
-    return reduce(DataFrame.unionByName, (
-        table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name, table in written.items()))
+    others = spark.createDataFrame([(name, rows.get.get("rows", 0)) for name, rows in counts.items()],
+                                   "table_name string, row_count bigint")
+    # A batch may have written some days of the staged table only, so its rows are counted in the table.
+    return staged.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit("staged_insights").alias("table_name"), "row_count").unionByName(others)
 
 
 # ------------------------------------------------------------------ the replay in plain SQL

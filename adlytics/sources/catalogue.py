@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,31 +64,35 @@ def _day_folders(spark: SparkSession, name: str, partition_by: str) -> dict[str,
 
 
 def publish(df: DataFrame, name: str, partition_by: str | None = None, cluster_by: Iterable[str] = (),
-            days: Iterable[str] | None = None, noted: dict[str, str] | None = None, gathered: bool = False) -> DataFrame:
+            days: Iterable[str] | None = None, noted: dict[str, str] | None = None, gathered: bool = False,
+            counted: Observation | None = None) -> DataFrame:
     """Make ``name`` (``database.table``) hold exactly the rows of ``df``; returns the table.
 
     With ``days`` (texts like 2024-01-31), ``df`` stands for these partitions only: they are replaced, those it
     has no rows for vanish, and all others keep their files.  ``df`` may read the table itself.  ``noted`` is
     stored with the new version, in the same step.  ``gathered`` says that the rows of a partition already lie
-    together, as when they come from a table with the same partitions, and need no shuffle."""
-    folder = write_version(df, name, partition_by, cluster_by, gathered)
+    together, as when they come from a table with the same partitions, and need no shuffle.  ``counted`` gets the
+    number of rows written, as ``rows``."""
+    folder = write_version(df, name, partition_by, cluster_by, gathered, counted)
     return show_version(df.sparkSession, folder, df.schema, name, partition_by, days, noted)
 
 
 def write_version(df: DataFrame, name: str, partition_by: str | None = None, cluster_by: Iterable[str] = (),
-                  gathered: bool = False) -> str:
+                  gathered: bool = False, counted: Observation | None = None) -> str:
     """Write the rows of ``df`` as a version of ``name`` that readers don't see before ``show_version``; returns its folder."""
     spark = df.sparkSession
     check_schema(df, name)
     database, table = name.rsplit(".", 1)
     folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}__{uuid.uuid4().hex[:12]}"
+    # Adaptive execution splits a heavy day over several tasks.
+    rows = df.hint("rebalance", partition_by) if partition_by and not gathered else df
+    if counted is not None:  # after the last shuffle, where a task that runs again isn't counted twice
+        rows = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
     if partition_by:
-        # Adaptive execution splits a heavy day over several tasks.
-        rows = df if gathered else df.hint("rebalance", partition_by)
         with session_settings(spark, SMALL_READS):
             rows.sortWithinPartitions(partition_by, *cluster_by).write.partitionBy(partition_by).parquet(folder, compression=CODEC)
     else:
-        df.write.parquet(folder, compression=CODEC)
+        rows.write.parquet(folder, compression=CODEC)
     return folder
 
 

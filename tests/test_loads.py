@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlytics import Settings
-from adlytics.operators import staging
+from adlytics.operators import contracts, staging
 from adlytics.plans import loads
 from adlytics.sources import catalogue
 from adlytics.sources.readers import SchemaMismatch
-from rows import UTC, insights
+from adlytics.sources.schemas import SOURCES
+from rows import UTC, demographics, insights
 
 D = dt.date
 S = Settings(loaded_at=dt.datetime(2025, 1, 1))
@@ -114,3 +115,18 @@ def test_backfill_equals_full_stage_and_resumes(spark):
     loads.backfill_by_day(spark, raw, path, S, parallel_days=2)
     got = sorted((r.insights_key, r.spend) for r in table(spark, path).collect())
     assert got == want
+
+
+def test_a_refresh_counts_tables_while_it_writes_them(spark):
+    # Made-up exports: two ad days and one audience row; the other tables have no rows.
+    source, target = catalogue.new_database(spark, "exports"), catalogue.new_database(spark, "counted")
+    exports = {"ad_insights": insights(spark, HISTORY[:2]), "audience_demographics": demographics(
+        spark, [(D(2024, 1, 1), "1", "25-34", "female", 1, 10, 5, 2.0)])}
+    for kind, schema in SOURCES.items():
+        catalogue.publish(exports.get(kind, spark.createDataFrame([], schema)), f"{source}.{kind}")
+    for _ in range(2):  # the second run finds the tables of the first
+        written = loads.refresh_reporting_tables(spark, source, target, S)
+        read = written.inputFiles()
+        assert read and all("/staged_insights__" in f for f in read)
+        assert {r.table_name: r.row_count for r in written.collect()} == {
+            name: spark.table(f"{target}.{name}").count() for name in contracts.TABLES}
