metric_consistency: share the shuffle of the KPI ranges

Symptom: The audit shuffled the KPI ranges of each mart on their own, and computed the ad-day metrics once more for it, although both marts come from the same rows.
Evidence: Over 2.47 million insight rows it shuffled 606 MB; 89 MB of that, and a stage of 96 CPU seconds, only repeated what was done for the other mart. The marts' different column order kept Spark from seeing this.
Fix: Both marts' columns are put in one order before they are grouped, so Spark reuses the first shuffle. Marts that do differ are still grouped separately.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2136 -> 1592 s, shuffle 6.39 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 12855 -> 8668 s, shuffle 38.50 -> 32.53 GB, spill 20.46 -> 20.45 GB, read 5.10 -> 5.10 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 973 -> 1074 MB; with hot keys, at 1 GB of input CPU 1842 -> 1750 s, shuffle 6.45 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -82,10 +82,12 @@ METRIC_PAIRS = (("click_through_rate", "ctr", "CTR mismatch"), ("cost_per_click"
 
 
 def _kpi_ranges(mart: DataFrame, keys: tuple[str, ...], side: str) -> DataFrame:
-    """The least and greatest value of each KPI per name; a missing KPI reads as 0."""
-    value = lambda m: F.coalesce(m, F.lit(0.0))
-    return mart.groupBy(*keys).agg(*[f(value(m)).alias(f"{side}_{name}_{m}") for m, _, _ in METRIC_PAIRS
-                                     for name, f in (("least", F.min), ("most", F.max))])
+    """The least and greatest value of each KPI per name; a missing KPI reads as 0.
+
+    Columns are put in one order first: marts built from the same rows then share one shuffle."""
+    values = mart.select(*keys, *[F.coalesce(m, F.lit(0.0)).alias(m) for m, _, _ in METRIC_PAIRS])
+    return values.groupBy(*keys).agg(*[f(m).alias(f"{side}_{name}_{m}") for m, _, _ in METRIC_PAIRS
+                                       for name, f in (("least", F.min), ("most", F.max))])
 
 
 def names_in_doubt(base: DataFrame, perf: DataFrame, keys=NAME_GRAIN) -> DataFrame:

@@ -63,6 +63,13 @@ def test_quality_report_builds_the_marts_once(spark, sf0001):
     assert not any("ad_insights" in f for f in jobs.data_quality_report(spark, sf0001).inputFiles())
 
 
+def test_marts_of_the_same_rows_share_the_shuffle_of_their_kpi_ranges(spark, sf0001):
+    found = jobs.metric_consistency(spark, sf0001)
+    found.collect()
+    ran = plan(found).split("Initial Plan")[0]
+    assert sum("HashAggregate" in line and "partial_max" in line for line in ran.splitlines()) == 1
+
+
 @pytest.mark.parametrize("by_day", [False, True])
 def test_tasks_stay_small_when_tables_grow(spark, sf0001, monkeypatch, by_day):
     monkeypatch.setattr(staging, "SLICE_ROWS", 20)
